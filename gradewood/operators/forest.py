@@ -1,0 +1,84 @@
+"""A fitted forest as a table of nodes, whether it came from the model tables or from MLlib."""
+
+from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
+
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gradewood.functions.scaler import Scaler
+from gradewood.functions.trees import TIE_TOLERANCE, Trees
+from gradewood.schema import FEATURES
+
+# What one task may have to hold of forests. Larger ones are walked by joins instead.
+MAX_BROADCAST_BYTES = 256 * 2**20
+
+
+class ForestSize(NamedTuple):
+    """The two settings that decide how large a forest gets."""
+
+    num_trees: int
+    max_depth: int
+
+    def max_nodes(self) -> int:
+        """The nodes of a forest whose trees are all full."""
+        return self.num_trees * (2 ** (min(self.max_depth, 62) + 1) - 1)
+
+
+def fits_in_task(nodes: int, num_classes: int) -> bool:
+    """Whether this many nodes may be broadcast."""
+    return nodes * (num_classes + 4) * 8 <= MAX_BROADCAST_BYTES
+
+
+@dataclass(frozen=True, eq=False)
+class Forest:
+    """A scaler and the trees that were grown on its output.
+
+    Attributes:
+        nodes: ``tree_no`` (from 0), ``node_no`` (0 is the root), ``feature_no`` (-1 in a leaf),
+            ``threshold``, ``left_no``, ``right_no`` and ``class_counts``, indexed by label.
+        features: the columns that the feature numbers stand for.
+    """
+
+    nodes: DataFrame
+    scaler: Scaler
+    size: ForestSize
+    num_classes: int
+    features: tuple[str, ...] = FEATURES
+    model_id: int | None = None
+
+    @cached_property
+    def node_bound(self) -> int:
+        """At least the number of nodes. They are counted only if the settings allow too many."""
+        bound = self.size.max_nodes()
+        return bound if fits_in_task(bound, self.num_classes) else self.nodes.count()
+
+    @property
+    def is_broadcastable(self) -> bool:
+        """Whether every task can be given the whole forest."""
+        return fits_in_task(self.node_bound, self.num_classes)
+
+    @cached_property
+    def broadcast(self) -> Broadcast:
+        """The fields of :class:`Trees`, sent to each executor once."""
+        if not self.is_broadcastable:
+            raise ValueError(f"A forest of {self.node_bound} nodes is too large to broadcast.")
+        trees = Trees.from_nodes(self.nodes.toArrow())
+        return self.nodes.sparkSession.sparkContext.broadcast(tuple(trees))
+
+    def id_column(self) -> Column:
+        """The forest's id as a ``model_id`` column."""
+        return F.lit(self.model_id).cast("bigint").alias("model_id")
+
+
+def class_shares(counts: str) -> Column:
+    """An array of class counts divided by its sum."""
+    return F.expr(f"aggregate({counts}, 0D, (a, b) -> a + b, n -> transform({counts}, c -> c / n))")
+
+
+def likeliest_class(probability: str) -> Column:
+    """The lowest class that ties with the highest entry of an array of probabilities."""
+    ties = f"transform({probability}, p -> p >= array_max({probability}) - {TIE_TOLERANCE})"
+    return F.expr(f"double(array_position({ties}, true) - 1)")

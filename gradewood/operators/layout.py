@@ -1,0 +1,36 @@
+"""Size checks and ways of spreading work over the cluster."""
+
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+_MAX_CONCURRENT_JOBS = 4
+
+
+def has_at_most(rows: DataFrame, limit: int) -> bool:
+    """Whether there are no more than ``limit`` rows. Stops reading as soon as there are."""
+    return not rows.select().offset(limit).take(1)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a small input before costly work on each row.
+
+    An input with enough splits, as any large one has, is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def concurrently(
+    spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]
+) -> list[Result]:
+    """Run independent Spark jobs side by side, so that one's pauses are filled by the others."""
+    with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [future.result() for future in running]
