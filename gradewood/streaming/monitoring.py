@@ -55,12 +55,7 @@ class DailyMetrics(StreamJob):
 
 
 class FeatureMonitor(StreamJob):
-    """Watches each week's readings for shifts away from what the saved scaler was fitted on.
-
-    Attributes:
-        statistics: per ``week_start`` and ``feature``, the ``row_count``, ``mean`` and ``std`` of
-            its finite values, and ``mean_shift``, the mean as the scaler would standardise it.
-    """
+    """Watches each week's readings for shifts away from what the saved scaler was fitted on."""
 
     def __init__(self, spark: SparkSession, path: str, catalog: ForestCatalog):
         super().__init__(spark, path)
@@ -86,6 +81,12 @@ class FeatureMonitor(StreamJob):
         }
         self.statistics.upsert(pool_moments(parts, _WEEK).withColumns(derived), token)
 
+    def weeks(self) -> DataFrame:
+        """Statistics of each week's finite values; ``mean_shift`` is their standardised mean."""
+        return self.statistics.read().selectExpr(
+            "week_start", "feature", "row_count AS value_count", "mean", "std", "mean_shift"
+        )
+
 
 def _with_stored_parts(added: DataFrame, table: VersionedTable, token: str) -> DataFrame:
     """A batch's partial aggregates, and the stored ones that have the same keys."""
