@@ -9,10 +9,11 @@ from pyspark.sql import SparkSession
 from gradewood.jobs.score import score_and_report
 from gradewood.jobs.train import train
 from gradewood.operators.features import NUM_FOLDS
+from gradewood.operators.forest import IncompleteModelError
 from gradewood.operators.training import NoTrainingRowsError
 from gradewood.operators.tuning import STANDARD_GRID, parameter_grid
 from gradewood.sources.folders import beside
-from gradewood.sources.model_folder import IncompleteModelError, load_forest
+from gradewood.sources.model_folder import load_forest
 from gradewood.sources.text import read_lines, read_page
 
 _TEXT = "a file, folder or glob of semicolon-delimited text with a header line"

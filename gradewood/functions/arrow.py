@@ -16,6 +16,13 @@ def matrix_of_lists(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
+def runs_of_equal_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first row of each run of equal rows, and the number of every row's run."""
+    starts = np.ones(len(matrix), bool)
+    starts[1:] = (matrix[1:] != matrix[:-1]).any(axis=1)
+    return matrix[starts], starts.cumsum() - 1
+
+
 def lists_of_matrix(matrix: np.ndarray) -> pa.Array:
     """One list of doubles for each row."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]

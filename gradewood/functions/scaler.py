@@ -11,15 +11,20 @@ from pyspark.sql import functions as F
 class Scaler(NamedTuple):
     """``(value - mean) / std`` for each feature, or 0 where the deviation is 0.
 
-    MLlib multiplies by ``1 / std`` instead of dividing. The two differ in the last bit, which
-    decides the way of a reading that lies on a threshold, so ``by_reciprocal`` records which of
-    them a forest was grown with.
+    MLlib's scaler multiplies by ``1 / std`` instead of dividing. The two differ in the last bit,
+    which decides the way of a reading that lies on a threshold, so ``by_reciprocal`` marks the
+    scaler of a pipeline that MLlib saved.
     """
 
     mean: tuple[float, ...]
     std: tuple[float, ...]
     by_reciprocal: bool = False
 
+    def select(self, positions: Sequence[int]) -> "Scaler":
+        """The standardisation of some of the features."""
+        mean, std = (tuple(values[at] for at in positions) for values in (self.mean, self.std))
+        return Scaler(mean, std, self.by_reciprocal)
+
     def column(self, features: Sequence[str]) -> Column:
         """The standardised features as one array."""
         entries = []

@@ -4,7 +4,8 @@ A whole batch descends one tree at a time, so the tree stays in the processor's
 times faster than visiting every tree for every row.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +37,7 @@ class Trees(NamedTuple):
             nodes[name].to_numpy().astype(np.int64)
             for name in ("tree_no", "node_no", "feature_no", "left_no", "right_no")
         )
+        # Tree and node number make one sorted key, in which each child's row is looked up.
         children = np.searchsorted(
             (tree << 32) + node, (tree[:, None] << 32) + np.column_stack([left_no, right_no])
         )
@@ -58,47 +60,57 @@ class Trees(NamedTuple):
             num_trees=len(levels[0]),
         )
 
-    def paths(self, z: np.ndarray) -> Iterator[list[np.ndarray]]:
-        """For each tree, the node at which every sample stands after 0, 1, 2, ... splits."""
-        values, row_start = z.ravel(), np.arange(len(z)) * z.shape[1]
-        for root in range(self.num_trees):
-            path = [np.full(len(z), root)]
-            for _ in self.splits_by_level:
-                at = path[-1]
-                value = _pick(values, row_start + _pick(self.feature, at))
-                path.append(_pick(self.left, at) + (value > _pick(self.threshold, at)))
-            yield path
+    @property
+    def depth(self) -> int:
+        """The number of splits on the longest path."""
+        return len(self.splits_by_level)
+
+    def path(self, tree: int, z: np.ndarray) -> Iterator[np.ndarray]:
+        """The node of one tree at which every sample stands after 0, 1, 2, ... splits."""
+        cells, first_cell = z.ravel(), np.arange(0, z.size, z.shape[1])
+        at = np.full(len(z), tree)
+        yield at
+        for _ in range(self.depth):
+            cell = _pick(self.feature, at)
+            cell += first_cell
+            goes_right = _pick(cells, cell) > _pick(self.threshold, at)
+            at = _pick(self.left, at)
+            at += goes_right
+            yield at
 
     def votes(self, z: np.ndarray) -> np.ndarray:
         """The class shares of the leaves that each sample reaches, summed over the trees."""
         votes = np.zeros((len(z), self.shares.shape[1]))
-        for path in self.paths(z):
-            votes += _pick(self.shares, path[-1])
+        for tree in range(self.num_trees):
+            (leaves,) = islice(self.path(tree, z), self.depth, None)
+            votes += _pick(self.shares, leaves)
         return votes
 
     def cut_probabilities(
-        self, z: np.ndarray, sizes: list[tuple[int, int]], merge_leaves: bool
+        self, z: np.ndarray, sizes: Sequence[tuple[int, int]], merge_leaves: bool
     ) -> list[np.ndarray]:
         """Probabilities of the forest cut to each (trees, depth), from a single descent."""
-        shares = {d: self._merged_shares(d) if merge_leaves else self.shares for _, d in sizes}
-        votes = dict.fromkeys(shares, 0.0)
+        depths = {depth for _, depth in sizes}
+        shares = {d: self._merged_shares(d) if merge_leaves else self.shares for d in depths}
+        votes = dict.fromkeys(depths, 0.0)
         found = {}
-        for seen, path in enumerate(self.paths(z), start=1):
-            for depth in votes:
-                votes[depth] += _pick(shares[depth], path[min(depth, len(path) - 1)])
+        for tree in range(self.num_trees):
+            path = list(self.path(tree, z))
+            for depth in depths:
+                votes[depth] += _pick(shares[depth], path[min(depth, self.depth)])
             for num_trees, depth in sizes:
-                if seen == min(num_trees, self.num_trees):
-                    found[num_trees, depth] = votes[depth] / seen
+                if tree + 1 == min(num_trees, self.num_trees):
+                    found[num_trees, depth] = votes[depth] / (tree + 1)
         return [found[size] for size in sizes]
 
     def credits(self, z: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """By how much the splits on each feature moved the share of each sample's class."""
-        credits, row_start = np.zeros(z.size), np.arange(len(z)) * z.shape[1]
+        credits, first_cell = np.zeros(z.size), np.arange(0, z.size, z.shape[1])
         shares, width = self.shares.ravel(), self.shares.shape[1]
-        for path in self.paths(z):
-            share = [_pick(shares, at * width + classes) for at in path]
-            for at, before, after in zip(path, share, share[1:]):
-                credits[row_start + _pick(self.feature, at)] += after - before
+        for tree in range(self.num_trees):
+            stops = ((at, _pick(shares, at * width + classes)) for at in self.path(tree, z))
+            for (parent, before), (_, after) in pairwise(stops):
+                credits[first_cell + _pick(self.feature, parent)] += after - before
         return credits.reshape(z.shape)
 
     def reach(self, z: np.ndarray, waivers: np.ndarray) -> Iterator[np.ndarray]:
@@ -106,20 +118,23 @@ class Trees(NamedTuple):
 
         A row of ``waivers`` marks the features whose splits let every sample go both ways.
         """
-        columns = np.ascontiguousarray(z.T)
-        everyone = _bits(np.ones((1, len(z)), bool))
-        goes_left = [
-            _bits(columns[self.feature[splits]] <= self.threshold[splits, None])
-            for splits in self.splits_by_level
-        ]
+        # Thresholds come from a few bins per feature, so most nodes ask the same few questions.
+        thresholds, threshold_no = np.unique(self.threshold, return_inverse=True)
+        width = z.shape[1]
+        questions, asked = np.unique(threshold_no * width + self.feature, return_inverse=True)
+        answers = _bits(z.T[questions % width] <= thresholds[questions // width, None])
+
+        everyone, leaves = _bits(np.ones((1, len(z)), bool)), self.leaves()
         reached = np.tile(everyone, (len(self.left), 1))
         for waived in waivers:
-            for splits, left in zip(self.splits_by_level, goes_left):
-                both = everyone * waived[self.feature[splits], None]
-                parent = reached[splits]
-                reached[self.left[splits]] = parent & (left | both)
-                reached[self.left[splits] + 1] = parent & (~left | both)
-            yield reached[self.leaves()]
+            free = everyone * waived[questions % width, None]
+            may_go_left, may_go_right = answers | free, ~answers | free
+            for splits in self.splits_by_level:
+                parents = _pick(reached, splits)
+                children = reached[self.left[splits[0]] :][: 2 * len(splits)]
+                children[0::2] = parents & _pick(may_go_left, asked[splits])
+                children[1::2] = parents & _pick(may_go_right, asked[splits])
+            yield _pick(reached, leaves)
 
     def leaves(self) -> np.ndarray:
         """The positions of the leaves."""
@@ -145,9 +160,11 @@ def likeliest(probability: np.ndarray) -> np.ndarray:
 
 
 def _pick(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """``values[positions]``. Positions are always in range, and this mode is twice as fast."""
     return values.take(positions, axis=0, mode="wrap")
 
 
 def _bits(flags: np.ndarray) -> np.ndarray:
-    packed = np.packbits(flags, axis=1, bitorder="little")
+    """Each row of flags packed into 64-bit words."""
+    packed = np.packbits(np.ascontiguousarray(flags), axis=1, bitorder="little")
     return np.pad(packed, [(0, 0), (0, -packed.shape[1] % 8)]).view(np.uint64)

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from gradewood.operators.forest import Forest
 from gradewood.operators.metrics import comparable, evaluate
 from gradewood.operators.scoring import predict_as
-from gradewood.operators.training import fit_pipeline
+from gradewood.operators.training import fit_forest
 from gradewood.schema import FEATURES
 from gradewood.sources.catalog import ForestCatalog
 from gradewood.sources.folders import matching_paths
-from gradewood.sources.model_folder import load_forest, save_pipeline
+from gradewood.sources.model_folder import load_forest, save_forest
 from gradewood.sources.tables import local_rows
 from gradewood.sources.versioned import VersionedTable
 
@@ -53,7 +53,7 @@ class ModelRegistry:
         """
         name, incumbent = self.serving()
         version = self._next_version()
-        save_pipeline(fit_pipeline(training, incumbent.size), self.model_path(version))
+        save_forest(fit_forest(training, incumbent.size), self.model_path(version))
         challenger = load_forest(self.spark, self.model_path(version))
 
         rivals = {"incumbent_prediction": incumbent, "challenger_prediction": challenger}
@@ -71,5 +71,5 @@ class ModelRegistry:
         return predicted.withColumn("promoted", F.lit(promoted))
 
     def _next_version(self) -> int:
-        taken = matching_paths(self.spark, f"{self.path}/version=*")
+        taken = matching_paths(self.spark, self.path, "version=*")
         return 1 + max((int(folder.rsplit("=", 1)[1]) for folder in taken), default=0)

@@ -12,7 +12,6 @@ from gradewood.schema import SAMPLE_SCHEMA
 from gradewood.sources.versioned import VersionedTable
 
 _KEY = "sample_id"
-_UPSERTS_PER_COMPACTION = 16
 
 
 class GradedSamples:
@@ -24,9 +23,7 @@ class GradedSamples:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{SAMPLE_SCHEMA}, grade_id bigint, graded_at timestamp, outcome string"
-        self.table = VersionedTable(
-            spark, path, schema, [_KEY], compact_after=_UPSERTS_PER_COMPACTION
-        )
+        self.table = VersionedTable(spark, path, schema, [_KEY])
 
     def add_samples(self, samples: DataFrame) -> None:
         """Store the samples that are new. One whose grade came first keeps that grade."""
@@ -57,9 +54,7 @@ class CurrentPredictions:
             "sample_id bigint, prediction double, prediction_id bigint, scored_at timestamp, "
             "model_id bigint"
         )
-        self.table = VersionedTable(
-            spark, path, schema, [_KEY], compact_after=_UPSERTS_PER_COMPACTION
-        )
+        self.table = VersionedTable(spark, path, schema, [_KEY])
 
     def merge_log(self, log: DataFrame) -> None:
         """Take over each sample's latest prediction. A failed scoring never replaces one."""

@@ -10,30 +10,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gradewood.operators.layout import has_at_most
 from gradewood.sources.folders import materialise
 
 # Groups that are known to have no more values than this are accumulated in one piece.
 MAX_UNSLICED_VALUES = 500_000
 
 
-def needs_slicing(rows: DataFrame) -> bool:
-    """Whether a group could have too many distinct values, judging by the rows they come from."""
-    return not has_at_most(rows, MAX_UNSLICED_VALUES)
-
-
 def running_totals(
-    counts: DataFrame, group: Sequence[str], weights: Sequence[str], sliced: bool
+    counts: DataFrame, group: Sequence[str], weights: Sequence[str], at_most: int | None = None
 ) -> DataFrame:
     """Accumulate weights over the distinct, ascending ``value`` of each non-null group.
 
     Adds ``<weight>_up_to``, which includes the row itself, ``<weight>_total``, the group's
-    ``next_value`` and the ``slice_no`` of the row. With ``sliced``, the values are cut into ranges
-    of even size; each range is accumulated alone and then offset by the sums of those before it.
+    ``next_value`` and the ``slice_no`` of the row.
+
+    Args:
+        at_most: a known bound on the values of a group. If it is small, they need not be counted.
     """
-    if not sliced:
-        return _accumulate(counts, group, weights).withColumn("slice_no", F.lit(0))
+    if at_most is None or at_most > MAX_UNSLICED_VALUES:
+        counts = materialise(counts)
+        if counts.count() > MAX_UNSLICED_VALUES:
+            return _accumulate_in_slices(counts, group, weights)
+    return _accumulate(counts, group, weights).withColumn("slice_no", F.lit(0))
 
+
+def _accumulate_in_slices(
+    counts: DataFrame, group: Sequence[str], weights: Sequence[str]
+) -> DataFrame:
+    """Accumulate even ranges of values alone, then offset each by the sums of those before it."""
     # Range bounds come from a sample. The checkpoint fixes them for both uses and for retries.
     ranges = counts.repartitionByRange(*group, "value")
     ranges = materialise(ranges.withColumn("slice_no", F.spark_partition_id()))

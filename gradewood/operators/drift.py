@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradewood.functions.samples import is_finite
-from gradewood.operators.cumulative import needs_slicing, running_totals
+from gradewood.operators.cumulative import running_totals
 from gradewood.operators.features import one_row_per_value
 from gradewood.sources.folders import materialise
 
@@ -20,7 +20,7 @@ def training_bins(training: DataFrame) -> DataFrame:
     Edge k is the smallest finite value with at least k tenths of the values at or below it.
     """
     counts = _finite_values(training).groupBy("feature_no", "value").agg(F.count("*").alias("n"))
-    totals = running_totals(counts, ["feature_no"], ["n"], needs_slicing(training))
+    totals = running_totals(counts, ["feature_no"], ["n"])
 
     def at_edges(column: str) -> str:
         return ", ".join(
@@ -39,13 +39,14 @@ def stability_index(samples: DataFrame, bins: DataFrame, period: Column) -> Data
     """``value_count`` and ``stability_index`` of each ``feature_no`` and ``period`` with values."""
     one_row_per_feature = F.broadcast(bins)
     edges_below = " + ".join(f"int(edges[{k}] < value)" for k in range(BINS - 1))
-    counts = ", ".join(f"count_if(bin = {k})" for k in range(BINS))
+    counts = ", ".join(f"sum(if(bin = {k}, n, 0))" for k in range(BINS))
     histograms = (
-        _finite_values(samples.where(period.isNotNull()), period.alias("period"))
+        _finite_values(samples.withColumn("period", period).dropna(subset="period"), "period")
         .join(one_row_per_feature.drop("shares"), "feature_no")
-        .withColumn("bin", F.expr(edges_below))
+        .groupBy("feature_no", "period", F.expr(edges_below).alias("bin"))
+        .agg(F.count("*").alias("n"))
         .groupBy("feature_no", "period")
-        .agg(F.expr("count(*) AS value_count"), F.expr(f"array({counts}) AS counts"))
+        .agg(F.expr("sum(n) AS value_count"), F.expr(f"array({counts}) AS counts"))
     )
     now = f"transform(counts, n -> greatest(n / value_count, {_MIN_SHARE}D))"
     then = f"transform(shares, share -> greatest(share, {_MIN_SHARE}D))"
@@ -58,5 +59,5 @@ def stability_index(samples: DataFrame, bins: DataFrame, period: Column) -> Data
     )
 
 
-def _finite_values(samples: DataFrame, *keep: Column) -> DataFrame:
+def _finite_values(samples: DataFrame, *keep: str) -> DataFrame:
     return one_row_per_value(samples, keep).where(is_finite(F.col("value")))

@@ -23,7 +23,7 @@ from gradewood.schema import FEATURES
 _NO_DIFFERENCE = 1e-28
 _ROWS_PER_SHUFFLE_BLOCK = 500
 # Nodes times samples that one step of the partial dependence holds in memory.
-_CELLS_PER_STEP = 2**25
+_CELLS_PER_STEP = 2**26
 
 
 def gini_importance(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradewood.functions.draws import SEED, random_fraction, random_group
@@ -48,6 +48,17 @@ def draw_sample(
     return rows.where(draw < (size + margin) / max(total, 1)).orderBy(draw).limit(size)
 
 
+def lowest(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """The ``count`` rows with the lowest values of a non-null key, numbered by ``row_no``.
+
+    None of them lies above the highest key of any ``count`` rows. That bound reaches the scan,
+    where Parquet statistics skip most of a table whose keys grow with time.
+    """
+    bound = max((row[key] for row in rows.select(key).take(count)), default=None)
+    first = rows.where(F.col(key) <= bound).orderBy(key).limit(count)
+    return first.withColumn("row_no", F.row_number().over(Window.orderBy(key)))
+
+
 def assemble(
     samples: DataFrame, on_invalid: str = "skip", features: Sequence[str] = FEATURES
 ) -> DataFrame:
@@ -71,7 +82,7 @@ def assemble(
 
 
 def one_row_per_value(
-    rows: DataFrame, keep: Sequence[Column | str], columns: Sequence[str] = FEATURES
+    rows: DataFrame, keep: Sequence[str], columns: Sequence[str] = FEATURES
 ) -> DataFrame:
     """The kept columns beside the ``feature_no`` and ``value`` of each of the given columns."""
     return rows.select(*keep, F.posexplode(F.array(*columns)).alias("feature_no", "value"))

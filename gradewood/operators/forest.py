@@ -1,6 +1,6 @@
 """A fitted forest as a table of nodes, whether it came from the model tables or from MLlib."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
@@ -16,6 +16,10 @@ from gradewood.schema import FEATURES
 MAX_BROADCAST_BYTES = 256 * 2**20
 
 
+class IncompleteModelError(ValueError):
+    """A folder does not hold a whole saved model."""
+
+
 class ForestSize(NamedTuple):
     """The two settings that decide how large a forest gets."""
 
@@ -68,6 +72,11 @@ class Forest:
         trees = Trees.from_nodes(self.nodes.toArrow())
         return self.nodes.sparkSession.sparkContext.broadcast(tuple(trees))
 
+    def first_trees(self, count: int) -> "Forest":
+        """The forest without the trees from number ``count`` on."""
+        size = self.size._replace(num_trees=min(count, self.size.num_trees))
+        return replace(self, nodes=self.nodes.where(F.col("tree_no") < count), size=size)
+
     def id_column(self) -> Column:
         """The forest's id as a ``model_id`` column."""
         return F.lit(self.model_id).cast("bigint").alias("model_id")

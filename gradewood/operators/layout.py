@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_MAX_CONCURRENT_JOBS = 4
+_MAX_CONCURRENT_JOBS = 8
 
 
 def has_at_most(rows: DataFrame, limit: int) -> bool:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradewood.functions.samples import is_hit, row_count
-from gradewood.operators.cumulative import needs_slicing, running_totals
+from gradewood.operators.cumulative import running_totals
 from gradewood.operators.metrics import judged
 
 # A true class with less probability than this costs as much log loss as one with this much.
@@ -55,7 +55,7 @@ def ranking_scores(log: DataFrame, by: str) -> DataFrame:
         .agg(F.expr("count_if(label = class_no) pos"), F.expr("count_if(label <> class_no) neg"))
     )
     steps = (
-        running_totals(counts, group, ["pos", "neg"], needs_slicing(log))
+        running_totals(counts, group, ["pos", "neg"])
         .where("pos > 0")
         .withColumn("pos_from", F.expr("pos_total - pos_up_to + pos"))
         .withColumn("neg_from", F.expr("neg_total - neg_up_to + neg"))

@@ -7,27 +7,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradewood.functions.samples import is_complete, is_graded, name_at, row_count
-from gradewood.operators.cumulative import needs_slicing, running_totals
+from gradewood.operators.cumulative import running_totals
 from gradewood.operators.features import one_row_per_value, with_label
 from gradewood.schema import ANALYSIS_COLUMNS, FEATURES
 from gradewood.sources.tables import local_rows
 
 
 def count_rows(samples: DataFrame, datasets: Sequence[str]) -> DataFrame:
-    """Rows, distinct samples, complete rows and usable rows of each ``dataset``, even if empty."""
-    flags = samples.select(
-        "dataset", "sample_id", is_complete().alias("complete"), is_graded().alias("graded")
+    """Rows, distinct samples, complete rows and usable rows of each ``dataset``, even if empty.
+
+    Ids are counted exactly as the bits of 64-bit words, so neighbours share one shuffled row.
+    """
+    flags = samples.withColumns({"complete": is_complete(), "graded": is_graded()})
+    figures = {
+        "row_count": "count(*)",
+        "sample_count": "bit_count(bit_or(shiftleft(1L, int(sample_id & 63))))",
+        "complete_rows": "count_if(complete)",
+        "usable_rows": "count_if(complete AND graded)",
+    }
+    words = flags.groupBy("dataset", F.shiftright("sample_id", 6).alias("word")).agg(
+        *[F.expr(figure).alias(name) for name, figure in figures.items()]
     )
-    expected = _one_row_each(samples, datasets)
     return (
-        flags.unionByName(expected, allowMissingColumns=True)
+        words.unionByName(_one_row_each(samples, datasets), allowMissingColumns=True)
         .groupBy("dataset")
-        .agg(
-            F.expr("count(complete) AS row_count"),
-            F.expr("count(DISTINCT sample_id) AS sample_count"),
-            F.expr("count_if(complete) AS complete_rows"),
-            F.expr("count_if(complete AND graded) AS usable_rows"),
-        )
+        .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in figures])
     )
 
 
@@ -78,7 +82,7 @@ def profile_by_label(labelled: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"))
         .withColumn("mass", F.expr("value * n"))
     )
-    totals = running_totals(counts, group, ["n", "mass"], needs_slicing(labelled))
+    totals = running_totals(counts, group, ["n", "mass"])
     squares = "if(count(*) = 1, 0, sum(n * pow(value - mass_total / n_total, 2)))"
     lower_middle = "min(if(2 * n_up_to >= n_total, value, NULL))"
     upper_middle = "min(if(2 * n_up_to > n_total, value, NULL))"

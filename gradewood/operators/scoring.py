@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradewood.functions.arrow import lists_of_matrix, matrix_of_columns
+from gradewood.functions.arrow import lists_of_matrix, matrix_of_columns, runs_of_equal_rows
 from gradewood.functions.samples import grade_label, is_complete, is_graded, is_hit, row_count
 from gradewood.functions.trees import Trees, likeliest
 from gradewood.operators.forest import Forest, ForestSize, fits_in_task
@@ -42,8 +42,10 @@ def forest_column(
     def apply_forest(*columns: pa.Array) -> pa.Array:
         readings = matrix_of_columns(columns)
         incomplete = pa.array(~np.isfinite(readings).all(axis=1))
-        results = compute(Trees(*shared.value), scaler.matrix(readings))
-        values = [results[name] for name in fields]
+        # Adjacent copies compress so well that one split can hold a great many. One is scored.
+        distinct, run_no = runs_of_equal_rows(readings)
+        results = compute(Trees(*shared.value), scaler.matrix(distinct))
+        values = [results[name][run_no] for name in fields]
         arrays = [lists_of_matrix(v) if v.ndim == 2 else pa.array(v) for v in values]
         return pa.StructArray.from_arrays(arrays, list(fields), mask=incomplete)
 

@@ -7,11 +7,11 @@ distinct values is tried, so the result is the same on every run and under any l
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gradewood.functions.samples import name_at
-from gradewood.operators import cumulative
+from gradewood.operators.cumulative import running_totals
 from gradewood.operators.features import label_counts, one_row_per_value
 from gradewood.schema import FEATURES
 from gradewood.sources.tables import local_rows
@@ -98,8 +98,8 @@ def _best_cuts(placed: DataFrame, counts: dict[int, int], per: str) -> DataFrame
         .groupBy(*group, "value")
         .agg(*[F.expr(f"count_if(label = {label}) AS n{label}") for label in counts])
     )
-    sliced = sum(counts.values()) > cumulative.MAX_UNSLICED_VALUES
-    cuts = _scored_cuts(cumulative.running_totals(histogram, group, weights, sliced), weights)
+    totals = running_totals(histogram, group, weights, at_most=sum(counts.values()))
+    cuts = _scored_cuts(totals, weights)
 
     # Within its slice, the winner is near the minimum and lower than every cut before it. Few
     # cuts are both, so only a handful from each slice travel on to the final ranking.
@@ -132,7 +132,7 @@ def _scored_cuts(totals: DataFrame, weights: Sequence[str]) -> DataFrame:
     )
 
 
-def _is_near_minimum(window) -> Column:
+def _is_near_minimum(window: WindowSpec) -> Column:
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return F.col("gini") <= F.min("gini").over(whole) + GINI_TOLERANCE
 

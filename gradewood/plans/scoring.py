@@ -1,6 +1,6 @@
 """Queries that apply and explain the saved forests. "The" forest is the newest one with nodes."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewood.functions.samples import is_complete, is_hit
@@ -8,7 +8,7 @@ from gradewood.jobs import holdout
 from gradewood.jobs.score import score_and_report, score_samples
 from gradewood.jobs.score_files import FileScores
 from gradewood.operators import explain, scoring
-from gradewood.operators.features import draw_sample, usable
+from gradewood.operators.features import draw_sample, lowest, usable
 from gradewood.operators.layout import spread
 from gradewood.operators.metrics import evaluate
 from gradewood.operators.reports import SAMPLE_ROWS
@@ -46,7 +46,7 @@ def score_each_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Votes, probabilities and predicted grade for every complete row of the test table."""
     forest = ForestCatalog.read(spark, data_dir).newest()
-    samples = spread(read_table(spark, data_dir, "test_samples"))
+    samples = read_table(spark, data_dir, "test_samples")
     return score_samples(samples, forest, new_folder(spark, "unscorable")).select(
         "sample_id", forest.id_column(), "raw_prediction", "probability", "prediction"
     )
@@ -55,10 +55,9 @@ def forest_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete test rows with the lowest ids, predicted. Only those few rows are scored."""
     complete = read_table(spark, data_dir, "test_samples").where(is_complete())
-    first = complete.orderBy("sample_id").limit(SAMPLE_ROWS)
+    first = lowest(complete, "sample_id", SAMPLE_ROWS)
     scored = scoring.score(first, ForestCatalog.read(spark, data_dir).newest())
-    row_no = F.row_number().over(Window.orderBy("sample_id")).alias("row_no")
-    return scored.select(row_no, "sample_id", "quality", "prediction")
+    return scored.select("row_no", "sample_id", "quality", "prediction")
 
 
 def sampled_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

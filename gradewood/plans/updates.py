@@ -55,7 +55,7 @@ def stream_feature_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's readings beside what the newest forest's scaler was fitted on."""
     job = FeatureMonitor(spark, new_folder(spark, "monitor"), ForestCatalog.read(spark, data_dir))
     job.catch_up(stream_table(spark, data_dir, "test_samples"))
-    return job.weeks()
+    return job.weeks.read()
 
 
 def stream_grade_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,11 @@ SAMPLE_SCHEMA = (
     + ANALYSIS_SCHEMA
 )
 
+NODE_SCHEMA = (
+    "tree_no int, node_no int, feature_no int, threshold double, left_no int, right_no int, "
+    "class_counts array<double>"
+)
+
 TABLE_SCHEMAS = {
     "csv_files": (
         "file_id bigint, dataset string, winery_id bigint, file_path string, delivered_at timestamp"
@@ -51,8 +56,5 @@ TABLE_SCHEMAS = {
         "model_id bigint, saved_at timestamp, num_trees int, max_depth int, "
         "scaler_mean array<double>, scaler_std array<double>"
     ),
-    "model_nodes": (
-        "model_id bigint, tree_no int, node_no int, feature_no int, threshold double, "
-        "left_no int, right_no int, class_counts array<double>"
-    ),
+    "model_nodes": f"model_id bigint, {NODE_SCHEMA}",
 }

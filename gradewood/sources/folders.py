@@ -38,9 +38,9 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob, sorted, on any file system that Spark can read."""
-    file_system, path = _locate(spark, pattern)
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under a folder that match a glob, sorted, on any file system that Spark reads."""
+    file_system, path = _locate(spark, f"{folder}/{pattern}")
     return sorted(found.getPath().toString() for found in file_system.globStatus(path) or [])
 
 

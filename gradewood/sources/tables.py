@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,6 +44,11 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def overwrite(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces the whole target, even where the session replaces only partitions."""
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A small table of Python values. Through Arrow, reading it needs no Python tasks."""
     fields = StructType.fromDDL(schema)

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from gradewood.functions.samples import grade_label, is_graded, is_hit
 from gradewood.streaming.job import StreamJob, first_arrivals
 
-_PREDICTION_SCHEMA = (
-    "prediction_id bigint, model_tag string, sample_id bigint, prediction double, scored_us bigint"
+# Times are kept in microseconds, which know no daylight saving and have Parquet statistics.
+_PREDICTION = ("prediction_id", "model_tag", "sample_id", "prediction", "scored_us")
+_GRADE = ("grade_id", "sample_id", "label", "graded_us")
+_ARRIVAL_SCHEMA = (
+    "sample_id bigint, prediction_id bigint, model_tag string, prediction double, "
+    "scored_us bigint, grade_id bigint, label int, graded_us bigint, side string"
 )
-_GRADE_SCHEMA = "grade_id bigint, sample_id bigint, label int, graded_us bigint"
 _MATCH_SCHEMA = (
     "prediction_id bigint, grade_id bigint, model_tag string, sample_id bigint, "
     "prediction double, label int, is_correct boolean"
@@ -23,7 +26,8 @@ class GradeMatcher(StreamJob):
 
     Started on two streams, the prediction log and the grades. Either side of a pair may arrive
     first, late or repeatedly: a batch's new rows are matched with each other and with the stored
-    rows of the other side that lie close enough in time.
+    rows of the other side that lie close enough in time. These are batch joins, because a join of
+    two streams would keep all rows of a busy sample in one task for good.
 
     Attributes:
         matches: one row per pair, with the grade's ``label`` and ``is_correct``.
@@ -32,35 +36,33 @@ class GradeMatcher(StreamJob):
     def __init__(self, spark: SparkSession, path: str, patience: timedelta = timedelta(days=14)):
         super().__init__(spark, path)
         self.patience_us = patience // timedelta(microseconds=1)
-        self.predictions = self._table("predictions", _PREDICTION_SCHEMA)
-        self.grades = self._table("grades", _GRADE_SCHEMA)
+        self.arrivals = self._table("arrivals", _ARRIVAL_SCHEMA, partition_by=["side"])
         self.matches = self._table("matches", _MATCH_SCHEMA)
 
-    def prepare(self, log: DataFrame, grades: DataFrame) -> DataFrame:
-        # Microseconds keep the time span clear of daylight saving and have Parquet statistics.
-        scored = F.unix_micros("scored_at").alias("scored_us")
-        graded = F.unix_micros("graded_at").alias("graded_us")
-        predictions = log.where("prediction IS NOT NULL").select(
-            "prediction_id", "model_tag", "sample_id", "prediction", scored
+    def transform(self, log: DataFrame, late_grades: DataFrame) -> DataFrame:
+        predictions = (
+            log.where("prediction IS NOT NULL")
+            .withColumn("scored_us", F.unix_micros("scored_at"))
+            .select(*_PREDICTION, F.lit("prediction").alias("side"))
         )
-        labels = grades.where(is_graded()).select(
-            "grade_id", "sample_id", grade_label().alias("label"), graded
+        grades = (
+            late_grades.where(is_graded())
+            .withColumns({"label": grade_label(), "graded_us": F.unix_micros("graded_at")})
+            .select(*_GRADE, F.lit("grade").alias("side"))
         )
-        return predictions.unionByName(labels, allowMissingColumns=True)
-
-    def process(self, batch: DataFrame, token: str) -> None:
-        predictions, grades = (
-            table.append(first_arrivals(batch.dropna(subset=key), table, key, token), token)
-            for table, key in [(self.predictions, "prediction_id"), (self.grades, "grade_id")]
+        return first_arrivals(predictions, "prediction_id").unionByName(
+            first_arrivals(grades, "grade_id"), allowMissingColumns=True
         )
+
+    def store(self, batch: DataFrame, token: str) -> None:
+        predictions, grades = _sides(self.arrivals.append(batch, token))
         pairs = self._pairs(predictions, grades)
-        if self.matches.exists(before=token):
+        if self.arrivals.exists(before=token):
+            old_predictions, old_grades = _sides(self.arrivals.read(before=token))
             could_follow = _near(predictions, "scored_us", "graded_us", 0, self.patience_us)
             could_precede = _near(grades, "graded_us", "scored_us", -self.patience_us, 0)
-            old_grades = self.grades.read(before=token).where(could_follow)
-            old_predictions = self.predictions.read(before=token).where(could_precede)
-            pairs = pairs.union(self._pairs(predictions, old_grades))
-            pairs = pairs.union(self._pairs(old_predictions, grades))
+            pairs = pairs.union(self._pairs(predictions, old_grades.where(could_follow)))
+            pairs = pairs.union(self._pairs(old_predictions.where(could_precede), grades))
         self.matches.append(pairs, token)
 
     def _pairs(self, predictions: DataFrame, grades: DataFrame) -> DataFrame:
@@ -79,6 +81,14 @@ class GradeMatcher(StreamJob):
         )
 
 
+def _sides(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The predictions and the grades among stored arrivals."""
+    return (
+        arrivals.where("side = 'prediction'").select(*_PREDICTION),
+        arrivals.where("side = 'grade'").select(*_GRADE),
+    )
+
+
 def _near(new: DataFrame, its_time: str, other_time: str, before: int, after: int) -> Column:
     """The other side's time lies in the new rows' range of times, widened by the given margins."""
     low, high = new.agg(F.min(its_time) + before, F.max(its_time) + after).first()

@@ -31,7 +31,10 @@ class LineIngest(StreamJob):
             "distribution", "dataset string, label int, row_count bigint"
         )
 
-    def process(self, batch: DataFrame, token: str) -> None:
+    def transform(self, lines: DataFrame) -> DataFrame:
+        return lines.select(*parsing.LINE_KEY, "line_text")
+
+    def store(self, batch: DataFrame, token: str) -> None:
         lines = parsing.join_files(spread(batch), self.files, "left")
         stored = self.lines.append(parsing.validate_lines(lines), token)
         counts = stored.groupBy("dataset", "label").agg(row_count())

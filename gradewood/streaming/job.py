@@ -1,15 +1,20 @@
 """What the streaming jobs have in common.
 
-Rows may be late by any amount, so no watermark could ever clear a state store. The jobs therefore
-keep their state in the tables they write. Each write carries the micro-batch's token; when a batch
-is replayed after a stop, the writes that had finished are skipped and the others are made.
+Spark's state store remembers which ids were seen and holds the running aggregates, so a micro-batch
+costs what it brings, not what came before it. Rows may be late by any amount, so there is no
+watermark: the state keeps one id per row, on disk in RocksDB.
+
+Each write carries the micro-batch's token. When a batch is replayed after a stop, the writes that
+had finished are skipped and the others are made.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gradewood.operators.forest import Forest
@@ -17,62 +22,96 @@ from gradewood.sources.catalog import ForestCatalog
 from gradewood.sources.folders import create_marker, matching_paths
 from gradewood.sources.versioned import VersionedTable
 
-_UPSERTS_PER_COMPACTION = 16
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class StreamJob(ABC):
     """A stream whose tables and checkpoint lie in one folder and must be kept together."""
 
+    output_mode = "append"
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
+        self._tables: list[VersionedTable] = []
 
-    def prepare(self, *streams: DataFrame) -> DataFrame:
-        """Filter and project while the source can still skip what is not needed."""
-        (stream,) = streams
-        return stream
+    @abstractmethod
+    def transform(self, *streams: DataFrame) -> DataFrame:
+        """The streaming part of the job, with whatever state it needs."""
 
     @abstractmethod
-    def process(self, batch: DataFrame, token: str) -> None:
-        """Bring the tables up to date with one prepared micro-batch."""
+    def store(self, batch: DataFrame, token: str) -> None:
+        """Bring the tables up to date with one transformed micro-batch, reading it only once."""
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"5 minutes"``, or else until the backlog is worked off."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.prepare(*streams)
-            .writeStream.foreachBatch(lambda batch, number: self.process(batch, f"batch{number}"))
+        writer = (
+            self.transform(*streams)
+            .writeStream.outputMode(self.output_mode)
+            .foreachBatch(self._store_once)
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        with _state_defaults(self.spark):
+            return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived since the last run, then return."""
         self.start(*streams).awaitTermination()
 
+    def _store_once(self, batch: DataFrame, batch_id: int) -> None:
+        token = f"batch{batch_id}"
+        if any(table.has_write(token) for table in self._tables):
+            # The write that reads this batch will be skipped, but its state must still advance.
+            batch.write.format("noop").mode("append").save()
+        self.store(batch, token)
+
     def _table(
         self, name: str, schema: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()
     ) -> VersionedTable:
-        path = f"{self.path}/{name}"
-        return VersionedTable(self.spark, path, schema, key, partition_by, _UPSERTS_PER_COMPACTION)
+        table = VersionedTable(self.spark, f"{self.path}/{name}", schema, key, partition_by)
+        self._tables.append(table)
+        return table
 
     def _pinned_forest(self, catalog: ForestCatalog) -> Forest:
         """The newest forest at the first start, and the same one after every restart."""
-        for marker in matching_paths(self.spark, f"{self.path}/model_id=*"):
-            return catalog.get(int(marker.rsplit("=", 1)[1]))
+        markers = matching_paths(self.spark, self.path, "model_id=*")
+        if markers:
+            return catalog.get(int(markers[0].rsplit("=", 1)[1]))
         forest = catalog.newest()
         create_marker(self.spark, f"{self.path}/model_id={forest.model_id}")
         return forest
 
 
-def first_arrivals(batch: DataFrame, seen: VersionedTable, key: str, token: str) -> DataFrame:
-    """One row for each key of a batch that no earlier batch has stored.
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """One row for each value of a non-null key, however late or often it arrives.
 
-    Copies are merged within each task before the shuffle. Only the batch's range of keys is looked
-    up, so as long as keys grow with time, Parquet statistics skip most of the history.
+    A stream's ``dropDuplicates`` has no step before the shuffle and would send all copies of a row
+    to one task. So the copies within each Arrow batch are dropped where they are read.
     """
-    distinct = batch.dropDuplicates([key])
-    if not seen.exists(before=token):
-        return distinct
-    low, high = batch.agg(F.min(key), F.max(key)).first()
-    return distinct.join(seen.read(before=token).where(F.col(key).between(low, high)), key, "anti")
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates([key])
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that a stream fixes at its first start, unless the session has them."""
+    defaults = {
+        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
+    }
+    missing = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)

@@ -1,7 +1,7 @@
 """Running statistics of logged predictions and of arriving readings.
 
 A late row counts toward the period that it belongs to. Only the periods that a batch touches are
-read and rewritten.
+written again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,23 +9,21 @@ from pyspark.sql import functions as F
 
 from gradewood.functions.dates import utc_day, utc_week
 from gradewood.functions.samples import is_finite, name_at
-from gradewood.operators.features import moments, one_row_per_value, pool_moments
+from gradewood.operators.features import one_row_per_value
 from gradewood.operators.metrics import confusion_cells, judged, weighted_scores
 from gradewood.schema import FEATURES
 from gradewood.sources.catalog import ForestCatalog
-from gradewood.sources.versioned import VersionedTable
 from gradewood.streaming.job import StreamJob, first_arrivals
 
 _DAY = ["model_tag", "scored_day"]
-_DAY_SCHEMA = "model_tag string, scored_day date"
-_CELL_SCHEMA = f"{_DAY_SCHEMA}, label int, prediction double"
-_METRICS_SCHEMA = f"{_DAY_SCHEMA}, row_count bigint, correct_rows bigint, accuracy double, f1 double"
-
-_WEEK = ["week_start", "feature_no"]
-_READINGS_SCHEMA = "sample_id bigint, week_start date, " + ", ".join(f"{f} double" for f in FEATURES)
-_STATISTICS_SCHEMA = (
-    "week_start date, feature_no int, feature string, row_count bigint, mean double, "
-    "squares double, low double, high double, std double, mean_shift double"
+_CELL_SCHEMA = "model_tag string, scored_day date, label int, prediction double, row_count bigint"
+_METRICS_SCHEMA = (
+    "model_tag string, scored_day date, row_count bigint, correct_rows bigint, "
+    "accuracy double, f1 double"
+)
+_WEEK_SCHEMA = (
+    "week_start date, feature string, value_count bigint, mean double, std double, "
+    "mean_shift double"
 )
 
 
@@ -37,58 +35,56 @@ class DailyMetrics(StreamJob):
         metrics: counts, ``accuracy`` and ``f1`` of the same days.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.counted = self._table("counted", f"prediction_id bigint, {_CELL_SCHEMA}")
-        self.cells = self._table("cells", f"{_CELL_SCHEMA}, row_count bigint", _DAY)
+        self.cells = self._table("cells", _CELL_SCHEMA, [*_DAY, "label", "prediction"])
         self.metrics = self._table("metrics", _METRICS_SCHEMA, _DAY)
 
-    def prepare(self, log: DataFrame) -> DataFrame:
+    def transform(self, log: DataFrame) -> DataFrame:
         day = utc_day("scored_at").alias("scored_day")
-        return judged(log).select("prediction_id", "model_tag", day, "label", "prediction")
+        rows = judged(log).select("prediction_id", "model_tag", day, "label", "prediction")
+        return confusion_cells(first_arrivals(rows, "prediction_id"), _DAY)
 
-    def process(self, batch: DataFrame, token: str) -> None:
-        new = self.counted.append(first_arrivals(batch, self.counted, "prediction_id", token), token)
-        parts = _with_stored_parts(confusion_cells(new, _DAY), self.cells, token)
-        cells = parts.groupBy(*_DAY, "label", "prediction").agg(F.expr("sum(row_count) row_count"))
-        self.metrics.upsert(weighted_scores(self.cells.upsert(cells, token), _DAY), token)
+    def store(self, batch: DataFrame, token: str) -> None:
+        changed = self.cells.upsert(batch, token)
+        whole_days = self.cells.read().join(changed, _DAY, "semi")
+        self.metrics.upsert(weighted_scores(whole_days, _DAY), token)
 
 
 class FeatureMonitor(StreamJob):
-    """Watches each week's readings for shifts away from what the saved scaler was fitted on."""
+    """Watches each week's readings for shifts away from what the saved scaler was fitted on.
+
+    Attributes:
+        weeks: count, mean and deviation of each week's finite values of each ``feature``, and
+            ``mean_shift``, that mean as the scaler standardises it.
+    """
+
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str, catalog: ForestCatalog):
         super().__init__(spark, path)
         self.scaler = self._pinned_forest(catalog).scaler
-        self.counted = self._table("counted", _READINGS_SCHEMA)
-        self.statistics = self._table("statistics", _STATISTICS_SCHEMA, _WEEK)
-
-    def prepare(self, samples: DataFrame) -> DataFrame:
-        measured = samples.where("measured_at IS NOT NULL")
-        return measured.select("sample_id", utc_week("measured_at").alias("week_start"), *FEATURES)
-
-    def process(self, batch: DataFrame, token: str) -> None:
-        new = self.counted.append(first_arrivals(batch, self.counted, "sample_id", token), token)
-        values = one_row_per_value(new, ["week_start"]).where(is_finite(F.col("value")))
-        parts = _with_stored_parts(moments(values, _WEEK), self.statistics, token)
+        self.weeks = self._table("weeks", _WEEK_SCHEMA, ["week_start", "feature"])
+
+    def transform(self, samples: DataFrame) -> DataFrame:
+        week = utc_week("measured_at").alias("week_start")
+        measured = samples.where("measured_at IS NOT NULL").select("sample_id", week, *FEATURES)
+        statistics = (
+            one_row_per_value(first_arrivals(measured, "sample_id"), ["week_start"])
+            .where(is_finite(F.col("value")))
+            .groupBy("week_start", "feature_no")
+            .agg(
+                F.count("*").alias("value_count"),
+                F.avg("value").alias("mean"),
+                F.expr("stddev(value) * int(min(value) < max(value)) AS std"),
+            )
+        )
         fitted_mean = F.get(F.lit(list(self.scaler.mean)), "feature_no")
         fitted_std = F.get(F.lit(list(self.scaler.std)), "feature_no")
-        shift = F.try_divide(F.col("mean") - fitted_mean, fitted_std)
-        derived = {
-            "feature": name_at("feature_no"),
-            "std": F.expr("sqrt(try_divide(if(low = high, 0, squares), row_count - 1))"),
-            "mean_shift": F.coalesce(shift, F.lit(0.0)),
-        }
-        self.statistics.upsert(pool_moments(parts, _WEEK).withColumns(derived), token)
-
-    def weeks(self) -> DataFrame:
-        """Statistics of each week's finite values; ``mean_shift`` is their standardised mean."""
-        return self.statistics.read().selectExpr(
-            "week_start", "feature", "row_count AS value_count", "mean", "std", "mean_shift"
-        )
-
+        shift = F.coalesce(F.try_divide(F.col("mean") - fitted_mean, fitted_std), F.lit(0.0))
+        return statistics.withColumns({"feature": name_at("feature_no"), "mean_shift": shift})
 
-def _with_stored_parts(added: DataFrame, table: VersionedTable, token: str) -> DataFrame:
-    """A batch's partial aggregates, and the stored ones that have the same keys."""
-    touched = table.read(before=token).join(added, list(table.key), "semi")
-    return added.union(touched.select(added.columns))
+    def store(self, batch: DataFrame, token: str) -> None:
+        self.weeks.upsert(batch, token)

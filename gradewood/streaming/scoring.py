@@ -21,10 +21,9 @@ class SampleScorer(StreamJob):
         self.forest = self._pinned_forest(catalog)
         self.predictions = self._table("predictions", _SCHEMA)
 
-    def prepare(self, samples: DataFrame) -> DataFrame:
-        return samples.select("sample_id", *self.forest.features)
+    def transform(self, samples: DataFrame) -> DataFrame:
+        return first_arrivals(samples.select("sample_id", *self.forest.features), "sample_id")
 
-    def process(self, batch: DataFrame, token: str) -> None:
-        new = first_arrivals(batch, self.predictions, "sample_id", token)
-        scored = score(new, self.forest, ["prediction", "confidence"])
+    def store(self, batch: DataFrame, token: str) -> None:
+        scored = score(batch, self.forest, ["prediction", "confidence"])
         self.predictions.append(scored.select("*", self.forest.id_column()), token)

@@ -16,7 +16,7 @@ def many_slices(monkeypatch, settings):
 def test_a_large_group_is_cut_and_still_accumulated_in_order(spark):
     rows = [(int(value % 10 == 0), float(value), value % 4) for value in range(300)]
     counts = spark.createDataFrame(rows, "kind int, value double, n bigint")
-    totals = cumulative.running_totals(counts, ["kind"], ["n"], sliced=True)
+    totals = cumulative.running_totals(counts, ["kind"], ["n"])
 
     def by_hand(kind, value, _):
         own = [(v, n) for k, v, n in rows if k == kind]

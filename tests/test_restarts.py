@@ -8,7 +8,8 @@ from gradewood.jobs.load import DeliveryTable
 from gradewood.jobs.promote import ModelRegistry
 from gradewood.jobs.score_files import FileScores
 from gradewood.jobs.upserts import CurrentPredictions, GradedSamples
-from gradewood.operators.training import NoTrainingRowsError, TrainingSet
+from gradewood.operators import tuning
+from gradewood.operators.training import NoTrainingRowsError, fit_forest
 from gradewood.operators.tuning import parameter_grid
 from gradewood.plans import deliveries_sql, scoring_sql, updates_sql
 from gradewood.plans.inputs import usable_training, usable_validation
@@ -96,13 +97,13 @@ def test_file_scoring_resumes_with_the_files_that_lack_a_result(
 @pytest.fixture
 def fits(monkeypatch):
     """The size of every forest that gets fitted."""
-    sizes, fit = [], TrainingSet.fit_forest
+    sizes = []
 
-    def recording(rows, size):
+    def recording(rows, size, share_of_cores):
         sizes.append(size)
-        return fit(rows, size)
+        return fit_forest(rows, size, share_of_cores)
 
-    monkeypatch.setattr(TrainingSet, "fit_forest", recording)
+    monkeypatch.setattr(tuning, "fit_forest", recording)
     return sizes
 
 

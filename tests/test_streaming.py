@@ -1,6 +1,7 @@
 """Streams end in the batch result, however rows are dealt into files and wherever they stop."""
 
 import random
+from itertools import chain, repeat
 
 import pytest
 
@@ -20,11 +21,11 @@ from tests.stops import stopped_after
 def feed(spark, tmp_path):
     """Deals the awkward tables into files at random and runs a job over them, one by one.
 
-    The job is stopped in the middle of each batch, each time after one write more.
+    The job is stopped in the middle of each batch but the last, after each of its writes in turn.
     """
 
     def run(new_job, names, writes_per_batch):
-        tables, deliveries = made_up.awkward_tables(), writes_per_batch + 1
+        tables, deliveries = made_up.awkward_tables(), 4
         for name in names:
             random.Random(1).shuffle(tables[name])
 
@@ -38,12 +39,12 @@ def feed(spark, tmp_path):
             job.catch_up(*[stream_table(spark, str(tmp_path), name, 1) for name in names])
             return job
 
-        for number in range(writes_per_batch):
+        for number in range(deliveries - 1):
             deliver(number)
-            with stopped_after(writes=number + 1):
+            with stopped_after(writes=(number + 1) % (writes_per_batch + 1)):
                 catch_up()
             catch_up()
-        deliver(writes_per_batch)
+        deliver(deliveries - 1)
         deliver(deliveries)
         return catch_up()
 
@@ -62,23 +63,23 @@ def test_ingest_neither_loses_nor_doubles_lines(spark, awkward_dir, feed):
 def test_samples_are_scored_once_by_the_forest_of_the_first_start(spark, awkward_dir, feed):
     catalog = ForestCatalog.read(spark, awkward_dir)
     resaved = catalog.models.withColumn("saved_at", (-catalog.models.model_id).cast("timestamp"))
-    catalogs = iter([catalog, *[ForestCatalog(resaved, catalog.nodes)] * 2])
+    catalogs = chain([catalog], repeat(ForestCatalog(resaved, catalog.nodes)))
     job = feed(lambda path: SampleScorer(spark, path, next(catalogs)), ["test_samples"], 1)
     assert_matches_sql(job.predictions.read(), updates_sql.STREAM_SCORE, awkward_dir)
 
 
 def test_daily_metrics_take_in_late_and_repeated_rows(spark, awkward_dir, feed):
-    job = feed(lambda path: DailyMetrics(spark, path), ["prediction_log"], 3)
+    job = feed(lambda path: DailyMetrics(spark, path), ["prediction_log"], 2)
     assert_matches_sql(job.metrics.read(), updates_sql.STREAM_DAILY_METRICS, awkward_dir)
 
 
 def test_weekly_statistics_take_in_late_and_repeated_rows(spark, awkward_dir, feed):
     catalog = ForestCatalog.read(spark, awkward_dir)
-    job = feed(lambda path: FeatureMonitor(spark, path, catalog), ["test_samples"], 2)
-    assert_matches_sql(job.weeks(), updates_sql.STREAM_FEATURE_MONITOR, awkward_dir)
+    job = feed(lambda path: FeatureMonitor(spark, path, catalog), ["test_samples"], 1)
+    assert_matches_sql(job.weeks.read(), updates_sql.STREAM_FEATURE_MONITOR, awkward_dir)
 
 
 def test_pairs_are_found_once_whichever_side_comes_first(spark, awkward_dir, feed):
-    job = feed(lambda path: GradeMatcher(spark, path), ["prediction_log", "late_grades"], 3)
+    job = feed(lambda path: GradeMatcher(spark, path), ["prediction_log", "late_grades"], 2)
     assert job.matches.read().count() > 100
     assert_matches_sql(job.matches.read(), updates_sql.STREAM_GRADE_JOIN, awkward_dir)

@@ -1,14 +1,10 @@
-"""Fitting, saving and loading models."""
+"""Fitting forests and the linear baseline."""
 
 import math
-import shutil
-from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from gradewood.operators import training
@@ -17,7 +13,6 @@ from gradewood.operators.forest import ForestSize
 from gradewood.operators.scoring import predict_with_cuts, score
 from gradewood.plans.inputs import usable_training, usable_validation
 from gradewood.schema import FEATURES
-from gradewood.sources.model_folder import IncompleteModelError, load_forest, save_pipeline
 from tests.compare import assert_rows
 
 SIZE = ForestSize(num_trees=8, max_depth=4)
@@ -34,68 +29,46 @@ def unseen(spark, medium_dir):
     return usable_validation(spark, medium_dir).select("sample_id", *FEATURES)
 
 
-@pytest.fixture(scope="module")
-def saved(labelled, tmp_path_factory):
-    path = tmp_path_factory.mktemp("saved") / "model"
-    save_pipeline(training.fit_pipeline(labelled, SIZE), str(path))
-    return path
-
-
-def test_a_loaded_forest_scores_and_ranks_features_as_mllib_does(spark, saved, unseen):
-    forest, pipeline = load_forest(spark, str(saved)), PipelineModel.load(str(saved))
-    assert (forest.size, forest.features) == (SIZE, FEATURES)
-    assert_rows(score(unseen, forest, OUTPUTS), training.score_with_pipeline(unseen, pipeline))
-    importances = pipeline.stages[-1].featureImportances.toArray().tolist()
-    assert_rows(gini_importance(forest.nodes, []).drop("importance_rank"), zip(FEATURES, importances))
-
-
-def test_a_pipeline_saved_elsewhere_keeps_its_own_features_and_scaling(
-    spark, labelled, unseen, saved, tmp_path
-):
-    stages = [
-        VectorAssembler(inputCols=["alcohol", "pH", "density"], outputCol="raw"),
-        StandardScaler(inputCol="raw", outputCol="features", withMean=False),
-        RandomForestClassifier(numTrees=3, seed=1),
-    ]
-    model = Pipeline(stages=stages).fit(labelled.withColumnRenamed("ph", "pH"))
-    path = str(shutil.copytree(saved, tmp_path / "model"))
-    save_pipeline(model, path)
-    assert len(list(Path(path, "stages").iterdir())) == len(stages)
-    expected = training.score_with_pipeline(unseen.withColumnRenamed("ph", "pH"), model)
-    assert_rows(score(unseen, load_forest(spark, path), OUTPUTS), expected)
-
+def test_batches_of_trees_vote_together_as_they_do_in_mllib(spark, labelled, unseen):
+    size, features = ForestSize(num_trees=7, max_depth=10), ["density", "ph", "alcohol"]
+    with training.training_set(labelled, size, share_of_cores=3) as rows:
+        trees = rows.grow_trees(size, features)
+    assert [batch.getNumTrees for batch in trees.batches] == [3, 2, 2]
 
-@pytest.mark.parametrize(("stage", "message"), [("2_", "tree data"), ("1_", "scaler data")])
-def test_a_save_without_its_data_is_refused(spark, saved, tmp_path, stage, message):
-    def without_data(folder, _):
-        return ["data"] if Path(folder).name.startswith(stage) else []
-
-    shutil.copytree(saved, tmp_path / "model", ignore=without_data)
-    with pytest.raises(IncompleteModelError, match=message):
-        load_forest(spark, str(tmp_path / "model"))
+    vectors = unseen.withColumn("features", array_to_vector(trees.scaler.column(features)))
+    votes = [
+        np.array([row.rawPrediction for row in sorted(batch.transform(vectors).collect())])
+        for batch in trees.batches
+    ]
+    assert not np.allclose(votes[1], votes[2])
+    forest = trees.to_forest(spark)
+    scored = sorted(score(unseen, forest, ["raw_prediction"]).collect())
+    by_label = np.array([row.raw_prediction for row in scored])
+    assert by_label[:, trees.labels] == pytest.approx(sum(votes))
+    assert by_label.sum(axis=1) == pytest.approx(size.num_trees)
+    ranked = gini_importance(forest.nodes, [], features)
+    assert_rows(ranked.drop("importance_rank"), trees.importances().items())
 
 
-def test_a_save_with_only_some_of_its_trees_is_refused(spark, saved, tmp_path):
-    (data,) = saved.glob("stages/2_*/data")
-    copy = shutil.copytree(saved, tmp_path / "model")
-    some = spark.read.parquet(str(data)).where("treeID > 0")
-    some.write.mode("overwrite").parquet(str(copy / data.relative_to(saved)))
-    with pytest.raises(IncompleteModelError, match="part of its tree data"):
-        load_forest(spark, str(copy))
+def test_a_forest_is_standardised_by_its_own_rows(labelled):
+    own = labelled.where("alcohol > 10").select("label", *FEATURES)
+    scaler, readings = training.fit_forest(own, SIZE).scaler, own.drop("label").toPandas()
+    assert scaler.mean == pytest.approx(readings.mean().tolist())
+    assert scaler.std == pytest.approx(readings.std().tolist())
 
 
 def test_ids_order_and_layout_do_not_change_the_forest(labelled):
     shuffled = labelled.withColumn("sample_id", F.xxhash64("sample_id")).repartition(5, "sample_id")
-    assert_rows(training.fit_forest(shuffled, SIZE).nodes, training.fit_forest(labelled, SIZE).nodes)
+    assert_rows(*(training.fit_forest(rows, SIZE).nodes for rows in (shuffled, labelled)))
 
 
 def test_many_copies_of_a_row_are_kept_and_spread(labelled):
     copies = labelled.limit(1).withColumn("copy", F.explode(F.expr("sequence(1, 20001)")))
     rows = labelled.union(copies.drop("copy"))
-    with training.training_set(rows) as laid_out:
+    with training.training_set(rows, SIZE) as laid_out:
         assert_rows(laid_out.rows, rows.select(laid_out.rows.columns))
         sizes = [row[1] for row in laid_out.rows.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(sizes) < 2 * min(sizes)
+    assert len(sizes) > 1 and max(sizes) < 2 * min(sizes)
     assert not laid_out.rows.is_cached
 
 
@@ -106,10 +79,10 @@ def test_a_cut_forest_predicts_as_one_grown_to_that_depth(labelled, unseen):
 
 
 @pytest.mark.parametrize("label", [0, 99])
-def test_a_single_grade_is_predicted_with_certainty(labelled, unseen, label):
+def test_a_single_grade_is_predicted_with_certainty(spark, labelled, unseen, label):
     with training.training_set(labelled.withColumn("label", F.lit(label))) as rows:
-        scored = [score(unseen, rows.fit_forest(SIZE), OUTPUTS), rows.fit_linear().score(unseen)]
-    for predictions in scored:
+        forest, linear = rows.grow_trees(SIZE).to_forest(spark), rows.fit_linear()
+    for predictions in (score(unseen, forest, OUTPUTS), linear.score(unseen)):
         assert_rows(predictions.select(OUTPUTS).distinct(), [([0.0] * label + [1.0], float(label))])
 
 
