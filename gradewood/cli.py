@@ -1,17 +1,20 @@
-"""Train a forest on semicolon-delimited files, or score such files with a saved one."""
+"""Train a forest on semicolon-delimited files, score such files, or run a ready-made query."""
 
 import argparse
+import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from gradewood.forest import IncompleteModelError
 from gradewood.jobs.score import score_and_report
 from gradewood.jobs.train import train
 from gradewood.operators.features import NUM_FOLDS
-from gradewood.operators.forest import IncompleteModelError
 from gradewood.operators.training import NoTrainingRowsError
 from gradewood.operators.tuning import STANDARD_GRID, parameter_grid
+from gradewood.plans import deliveries, evaluation, samples, scoring, training, updates
+from gradewood.sources.catalog import NoUsableModelError
 from gradewood.sources.folders import beside
 from gradewood.sources.model_folder import load_forest
 from gradewood.sources.text import read_lines, read_page
@@ -20,14 +23,13 @@ _TEXT = "a file, folder or glob of semicolon-delimited text with a header line"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job and print its texts. Returns the exit status."""
+    """Run one command and print what it found. Returns the exit status."""
     arguments = _parser().parse_args(argv)
     borrowed = SparkSession.getActiveSession()
-    spark = borrowed or SparkSession.builder.appName(f"gradewood {arguments.job}").getOrCreate()
+    spark = borrowed or SparkSession.builder.appName(f"gradewood {arguments.command}").getOrCreate()
     try:
-        for page in arguments.run(spark, arguments):
-            print(*read_page(spark, page), f"Saved to: {page}", sep="\n")
-    except (IncompleteModelError, NoTrainingRowsError) as problem:
+        arguments.run(spark, arguments)
+    except (IncompleteModelError, NoTrainingRowsError, NoUsableModelError) as problem:
         print(f"gradewood: {problem}", file=sys.stderr)
         return 1
     finally:
@@ -36,7 +38,17 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _train(spark: SparkSession, arguments: argparse.Namespace) -> list[str]:
+def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of the query modules, by name."""
+    return {
+        name: function
+        for module in (deliveries, samples, training, scoring, evaluation, updates)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
     train(
         read_lines(spark, arguments.training),
         read_lines(spark, arguments.validation),
@@ -44,34 +56,69 @@ def _train(spark: SparkSession, arguments: argparse.Namespace) -> list[str]:
         parameter_grid(arguments.trees, arguments.depths),
         arguments.folds,
     )
+    _print_page(spark, beside(arguments.model, "_report"))
+    _print_page(spark, beside(arguments.model, "_metrics"))
     print(f"Model saved to: {arguments.model}")
-    return [beside(arguments.model, "_report"), beside(arguments.model, "_metrics")]
 
 
-def _score(spark: SparkSession, arguments: argparse.Namespace) -> list[str]:
+def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
     report = arguments.report or beside(arguments.model, "_results")
     forest, lines = load_forest(spark, arguments.model), read_lines(spark, arguments.test)
     score_and_report(lines, forest, report, model_name=arguments.model, input_name=arguments.test)
-    return [report]
+    _print_page(spark, report)
+
+
+def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    options = {"work_dir": arguments.work} if "work" in arguments else {}
+    result = ready_made_queries()[arguments.query](spark, arguments.tables, **options)
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show(arguments.rows, truncate=False)
+
+
+def _print_page(spark: SparkSession, path: str) -> None:
+    print(*read_page(spark, path), f"Saved to: {path}", sep="\n")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gradewood", description=__doc__)
-    jobs = parser.add_subparsers(dest="job", required=True)
+    commands = parser.add_subparsers(dest="command", required=True)
+    _define_train(commands.add_parser("train", help="tune, validate and save a forest"))
+    _define_score(commands.add_parser("score", help="predict, evaluate and write a report"))
+    _define_run(commands.add_parser("run", help="run a ready-made query over the input tables"))
+    return parser
 
+
+def _define_train(parser: argparse.ArgumentParser) -> None:
     trees, depths = (sorted(set(values)) for values in zip(*STANDARD_GRID))
-    training = jobs.add_parser("train", help="tune, validate and save a forest")
-    training.add_argument("training", help=_TEXT)
-    training.add_argument("validation", help=_TEXT)
-    training.add_argument("model", help="the folder to save the model in; replaced if it exists")
-    training.add_argument("--trees", type=int, nargs="+", default=trees, help="tree counts to try")
-    training.add_argument("--depths", type=int, nargs="+", default=depths, help="depths to try")
-    training.add_argument("--folds", type=int, default=NUM_FOLDS, help="cross-validation folds")
-    training.set_defaults(run=_train)
-
-    scoring = jobs.add_parser("score", help="predict, evaluate and write a report")
-    scoring.add_argument("model", help="a saved model folder")
-    scoring.add_argument("test", help=_TEXT)
-    scoring.add_argument("--report", help="the folder for the report; by default <model>_results")
-    scoring.set_defaults(run=_score)
-    return parser
+    parser.add_argument("training", help=_TEXT)
+    parser.add_argument("validation", help=_TEXT)
+    parser.add_argument("model", help="the folder to save the model in; replaced if it exists")
+    parser.add_argument("--trees", type=int, nargs="+", default=trees, help="tree counts to try")
+    parser.add_argument("--depths", type=int, nargs="+", default=depths, help="depths to try")
+    parser.add_argument("--folds", type=int, default=NUM_FOLDS, help="cross-validation folds")
+    parser.set_defaults(run=_train)
+
+
+def _define_score(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("model", help="a model folder, or a pipeline that MLlib saved")
+    parser.add_argument("test", help=_TEXT)
+    parser.add_argument(
+        "--report", help="the report's folder, replaced if it exists; by default <model>_results"
+    )
+    parser.set_defaults(run=_score)
+
+
+def _define_run(parser: argparse.ArgumentParser) -> None:
+    queries = parser.add_subparsers(dest="query", metavar="query", required=True)
+    for name, function in ready_made_queries().items():
+        purpose = inspect.getdoc(function)
+        summary = purpose.splitlines()[0].replace("%", "%%")
+        query = queries.add_parser(name, help=summary, description=purpose)
+        query.add_argument("tables", help="the folder that holds the input tables")
+        query.add_argument("--output", help="write the result as Parquet to this new folder")
+        query.add_argument("--rows", type=int, default=20, help="rows to print without --output")
+        if "work_dir" in inspect.signature(function).parameters:
+            query.add_argument("--work", help="where to keep what is stored, for later runs too")
+    parser.set_defaults(run=_run)

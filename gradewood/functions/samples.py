@@ -35,6 +35,11 @@ def grade_label() -> Column:
     return F.expr("CASE WHEN quality > -2147483649 AND quality < 2147483648 THEN int(quality) END")
 
 
+def learnable_label() -> Column:
+    """The label of a grade that a classifier can learn, and null for any other."""
+    return F.when(is_graded(), grade_label())
+
+
 def is_hit(prediction: str = "prediction") -> Column:
     """The prediction equals the label; null if either is missing."""
     return F.col(prediction) == F.col("label")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradewood.cluster import concurrently
 from gradewood.operators import reports
-from gradewood.operators.layout import concurrently
 from gradewood.operators.metrics import comparable, confusion_cells, evaluate, weighted_scores
 from gradewood.operators.scoring import predict_with_each
 from gradewood.sources.catalog import ForestCatalog

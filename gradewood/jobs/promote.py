@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradewood.operators.forest import Forest
+from gradewood.forest import Forest
 from gradewood.operators.metrics import comparable, evaluate
 from gradewood.operators.scoring import predict_as
 from gradewood.operators.training import fit_forest
@@ -62,11 +62,12 @@ class ModelRegistry:
         predicted.write.parquet(holdout_path)
         predicted = self.spark.read.schema(predicted.schema).parquet(holdout_path)
 
-        scores = evaluate(predicted.unpivot("label", list(rivals), "rival", "prediction"), ["rival"])
-        f1 = dict(map(tuple, scores.select("rival", comparable("f1")).collect()))
+        by_rival = predicted.unpivot("label", list(rivals), "rival", "prediction")
+        f1 = dict(evaluate(by_rival, ["rival"]).select("rival", comparable("f1")).collect())
         incumbent_f1, challenger_f1 = map(f1.get, rivals)
         promoted = bool(f1) and challenger_f1 > incumbent_f1
-        decision = (version, datetime.now(timezone.utc), name, incumbent_f1, challenger_f1, promoted)
+        now = datetime.now(timezone.utc)
+        decision = (version, now, name, incumbent_f1, challenger_f1, promoted)
         self.decisions.append(local_rows(self.spark, [decision], _DECISION_SCHEMA))
         return predicted.withColumn("promoted", F.lit(promoted))
 

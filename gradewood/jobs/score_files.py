@@ -5,9 +5,9 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradewood.forest import Forest
 from gradewood.jobs.score import predict_lines
 from gradewood.operators import parsing
-from gradewood.operators.forest import Forest
 from gradewood.operators.metrics import evaluate
 from gradewood.sources.versioned import VersionedTable
 

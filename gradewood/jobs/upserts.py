@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradewood.forest import Forest
 from gradewood.functions.samples import is_complete
-from gradewood.operators.forest import Forest
+from gradewood.operators.grades import GRADE_ORDER, last_per_sample, latest_grades
 from gradewood.operators.scoring import score
 from gradewood.schema import SAMPLE_SCHEMA
 from gradewood.sources.versioned import VersionedTable
 
 _KEY = "sample_id"
+_LOG_ORDER = ("scored_at", "prediction_id")
 
 
 class GradedSamples:
@@ -41,7 +43,7 @@ class GradedSamples:
 
     def apply_grades(self, grades: DataFrame) -> None:
         """Give each sample its latest grade, by grading time and then id. Null withdraws one."""
-        changed = _newer_than_stored(grades, self.table, ["graded_at", "grade_id"], ["quality"])
+        changed = _newer_than_stored(latest_grades(grades), self.table, GRADE_ORDER)
         outcome = F.expr("if(outcome IN ('kept', 'updated'), 'updated', 'inserted')")
         self.table.upsert(changed.withColumn("outcome", outcome))
 
@@ -58,9 +60,8 @@ class CurrentPredictions:
 
     def merge_log(self, log: DataFrame) -> None:
         """Take over each sample's latest prediction. A failed scoring never replaces one."""
-        succeeded = log.where("prediction IS NOT NULL")
-        order = ["scored_at", "prediction_id"]
-        changed = _newer_than_stored(succeeded, self.table, order, ["prediction"])
+        latest = last_per_sample(log.dropna(subset="prediction"), _LOG_ORDER, ["prediction"])
+        changed = _newer_than_stored(latest, self.table, _LOG_ORDER)
         self.table.upsert(changed.withColumn("model_id", F.lit(None).cast("bigint")))
 
     def score_missing(self, samples: DataFrame, forest: Forest) -> None:
@@ -73,14 +74,11 @@ class CurrentPredictions:
 
 
 def _newer_than_stored(
-    changes: DataFrame, table: VersionedTable, order: Sequence[str], values: Sequence[str]
+    changes: DataFrame, table: VersionedTable, order: Sequence[str]
 ) -> DataFrame:
-    """Each sample's last change, laid over its stored row, if it is later than that row.
-
-    The last change is found by an aggregate, which each task reduces before the shuffle.
-    """
-    columns = [*order, *values]
-    latest = changes.groupBy(_KEY).agg(F.max(F.struct(*columns)).alias("new"))
+    """The changes, one per sample, that are later than the stored row, laid over that row."""
+    columns = changes.drop(_KEY).columns
+    latest = changes.select(_KEY, F.struct(*columns).alias("new"))
     # The semi join lets a small batch be broadcast, so that the table itself is not shuffled.
     affected = table.read().join(latest, _KEY, "semi")
     is_later = F.struct(*[f"new.{name}" for name in order]) > F.struct(*order)

@@ -1,4 +1,4 @@
-"""How far new readings have moved from the training data: the population stability index."""
+"""How far new readings lie from the training data, in bulk and one by one."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,5 +59,33 @@ def stability_index(samples: DataFrame, bins: DataFrame, period: Column) -> Data
     )
 
 
+def far_readings(samples: DataFrame, bins: DataFrame, spreads: float = 5) -> DataFrame:
+    """Each ``value`` that lies over ``spreads`` spreads beyond the outer training deciles.
+
+    A feature's spread is the distance between those deciles; one without any is not judged.
+    ``decimal_shift`` is the power of ten that best takes the training median to the value, which
+    points to a slipped decimal point or a wrong unit. It is null unless their ratio is positive.
+    """
+    low, median, high = (F.col("edges")[k] for k in (0, BINS // 2 - 1, BINS - 2))
+    margin, value = spreads * (high - low), F.col("value")
+    one_row_per_feature = F.broadcast(
+        bins.where(low < high).select(
+            "feature_no",
+            (low - margin).alias("floor"),
+            (high + margin).alias("ceiling"),
+            median.alias("training_median"),
+        )
+    )
+    shift = F.round(F.log10(F.try_divide(value, "training_median"))).try_cast("int")
+    return (
+        _finite_values(samples, "sample_id")
+        .join(one_row_per_feature, "feature_no")
+        .where(~value.between(F.col("floor"), F.col("ceiling")))
+        .select("sample_id", "feature_no", "value", "training_median")
+        .distinct()
+        .withColumn("decimal_shift", shift)
+    )
+
+
 def _finite_values(samples: DataFrame, *keep: str) -> DataFrame:
     return one_row_per_value(samples, keep).where(is_finite(F.col("value")))

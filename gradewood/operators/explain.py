@@ -1,80 +1,24 @@
-"""What a forest has learned: which readings matter, and how they move its predictions."""
+"""How the readings move a forest's predictions, for single samples and on average."""
 
-import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradewood.forest import Forest
 from gradewood.functions.arrow import matrix_of_columns
-from gradewood.functions.draws import SEED, random_group, random_long
-from gradewood.functions.samples import is_hit, name_at, row_count
+from gradewood.functions.samples import name_at
 from gradewood.functions.scaler import Scaler
 from gradewood.functions.trees import Trees
-from gradewood.operators.forest import Forest
 from gradewood.operators.join_walk import JoinWalk
-from gradewood.operators.metrics import comparable
 from gradewood.operators.scoring import forest_column, score, score_batch
-from gradewood.schema import FEATURES
 
-# Class shares that differ by less than this, squared, differ by rounding alone.
-_NO_DIFFERENCE = 1e-28
-_ROWS_PER_SHUFFLE_BLOCK = 500
 # Nodes times samples that one step of the partial dependence holds in memory.
 _CELLS_PER_STEP = 2**26
 
 
-def gini_importance(
-    nodes: DataFrame, by: Sequence[str], features: Sequence[str] = FEATURES
-) -> DataFrame:
-    """``importance`` and ``importance_rank`` of every ``feature`` for each forest in a node table.
-
-    Each tree's gini decreases are scaled to total 1, summed over the trees and scaled again. A
-    split's decrease is computed as ``wl * wr / (wl + wr)`` times the squared distance between its
-    children's shares. That equals the usual difference of impurities but cannot cancel into noise.
-    """
-
-    def child(side: str) -> DataFrame:
-        return nodes.selectExpr(
-            *by,
-            "tree_no",
-            f"node_no AS {side}_no",
-            f"class_counts AS {side}_counts",
-            f"aggregate(class_counts, 0D, (a, b) -> a + b) AS {side}_weight",
-        )
-
-    distance = """aggregate(
-        zip_with(left_counts, right_counts, (l, r) -> l / left_weight - r / right_weight),
-        0D, (total, gap) -> total + gap * gap)"""
-    decrease = f"""if(distance < {_NO_DIFFERENCE}, 0,
-                      distance * left_weight * right_weight / (left_weight + right_weight))"""
-    numbers = range(len(features))
-    total = " + ".join(f"f{n}" for n in numbers)
-    per_tree = (
-        nodes.where("feature_no >= 0")
-        .join(child("left"), [*by, "tree_no", "left_no"])
-        .join(child("right"), [*by, "tree_no", "right_no"])
-        .withColumn("distance", F.expr(distance))
-        .selectExpr(*by, "tree_no", "feature_no", f"{decrease} AS decrease")
-        .union(nodes.where("node_no = 0").selectExpr(*by, "tree_no", "0", "0D"))
-        .groupBy(*by, "tree_no")
-        .agg(*[F.expr(f"sum(if(feature_no = {n}, decrease, 0)) AS f{n}") for n in numbers])
-    )
-    shares = [f"coalesce(try_divide(f{n}, {total}), 0)" for n in numbers]
-    per_forest = per_tree.groupBy(*by).agg(*[F.expr(f"sum({shares[n]}) AS f{n}") for n in numbers])
-    ranking = Window.partitionBy(*by).orderBy(comparable("importance").desc(), "feature_no")
-    return per_forest.selectExpr(
-        *by, f"posexplode(array({', '.join(shares)})) AS (feature_no, importance)"
-    ).select(
-        *by,
-        name_at("feature_no", features).alias("feature"),
-        "importance",
-        F.row_number().over(ranking).alias("importance_rank"),
-    )
-
-
 def contributions(rows: DataFrame, forest: Forest) -> DataFrame:
     """Add ``prediction`` and ``confidence``, split into a ``baseline`` and ``contributions``.
 
@@ -124,51 +68,6 @@ def partial_dependence(complete: DataFrame, forest: Forest, z_values: Sequence[f
     )
 
 
-def permutation_importance(
-    labelled: DataFrame, forest: Forest, key: Sequence[str], seed: int = SEED
-) -> DataFrame:
-    """The accuracy lost when one feature's values are reassigned at random among the rows.
-
-    Rows fall into small random blocks, and each takes the values of the next one in its block's
-    random order. That is a permutation in which any row is as likely a donor as any other, and it
-    needs no global sort.
-    """
-    features = forest.features
-    blocks = max(1, math.ceil(labelled.count() / _ROWS_PER_SHUFFLE_BLOCK))
-    ring = Window.partitionBy("block").orderBy("draw")
-    paired = labelled.select(
-        "label",
-        F.array(*features).alias("own"),
-        random_group(key, blocks, seed).alias("block"),
-        random_long(key, seed).alias("draw"),
-    ).withColumn("donor", F.coalesce(F.lead("own").over(ring), F.first("own").over(ring)))
-
-    # Variant -1 is the row as it is.
-    variants = paired.selectExpr(
-        "*", f"explode(sequence(-1, {len(features) - 1})) AS variant"
-    ).selectExpr(
-        "label",
-        "variant",
-        *[f"if(variant = {n}, donor[{n}], own[{n}]) AS `{name}`" for n, name in enumerate(features)],
-    )
-    hits = (
-        score(variants, forest)
-        .groupBy("variant")
-        .agg(row_count(), F.count_if(is_hit()).alias("hits"))
-        .groupBy("row_count")
-        .agg(F.expr("map_from_entries(collect_list((variant, hits))) AS hits"))
-        .selectExpr("row_count", "hits[-1] AS base_hits", "explode(hits) AS (variant, hits)")
-        .where("variant >= 0")
-    )
-    return hits.withColumn("feature", name_at("variant", features)).selectExpr(
-        "feature",
-        "row_count",
-        "base_hits / row_count AS base_accuracy",
-        "hits / row_count AS shuffled_accuracy",
-        "base_hits / row_count - hits / row_count AS accuracy_drop",
-    )
-
-
 def _grade_sums_by_reach(rows: DataFrame, forest: Forest, z_values: Sequence[float]) -> DataFrame:
     """Sum expected grades without scoring any altered row.
 

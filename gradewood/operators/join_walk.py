@@ -10,8 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradewood.forest import Forest, ForestSize, class_shares, likeliest_class
 from gradewood.functions.samples import is_complete
-from gradewood.operators.forest import Forest, ForestSize, class_shares, likeliest_class
 from gradewood.sources.folders import materialise
 
 
@@ -71,7 +71,7 @@ class JoinWalk:
         levels = []
         while not levels or not walkers.isEmpty():
             level = materialise(walkers.join(nodes.hint("merge"), ["tree_no", "node_no"]))
-            levels.append(level.selectExpr("*", f"{len(levels)} AS depth", "feature_no < 0 is_leaf"))
+            levels.append(level.withColumn("depth", F.lit(len(levels))))
             walkers = level.where("feature_no >= 0").selectExpr(
                 "_row",
                 "z",
@@ -80,7 +80,7 @@ class JoinWalk:
                 "feature_no AS parent_feature_no",
                 "shares AS parent_shares",
             )
-        return reduce(DataFrame.union, levels)
+        return reduce(DataFrame.union, levels).withColumn("is_leaf", F.col("feature_no") < 0)
 
     def _scores(self) -> DataFrame:
         votes = self._per_class("sum(shares[{}])").alias("raw_prediction")

@@ -38,7 +38,8 @@ def confusion_cells(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame
 
 def count_hits(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Correct, judged and unjudged rows of each group, and the percentage that was correct."""
-    counts = predictions.withColumn("hit", is_hit()).groupBy(*by).agg(
+    marked = predictions.withColumn("hit", is_hit())
+    counts = marked.groupBy(*by).agg(
         F.expr("count_if(hit) AS correct_rows"),
         F.expr("count(hit) AS total_rows"),
         F.expr("count_if(hit IS NULL) AS unjudged_rows"),
@@ -163,13 +164,17 @@ def _resampled_f1(cells: np.ndarray, level: float, resamples: int) -> list[float
 def _class_counts(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     # One shuffle by group serves this aggregation and the averaging that usually follows.
     cells = cells.repartition(*by) if by else cells
-    sides = cells.selectExpr(
-        "*", "if(label IS NULL OR prediction IS NULL, 0, row_count) AS judged"
-    ).selectExpr(
+    counted = cells.selectExpr(
+        "*",
+        "if(label IS NULL OR prediction IS NULL, 0, row_count) AS judged",
+        "if(prediction = label, row_count, 0) AS hits",
+    )
+    # Every cell counts once for the class of its label and once for that of its prediction.
+    sides = counted.selectExpr(
         *by,
         f"""stack(2,
-                label,           judged, 0L,     if(prediction = label, judged, 0), row_count - judged,
-                int(prediction), 0L,     judged, 0L,                                0L
+                label,           judged, 0L,     hits, row_count - judged,
+                int(prediction), 0L,     judged, 0L,   0L
             ) AS (class_no, {", ".join(_CLASS_COUNTS)})""",
     )
     return sides.groupBy(*by, "class_no").agg(*_sums())

@@ -13,21 +13,29 @@ _MIN_PROBABILITY = 1e-15
 
 def calibration_bins(log: DataFrame, by: str, bins: int = 10) -> DataFrame:
     """Accuracy beside mean confidence in equally wide bins, and the group's calibration error."""
-    table = (
-        _with_confidence(log)
-        .withColumn("bin_no", F.expr(f"int(least(floor({bins} * confidence), {bins - 1}))"))
-        .groupBy(by, "bin_no")
-        .agg(
-            row_count(),
-            F.avg("confidence").alias("mean_confidence"),
-            F.avg(is_hit().cast("int")).alias("accuracy"),
-        )
-    )
+    table = _confidence_bins(log, by, bins)
     its_bins = Window.partitionBy(by)
     gaps = F.sum(F.expr("row_count * abs(accuracy - mean_confidence)")).over(its_bins)
     return table.withColumn("calibration_error", gaps / F.sum("row_count").over(its_bins))
 
 
+def coverage_curve(log: DataFrame, by: str, bins: int = 20) -> DataFrame:
+    """The predictions that reach each ``min_confidence``: their number, share and accuracy.
+
+    A level is listed if it covers more rows than the next higher one.
+    """
+    its_bins = Window.partitionBy(by)
+    from_the_top = its_bins.orderBy(F.desc("bin_no"))
+    covered = F.sum("row_count").over(from_the_top)
+    return _confidence_bins(log, by, bins).select(
+        by,
+        (F.col("bin_no") / bins).alias("min_confidence"),
+        covered.alias("covered_rows"),
+        (covered / F.sum("row_count").over(its_bins)).alias("coverage"),
+        (F.sum(F.expr("row_count * accuracy")).over(from_the_top) / covered).alias("accuracy"),
+    )
+
+
 def losses(log: DataFrame, by: str) -> DataFrame:
     """Log loss and Brier score of each group. A label that is no class has probability 0."""
     scored = _labelled(log).selectExpr(
@@ -80,6 +88,19 @@ def most_confident_misses(log: DataFrame, by: str, count: int) -> DataFrame:
     return ranked.where(F.col("miss_rank") <= count)
 
 
+def _confidence_bins(log: DataFrame, by: str, bins: int) -> DataFrame:
+    return (
+        _with_confidence(log)
+        .withColumn("bin_no", F.expr(f"int(least(floor({bins} * confidence), {bins - 1}))"))
+        .groupBy(by, "bin_no")
+        .agg(
+            row_count(),
+            F.avg("confidence").alias("mean_confidence"),
+            F.avg(is_hit().cast("int")).alias("accuracy"),
+        )
+    )
+
+
 def _labelled(log: DataFrame) -> DataFrame:
     return log.where("label IS NOT NULL AND probability IS NOT NULL")
 

@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradewood.forest import Forest, ForestSize, fits_in_task
 from gradewood.functions.arrow import lists_of_matrix, matrix_of_columns, runs_of_equal_rows
-from gradewood.functions.samples import grade_label, is_complete, is_graded, is_hit, row_count
+from gradewood.functions.samples import is_complete, is_hit, learnable_label, row_count
 from gradewood.functions.trees import Trees, likeliest
-from gradewood.operators.forest import Forest, ForestSize, fits_in_task
 from gradewood.operators.join_walk import JoinWalk
 
 OUTPUT_TYPES = {
@@ -128,7 +128,7 @@ def predict_with_cuts(
 
 def disagreement(samples: DataFrame, old: Forest, new: Forest) -> DataFrame:
     """How often each pair of old and new prediction occurs, and which of the two was right."""
-    complete = samples.where(is_complete()).withColumn("label", F.when(is_graded(), grade_label()))
+    complete = samples.where(is_complete()).withColumn("label", learnable_label())
     both = predict_as(complete, {"old_prediction": old, "new_prediction": new})
     return both.groupBy("old_prediction", "new_prediction").agg(
         row_count(),

@@ -1,5 +1,7 @@
 """Ready-made queries: each takes a session and the folder of input tables and returns a DataFrame.
 
-A query that has to store something does so in a new folder under ``spark.checkpoint.dir``. Beside
-each module, a ``*_sql`` module states the same results in DuckDB SQL for the tests to compare with.
+A query that stores something also takes a ``work_dir``. Given the same one again, it continues or
+replaces the earlier run. Without one it works in a new folder under ``spark.checkpoint.dir``.
+
+Beside each module, a ``*_sql`` module states the same results in DuckDB SQL for the tests.
 """

@@ -6,7 +6,7 @@ from gradewood.jobs.load import DeliveryTable, store_lines
 from gradewood.operators import parsing
 from gradewood.plans.inputs import delivered_lines
 from gradewood.schema import ANALYSIS_COLUMNS
-from gradewood.sources.folders import new_folder
+from gradewood.sources.folders import job_folder
 from gradewood.sources.tables import read_table
 
 
@@ -16,10 +16,10 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select(*parsing.LINE_KEY, *ANALYSIS_COLUMNS)
 
 
-def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that would stop training, each with its first fault, as read from the quarantine."""
+def csv_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The lines that would stop training, each with its first fault, from the quarantine."""
     validated = parsing.validate_lines(delivered_lines(spark, data_dir))
-    quarantine = parsing.rejected(store_lines(validated, new_folder(spark, "lines")))
+    quarantine = parsing.rejected(store_lines(validated, job_folder(spark, work_dir, "lines")))
     return quarantine.select(*parsing.LINE_KEY, *parsing.FAULT_COLUMNS)
 
 
@@ -29,8 +29,8 @@ def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.audit_headers(read_table(spark, data_dir, "csv_lines"), files)
 
 
-def csv_load_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_load_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load all listed files into one typed table, and sum it up by data set and delivery day."""
-    table = DeliveryTable(spark, new_folder(spark, "deliveries"))
+    table = DeliveryTable(spark, job_folder(spark, work_dir, "deliveries"))
     table.load(read_table(spark, data_dir, "csv_files"), delivered_lines(spark, data_dir))
     return table.daily_summary()

@@ -6,9 +6,11 @@ from gradewood.functions.dates import utc_day
 from gradewood.functions.samples import is_hit
 from gradewood.jobs import export
 from gradewood.operators import metrics, probabilities, reports
+from gradewood.operators.grades import latest_grades, regraded_scores
 from gradewood.operators.temperature import fit_temperature
 from gradewood.plans.inputs import prediction_log
-from gradewood.sources.folders import new_folder
+from gradewood.sources.folders import job_folder
+from gradewood.sources.tables import read_table
 
 _TAG = "model_tag"
 
@@ -69,6 +71,17 @@ def f1_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(_TAG, "row_count", "f1", "f1_low", "f1_high")
 
 
+def regraded_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's scores by the labels it logged, and by the grades as they stand now.
+
+    A sample's latest late grade takes the place of the logged label. If it is a withdrawal, or no
+    learnable grade, the sample's predictions are no longer judged.
+    """
+    grades = latest_grades(read_table(spark, data_dir, "late_grades"))
+    scores = regraded_scores(prediction_log(spark, data_dir), grades, _TAG)
+    return scores.select(_TAG, "labels", "row_count", "accuracy", "f1")
+
+
 def confident_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's twenty most confident mistakes per grade, for the tasters to look at."""
     misses = probabilities.most_confident_misses(prediction_log(spark, data_dir), _TAG, count=20)
@@ -82,6 +95,11 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return probabilities.calibration_bins(prediction_log(spark, data_dir), _TAG)
 
 
+def confidence_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many samples a model could grade alone, and how well, if tasters took the unsure ones."""
+    return probabilities.coverage_curve(prediction_log(spark, data_dir), _TAG)
+
+
 def probability_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log loss and Brier score, which judge all probabilities and not only the top class."""
     return probabilities.losses(prediction_log(spark, data_dir), _TAG)
@@ -97,12 +115,15 @@ def temperature_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_temperature(prediction_log(spark, data_dir), _TAG)
 
 
-def score_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_report_text(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write each model's scoring report, and return its lines by section."""
-    return export.write_score_reports(prediction_log(spark, data_dir), new_folder(spark, "reports"))
+    log, path = prediction_log(spark, data_dir), job_folder(spark, work_dir, "reports")
+    return export.write_score_reports(log, path)
 
 
-def predictions_fixed_width(spark: SparkSession, data_dir: str) -> DataFrame:
+def predictions_fixed_width(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Export all logged predictions as fixed-width text, and return the lines."""
-    log, path = prediction_log(spark, data_dir), new_folder(spark, "listing")
+    log, path = prediction_log(spark, data_dir), job_folder(spark, work_dir, "listing")
     return export.write_prediction_listing(log, path).select("prediction_id", "line_text")

@@ -1,6 +1,14 @@
 """The results of :mod:`gradewood.plans.evaluation`, stated in DuckDB SQL."""
 
-from gradewood.plans.inputs_sql import JUDGED_LOG, classes_of, fixed_point, scores_of, utc_date
+from gradewood.plans.inputs_sql import (
+    IS_GRADED,
+    JUDGED_LOG,
+    LABEL,
+    classes_of,
+    fixed_point,
+    scores_of,
+    utc_date,
+)
 
 _SCORES = scores_of(JUDGED_LOG, "model_tag")
 _LABELLED = "(SELECT * FROM prediction_log WHERE label IS NOT NULL AND probability IS NOT NULL)"
@@ -68,6 +76,22 @@ FROM (SELECT *, prediction - label AS miss FROM {JUDGED_LOG}) JOIN chance USING
 GROUP BY model_tag
 """
 
+REGRADED_METRICS = f"""
+WITH winners AS (
+    SELECT sample_id, grade_id, CASE WHEN {IS_GRADED} THEN {LABEL} END AS late_label
+    FROM late_grades
+    QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY graded_at DESC, grade_id DESC) = 1),
+versions AS (
+    SELECT model_tag, 'logged' AS labels, label, prediction FROM prediction_log
+    UNION ALL
+    SELECT model_tag, 'current', if(grade_id IS NULL, label, late_label), prediction
+    FROM prediction_log LEFT JOIN winners USING (sample_id)),
+judged AS (SELECT * FROM versions WHERE label IS NOT NULL AND prediction IS NOT NULL)
+SELECT model_tag, labels, coalesce(row_count, 0) AS row_count, accuracy, f1
+FROM (SELECT DISTINCT model_tag, labels FROM versions)
+LEFT JOIN {scores_of("judged", "model_tag, labels")} USING (model_tag, labels)
+"""
+
 CONFIDENT_MISSES = f"""
 SELECT model_tag, label,
        (row_number() OVER (PARTITION BY model_tag, label ORDER BY confidence DESC, prediction_id))
@@ -86,6 +110,15 @@ FROM (SELECT model_tag, least(floor(10 * confidence), 9)::INTEGER AS bin_no, cou
 WINDOW its_bins AS (PARTITION BY model_tag)
 """
 
+CONFIDENCE_COVERAGE = f"""
+WITH levels AS (SELECT DISTINCT model_tag, least(floor(20 * confidence), 19) AS k FROM {_CONFIDENT})
+SELECT model_tag, k / 20 AS min_confidence, count(*) FILTER (20 * confidence >= k) AS covered_rows,
+       covered_rows / count(*) AS coverage,
+       count(*) FILTER (20 * confidence >= k AND prediction = label) / covered_rows AS accuracy
+FROM levels JOIN {_CONFIDENT} USING (model_tag)
+GROUP BY model_tag, k
+"""
+
 PROBABILITY_LOSSES = f"""
 SELECT model_tag, count(*) AS row_count, count(*) FILTER (p = 0) AS zero_rows,
        avg(-ln(greatest(p, 1e-15))) AS log_loss,
@@ -115,7 +148,8 @@ def _table(section: str, rows: str, columns: list[str], order: str, limit: int)
     cells = " || ".join(f"""rpad("{name}"::VARCHAR, 15, ' ')""" for name in columns)
     names = " || ".join(f"rpad('{name}', 15, ' ')" for name in columns)
     return f"""
-    SELECT model_tag, '{section}', unnest([1, 2]), unnest([{names}, repeat('-', {15 * len(columns)})])
+    SELECT model_tag, '{section}', unnest([1, 2]),
+           unnest([{names}, repeat('-', {15 * len(columns)})])
     FROM scores
     UNION ALL
     SELECT model_tag, '{section}',

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradewood.cluster import spread
 from gradewood.functions.samples import is_complete
 from gradewood.operators.features import usable
-from gradewood.operators.layout import spread
 from gradewood.operators.parsing import lines_of_dataset
 from gradewood.sources.tables import read_table
 

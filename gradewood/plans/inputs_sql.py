@@ -9,7 +9,8 @@ LABEL = "TRY_CAST(trunc(quality) AS INTEGER)"
 DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 FEATURE_NAMES = f"""(
-    SELECT unnest({list(FEATURES)}) AS feature, unnest(range({len(FEATURES)}))::INTEGER AS feature_no
+    SELECT unnest({list(FEATURES)}) AS feature,
+           unnest(range({len(FEATURES)}))::INTEGER AS feature_no
 )"""
 
 ALL_SAMPLES = """(
@@ -85,7 +86,8 @@ def scores_of(predictions: str, by: str) -> str:
         SELECT {by}, sum(label_rows)::BIGINT AS row_count,
                sum(c.correct_rows)::BIGINT AS correct_rows,
                sum(c.correct_rows) / row_count AS accuracy,
-               sum(label_rows * 2 * c.correct_rows / (label_rows + predicted_rows)) / row_count AS f1,
+               sum(label_rows * 2 * c.correct_rows / (label_rows + predicted_rows)) / row_count
+                   AS f1,
                sum(label_rows * c.correct_rows / greatest(predicted_rows, 1)) / row_count
                    AS weighted_precision,
                sum(label_rows * c.correct_rows / greatest(label_rows, 1)) / row_count
@@ -123,7 +125,8 @@ def with_scored(rows: str, models: str = NEWEST_MODEL, standardised: str = "z_en
         SELECT *, row_number() OVER () AS row_key, [{FEATURE_LIST}] AS readings FROM {rows}),
     scaled AS MATERIALIZED (
         SELECT row_key, model_id,
-               [{standardised.replace("z_entry", z_entry)} FOR i IN range(1, {len(FEATURES) + 1})] AS z
+               [{standardised.replace("z_entry", z_entry)}
+                FOR i IN range(1, {len(FEATURES) + 1})] AS z
         FROM keyed, {models}),
     walk AS (
         SELECT row_key, model_id, tree_no, node_no, 0 AS depth, NULL::INTEGER AS parent_no

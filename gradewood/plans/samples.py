@@ -93,6 +93,17 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def suspect_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test readings so far from the training data that the laboratory should look at them again.
+
+    A forest scores such a reading like any other high or low one, so nothing else would show it.
+    """
+    bins = drift.training_bins(read_table(spark, data_dir, "training_samples"))
+    far = drift.far_readings(read_table(spark, data_dir, "test_samples"), bins)
+    feature = name_at("feature_no").alias("feature")
+    return far.select("sample_id", feature, "value", "training_median", "decimal_shift")
+
+
 def best_gini_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each reading, the single cut that best separates the grades."""
     return splits.best_cut_per_feature(usable_training(spark, data_dir))

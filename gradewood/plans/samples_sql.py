@@ -90,23 +90,29 @@ measured AS (
            CASE WHEN min(a.value) < max(a.value) AND min(b.value) < max(b.value)
                 THEN corr(a.value, b.value) END AS correlation
     FROM readings a JOIN readings b USING (sample_id) GROUP BY ALL)
-SELECT a.feature AS column_a, b.feature AS column_b, coalesce(row_count, 0) AS row_count, correlation
+SELECT a.feature AS column_a, b.feature AS column_b,
+       coalesce(row_count, 0) AS row_count, correlation
 FROM variables a
 JOIN variables b ON a.feature_no < b.feature_no
 LEFT JOIN measured ON column_a = a.feature AND column_b = b.feature
 """
 
-FEATURE_DRIFT = f"""
-WITH trained AS (SELECT feature, value FROM {readings_of("training_samples")} WHERE isfinite(value)),
+_WITH_DECILES = f"""
+WITH trained AS (
+    SELECT feature, value FROM {readings_of("training_samples")} WHERE isfinite(value)),
 ranked AS (
     SELECT *, count(*) OVER (PARTITION BY feature ORDER BY value) AS up_to,
            count(*) OVER (PARTITION BY feature) AS total
     FROM trained),
 deciles AS (
-    SELECT feature, list(edge) AS edges
+    SELECT feature, list(edge ORDER BY k) AS edges
     FROM (SELECT feature, k, min(value) AS edge FROM ranked, range(1, 10) tenths(k)
           WHERE 10 * up_to >= k * total GROUP BY ALL)
-    GROUP BY ALL),
+    GROUP BY ALL)
+"""
+
+FEATURE_DRIFT = f"""
+{_WITH_DECILES},
 expected AS (
     SELECT feature, count(*) AS total, histogram(len([e FOR e IN edges IF e < value])) AS earlier
     FROM trained JOIN deciles USING (feature) GROUP BY feature),
@@ -122,6 +128,17 @@ FROM (SELECT *, greatest(coalesce(later[bin], 0) / value_count, 0.0001) AS t,
 GROUP BY ALL
 """
 
+SUSPECT_READINGS = f"""
+{_WITH_DECILES}
+SELECT DISTINCT sample_id, feature, value, edges[5] AS training_median,
+       CASE WHEN value * edges[5] > 0 THEN round(log10(value / edges[5]))::INTEGER END
+           AS decimal_shift
+FROM {readings_of("test_samples")} JOIN deciles USING (feature)
+WHERE isfinite(value) AND edges[1] < edges[9]
+  AND value NOT BETWEEN edges[1] - 5 * (edges[9] - edges[1])
+                    AND edges[9] + 5 * (edges[9] - edges[1])
+"""
+
 
 def _best_cuts(rows: str, per: str) -> str:
     """The winning cut for each value of ``per`` among rows that have a ``node_no``."""
@@ -157,7 +174,8 @@ def _tree_level(depth: int, max_depth: int) -> str:
     nodes{depth} AS MATERIALIZED (
         SELECT n.node_no, {depth} AS node_depth, row_count, n.gini, prediction,
                feature, threshold, feature_no
-        FROM (SELECT node_no, sum(n)::BIGINT AS row_count, 1 - sum(n * n) / (sum(n) * sum(n)) AS gini,
+        FROM (SELECT node_no, sum(n)::BIGINT AS row_count,
+                     1 - sum(n * n) / (sum(n) * sum(n)) AS gini,
                      first(label ORDER BY n DESC, label)::DOUBLE AS prediction
               FROM (SELECT node_no, label, count(*) AS n FROM rows{depth} GROUP BY ALL)
               GROUP BY node_no) n

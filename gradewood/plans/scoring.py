@@ -3,51 +3,52 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradewood.cluster import spread
+from gradewood.functions.dates import utc_month
 from gradewood.functions.samples import is_complete, is_hit
 from gradewood.jobs import holdout
 from gradewood.jobs.score import score_and_report, score_samples
 from gradewood.jobs.score_files import FileScores
-from gradewood.operators import explain, scoring
+from gradewood.operators import explain, importance, scoring
 from gradewood.operators.features import draw_sample, lowest, usable
-from gradewood.operators.layout import spread
 from gradewood.operators.metrics import evaluate
 from gradewood.operators.reports import SAMPLE_ROWS
 from gradewood.operators.tuning import parameter_grid
 from gradewood.plans.inputs import complete_validation, delivered_lines, usable_validation
 from gradewood.sources.catalog import ForestCatalog
-from gradewood.sources.folders import new_folder
+from gradewood.sources.folders import job_folder
 from gradewood.sources.tables import local_rows, read_table
 
 ACCURACY_SAMPLE_ROWS = 10_000
 
 
-def score_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Score all test files as one input, write the report, and return matrix and totals."""
     forest = ForestCatalog.read(spark, data_dir).newest()
     run = score_and_report(
         delivered_lines(spark, data_dir, "test"),
         forest,
-        report_path=f"{new_folder(spark, 'scoring')}/report",
+        report_path=f"{job_folder(spark, work_dir, 'scoring')}/report",
         model_name=f"saved model {forest.model_id}",
         input_name=f"test files of {data_dir}",
     )
     return run.summary()
 
 
-def score_each_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_each_file(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The forest's counts and scores on every test file, empty ones included."""
-    return FileScores(spark, new_folder(spark, "file-scores")).update(
+    return FileScores(spark, job_folder(spark, work_dir, "file-scores")).update(
         read_table(spark, data_dir, "csv_files").where("dataset = 'test'"),
         delivered_lines(spark, data_dir),
         ForestCatalog.read(spark, data_dir).newest(),
     )
 
 
-def forest_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_score(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Votes, probabilities and predicted grade for every complete row of the test table."""
     forest = ForestCatalog.read(spark, data_dir).newest()
     samples = read_table(spark, data_dir, "test_samples")
-    return score_samples(samples, forest, new_folder(spark, "unscorable")).select(
+    return score_samples(samples, forest, job_folder(spark, work_dir, "unscorable")).select(
         "sample_id", forest.id_column(), "raw_prediction", "probability", "prediction"
     )
 
@@ -75,23 +76,32 @@ def sampled_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def holdout_eval(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's scores on each month's graded test rows: does drift in the readings hurt it?"""
+    measured = read_table(spark, data_dir, "test_samples").dropna(subset="measured_at")
+    rows = usable(spread(measured)).withColumn("month_start", utc_month("measured_at"))
+    predictions = scoring.score(rows, ForestCatalog.read(spark, data_dir).newest())
+    scores = evaluate(predictions, ["month_start"])
+    return scores.select("month_start", "row_count", "accuracy", "f1")
+
+
+def holdout_eval(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Every forest's scores on the validation samples, ranked by F1."""
     ranked = holdout.rank_forests(
         usable_validation(spark, data_dir),
         ForestCatalog.read(spark, data_dir),
-        new_folder(spark, "holdout-report"),
+        job_folder(spark, work_dir, "holdout-report"),
     )
     scores = ["row_count", "accuracy", "weighted_precision", "f1"]
     return ranked.select("model_id", "num_trees", "max_depth", *scores, "model_rank")
 
 
-def metrics_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def metrics_text(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the three-line metrics text of every forest, and return the lines."""
     return holdout.write_metrics_texts(
         usable_validation(spark, data_dir),
         ForestCatalog.read(spark, data_dir),
-        new_folder(spark, "models"),
+        job_folder(spark, work_dir, "models"),
     )
 
 
@@ -118,9 +128,8 @@ def forest_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of every forest, ranked by how much they reduce impurity."""
     catalog = ForestCatalog.read(spark, data_dir)
-    return explain.gini_importance(catalog.nodes, ["model_id"]).join(
-        catalog.models, "model_id", "semi"
-    )
+    ranked = importance.gini_importance(catalog.nodes, ["model_id"])
+    return ranked.join(catalog.models, "model_id", "semi")
 
 
 def prediction_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,4 +149,4 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much validation accuracy the forest loses when one reading is shuffled."""
     forest = ForestCatalog.read(spark, data_dir).newest()
     rows = usable(read_table(spark, data_dir, "validation_samples"))
-    return explain.permutation_importance(rows, forest, ["sample_id"])
+    return importance.permutation_importance(rows, forest, ["sample_id"])

@@ -13,6 +13,7 @@ from gradewood.plans.inputs_sql import (
     per_class,
     scores_of,
     usable_rows,
+    utc_date,
     with_scored,
 )
 
@@ -55,6 +56,14 @@ SELECT (row_number() OVER (ORDER BY sample_id))::INTEGER AS row_no, sample_id, q
 FROM scored
 """
 
+MONTHLY_FOREST_SCORES = f"""
+{with_scored(usable_rows("test_samples"))},
+dated AS (
+    SELECT *, date_trunc('month', {utc_date("measured_at")})::DATE AS month_start
+    FROM scored WHERE measured_at IS NOT NULL)
+SELECT month_start, row_count, accuracy, f1 FROM {scores_of("dated", "month_start")}
+"""
+
 HOLDOUT_EVAL = f"""
 {with_scored(_VALIDATION, USABLE_MODELS)}
 SELECT model_id, num_trees, max_depth, row_count, accuracy, weighted_precision, f1,

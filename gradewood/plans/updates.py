@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gradewood.jobs.upserts import CurrentPredictions, GradedSamples
 from gradewood.plans.inputs import prediction_log
 from gradewood.sources.catalog import ForestCatalog
-from gradewood.sources.folders import new_folder
+from gradewood.sources.folders import job_folder
 from gradewood.sources.tables import read_table, stream_table
 from gradewood.streaming.grades import GradeMatcher
 from gradewood.streaming.ingest import LineIngest
@@ -13,54 +13,61 @@ from gradewood.streaming.monitoring import DailyMetrics, FeatureMonitor
 from gradewood.streaming.scoring import SampleScorer
 
 
-def grade_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def grade_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each test sample's grade once late grades, corrections and withdrawals are merged in."""
-    samples = GradedSamples(spark, new_folder(spark, "graded-samples"))
+    samples = GradedSamples(spark, job_folder(spark, work_dir, "graded-samples"))
     samples.add_samples(read_table(spark, data_dir, "test_samples"))
     samples.apply_grades(read_table(spark, data_dir, "late_grades"))
     return samples.table.read().select("sample_id", "quality", "grade_id", "outcome")
 
 
-def prediction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """One prediction per sample: the latest in the log, or else a new one by the newest forest."""
     forest = ForestCatalog.read(spark, data_dir).newest()
-    current = CurrentPredictions(spark, new_folder(spark, "current-predictions"))
+    current = CurrentPredictions(spark, job_folder(spark, work_dir, "current-predictions"))
     current.merge_log(prediction_log(spark, data_dir))
     current.score_missing(read_table(spark, data_dir, "test_samples"), forest)
     return current.table.read().select("sample_id", "prediction", "prediction_id", "model_id")
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The running class distribution after all lines have been streamed in and validated."""
-    job = LineIngest(spark, new_folder(spark, "ingest"), read_table(spark, data_dir, "csv_files"))
+    files = read_table(spark, data_dir, "csv_files")
+    job = LineIngest(spark, job_folder(spark, work_dir, "ingest"), files)
     job.catch_up(stream_table(spark, data_dir, "csv_lines"))
     return job.distribution.read()
 
 
-def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """One prediction for each test sample, made as its first row arrived."""
-    job = SampleScorer(spark, new_folder(spark, "scorer"), ForestCatalog.read(spark, data_dir))
+    catalog = ForestCatalog.read(spark, data_dir)
+    job = SampleScorer(spark, job_folder(spark, work_dir, "scorer"), catalog)
     job.catch_up(stream_table(spark, data_dir, "test_samples"))
     return job.predictions.read()
 
 
-def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_metrics(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Each model's daily accuracy and weighted F1, kept current as predictions are logged."""
-    job = DailyMetrics(spark, new_folder(spark, "daily-metrics"))
+    job = DailyMetrics(spark, job_folder(spark, work_dir, "daily-metrics"))
     job.catch_up(stream_table(spark, data_dir, "prediction_log"))
     return job.metrics.read()
 
 
-def stream_feature_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feature_monitor(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Each week's readings beside what the newest forest's scaler was fitted on."""
-    job = FeatureMonitor(spark, new_folder(spark, "monitor"), ForestCatalog.read(spark, data_dir))
+    catalog = ForestCatalog.read(spark, data_dir)
+    job = FeatureMonitor(spark, job_folder(spark, work_dir, "monitor"), catalog)
     job.catch_up(stream_table(spark, data_dir, "test_samples"))
     return job.weeks.read()
 
 
-def stream_grade_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_grade_join(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Predictions paired with the grades that followed within two weeks."""
-    job = GradeMatcher(spark, new_folder(spark, "grade-matches"))
+    job = GradeMatcher(spark, job_folder(spark, work_dir, "grade-matches"))
     job.catch_up(
         stream_table(spark, data_dir, "prediction_log"),
         stream_table(spark, data_dir, "late_grades"),

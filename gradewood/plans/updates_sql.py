@@ -29,7 +29,8 @@ PREDICTION_UPSERT = f"""
 {with_scored(complete_rows(_SAMPLES))},
 logged AS (
     SELECT * FROM prediction_log WHERE prediction IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY scored_at DESC, prediction_id DESC) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY sample_id ORDER BY scored_at DESC, prediction_id DESC) = 1)
 SELECT sample_id, prediction, prediction_id, NULL::BIGINT AS model_id FROM logged
 UNION ALL
 SELECT sample_id, prediction, NULL, model_id FROM scored ANTI JOIN logged USING (sample_id)

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from gradewood.forest import Forest, ForestSize
 from gradewood.functions.scaler import Scaler
-from gradewood.operators.forest import Forest, ForestSize
 from gradewood.schema import STORED_CLASSES
 from gradewood.sources.tables import read_table
 
@@ -47,15 +47,17 @@ class ForestCatalog:
 
     def newest(self) -> Forest:
         """The forest to score with: the latest usable save, then the highest id."""
-        for forest in self.forests(newest=1):
-            return forest
-        raise NoUsableModelError("No saved model has nodes, so there is nothing to score with.")
+        forests = self.forests(newest=1)
+        if not forests:
+            raise NoUsableModelError("No saved model has nodes, so there is nothing to score with.")
+        return forests[0]
 
     def get(self, model_id: int) -> Forest:
         """The forest with this id."""
-        for save in self.usable_saves().where(F.col("model_id") == model_id).take(1):
-            return self._forest(save)
-        raise NoUsableModelError(f"Model {model_id} is not saved, or has no nodes.")
+        save = self.usable_saves().where(F.col("model_id") == model_id).first()
+        if save is None:
+            raise NoUsableModelError(f"Model {model_id} is not saved, or has no nodes.")
+        return self._forest(save)
 
     def _forest(self, save: Row) -> Forest:
         return Forest(

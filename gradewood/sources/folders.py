@@ -25,6 +25,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, work_dir: str | None, purpose: str) -> str:
+    """A job's lasting place under ``work_dir``, or without one, a new folder for a single run."""
+    return f"{work_dir.rstrip('/')}/{purpose}" if work_dir else new_folder(spark, purpose)
+
+
 def beside(path: str, suffix: str) -> str:
     """The sibling of a folder whose name ends in ``suffix``."""
     return path.rstrip("/") + suffix

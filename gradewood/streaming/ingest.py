@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradewood.cluster import spread
 from gradewood.functions.samples import row_count
 from gradewood.operators import parsing
-from gradewood.operators.layout import spread
 from gradewood.schema import ANALYSIS_SCHEMA
 from gradewood.streaming.job import StreamJob
 

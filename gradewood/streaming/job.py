@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gradewood.operators.forest import Forest
+from gradewood.forest import Forest
 from gradewood.sources.catalog import ForestCatalog
 from gradewood.sources.folders import create_marker, matching_paths
 from gradewood.sources.versioned import VersionedTable

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import numpy as np
 
-from gradewood.operators.forest import Forest
+from gradewood.forest import Forest
 
 
 def weighted_f1(pairs: Sequence[Sequence[float]]) -> float:

@@ -1,7 +1,9 @@
-"""Comparing DataFrames with expected rows and with DuckDB."""
+"""Comparing DataFrames with expected rows and with DuckDB, and looking at their plans."""
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -31,6 +33,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert_rows(result, expected.fetchall())
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _rows(side):
     return side.collect() if isinstance(side, DataFrame) else side
 

@@ -26,7 +26,8 @@ ODD_CELLS = [
     *["0x1p3", "1_0", "\t7", "7\t", "7\r", "7\u2028", "\u0667", "\uff17", "\u22127", "\u00a07"],
     *["99.9", "100", "-0.5", "9" * 3000 + "x"],
 ]
-ODD_GRADES = [None, nan, inf, -inf, -1.0, -0.5, -9.9, 100.0, 999.0, 2147483647.5, -2147483648.9, 3e9]
+ODD_GRADES = [None, nan, inf, -inf, -1.0, -0.5, -9.9, 100.0, 999.0, 3e9]
+ODD_GRADES += [2147483647.5, -2147483648.9]
 TAGS = ["main", "Main", "main ", "", "cuvée/2024: 100%", "\U0001f377" * 3, "long" * 80]
 
 
@@ -76,7 +77,8 @@ def odd_lines() -> list[str]:
         for at, ending in [(0, ""), (5, "\r"), (11, ""), (11, "\r")]
     ]
     return lines + [
-        *["", "\r", "   ", "  \r", "\r\r", " \r ", "\t", ";" * 11, ";" * 10, "7", HEADER, good, good],
+        *["", "\r", "   ", "  \r", "\r\r", " \r ", "\t", ";" * 11, ";" * 10, "7"],
+        *[HEADER, good, good],
         *[good + ";", good + ";" + "note " * 4000, good.replace(";", ","), good[:-2], good[:-1]],
         *["NaN;x;;" + ";".join(GOOD_CELLS[3:]), "NaN;x;1;" + ";".join(GOOD_CELLS[3:11]) + ";-1"],
     ]
@@ -95,7 +97,8 @@ def tree_rows(model_id: int, tree_no: int, depth: int, draw: random.Random) -> l
             row |= {"feature_no": -1, "threshold": 0.0, "left_no": -1, "right_no": -1}
         else:
             row |= {"left_no": next(numbers), "right_no": next(numbers)}
-            row |= {"feature_no": draw.choice([1, 2, 7, 10]), "threshold": draw.choice([-1, 0, 0.5])}
+            row["feature_no"] = draw.choice([1, 2, 7, 10])
+            row["threshold"] = draw.choice([-1, 0, 0.5])
             halves = grow(row["left_no"], left - 1), grow(row["right_no"], left - 1)
             counts = [a + b for a, b in zip(*halves)]
         rows.append(row | {"class_counts": counts})
@@ -158,7 +161,8 @@ def _log(sample_ids: list[int]) -> list[dict]:
     for prediction_id in range(-5, 400):
         tenths = draw.choices([4, 5, 5, 6, 6, 7][: draw.randint(1, 6)], k=10)
         probability = [tenths.count(label) / 10 for label in range(STORED_CLASSES)]
-        scored = MONTH_END + timedelta(days=draw.choice([-28, -27, -14, 0]), seconds=draw.randint(0, 1))
+        days = draw.choice([-28, -27, -14, 0])
+        scored = MONTH_END + timedelta(days=days, seconds=draw.randint(0, 1))
         row = {
             "prediction_id": prediction_id,
             "model_tag": draw.choice(TAGS + ["main"] * 6),
@@ -172,7 +176,8 @@ def _log(sample_ids: list[int]) -> list[dict]:
         }
         rows.append(row)
     certain = {"label": 5, "prediction": 5.0, "probability": [float(c == 5) for c in range(9)]}
-    special = [{"model_tag": "unlabelled", "label": None}, *[{"model_tag": "perfect"} | certain] * 49]
+    special = [{"model_tag": "unlabelled", "label": None}]
+    special += [{"model_tag": "perfect"} | certain] * 49
     rows += [rows[0] | change | {"prediction_id": 1000 + n} for n, change in enumerate(special)]
     return rows + rows[:20] + rows[2:3] * 30
 
@@ -201,7 +206,8 @@ def _deliveries() -> dict[str, list[dict]]:
         ";".join(FEATURES),
         ";".join(reversed(ANALYSIS_COLUMNS)),
         ";".join(GOOD_CELLS),
-        *[HEADER.replace(";", ","), HEADER + ";", HEADER + "\r\r", "", 'x;"1E3"', '"\ufeff' + HEADER],
+        *[HEADER.replace(";", ","), HEADER + ";", HEADER + "\r\r", ""],
+        *['x;"1E3"', '"\ufeff' + HEADER],
     ]
     texts = [
         [header, *map(line_of, clean_samples(12, seed))] for seed, header in enumerate(headers)

@@ -1,8 +1,8 @@
-"""Both jobs from the command line, with nothing but the model folder between them."""
+"""The command line: both jobs with only the model folder between them, and ready-made queries."""
 
 import pytest
 
-from gradewood.cli import main
+from gradewood.cli import main, ready_made_queries
 from tests import made_up
 from tests.by_hand import text_in
 
@@ -14,7 +14,7 @@ def write_delivery(path, count, seed):
     return str(path)
 
 
-@pytest.mark.parametrize("arguments", [[], ["train", "a.csv", "b.csv"], ["score", "model"]])
+@pytest.mark.parametrize("arguments", [[], ["train", "a.csv", "b.csv"], ["score", "m"], ["run"]])
 def test_a_missing_argument_is_a_usage_error(arguments, capsys):
     with pytest.raises(SystemExit) as exit_status:
         main(arguments)
@@ -65,3 +65,25 @@ def test_train_then_score_and_both_again(spark, tmp_path, capsys):
     ranked = report[report.index("Feature Importance Analysis:") + 3 :]
     assert len(ranked) == 11
     assert {line.split()[-1] for line in ranked[:2]} == {"alcohol", "volatile_acidity"}
+
+
+def test_help_names_every_query(capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "--help"])
+    assert set(ready_made_queries()) <= set(capsys.readouterr().out.split())
+
+
+def test_a_query_is_printed_or_written(spark, awkward_dir, tmp_path, capsys):
+    assert main(["run", "hit_rate", awkward_dir]) == 0
+    assert "Correct predictions: 49 out of 49 (100.00%)" in capsys.readouterr().out
+    assert main(["run", "scaler_stats", awkward_dir, "--output", f"{tmp_path}/result"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/result").count() == 11
+
+
+def test_a_job_continues_in_its_work_folder(spark, tmp_path):
+    for day in range(2):
+        samples = made_up.clean_samples(10, seed=day, first_id=day)
+        tables = made_up.write_tables(tmp_path / f"day{day}", {"test_samples": samples})
+        folders = ["--work", f"{tmp_path}/work", "--output", f"{tables}/result"]
+        assert main(["run", "grade_upsert", tables, *folders]) == 0
+        assert spark.read.parquet(f"{tables}/result").count() == 10 * (day + 1)

@@ -31,7 +31,7 @@ def test_a_large_group_is_cut_and_still_accumulated_in_order(spark):
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
-        pytest.param(samples.class_feature_profile, samples_sql.CLASS_FEATURE_PROFILE, id="medians"),
+        pytest.param(samples.class_feature_profile, samples_sql.CLASS_FEATURE_PROFILE, id="median"),
         pytest.param(samples.feature_drift, samples_sql.FEATURE_DRIFT, id="deciles"),
         pytest.param(samples.best_gini_splits, samples_sql.BEST_GINI_SPLITS, id="cuts"),
         pytest.param(samples.gini_tree_grow, samples_sql.GINI_TREE_GROW, id="tree"),

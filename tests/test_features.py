@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from gradewood.cluster import has_at_most
 from gradewood.functions.scaler import Scaler
 from gradewood.operators import features
-from gradewood.operators.layout import has_at_most
 from gradewood.plans import samples
 from gradewood.plans.inputs import usable_training
 from gradewood.schema import FEATURES

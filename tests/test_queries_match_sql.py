@@ -1,5 +1,7 @@
 """Every query that has a SQL statement returns exactly what DuckDB makes of that statement."""
 
+import re
+
 import pytest
 
 from gradewood.plans import (
@@ -14,7 +16,7 @@ from gradewood.plans import (
     updates,
     updates_sql,
 )
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 
 STATED_QUERIES = [
     pytest.param(query, getattr(statements, name.upper()), id=name)
@@ -34,4 +36,6 @@ STATED_QUERIES = [
 @pytest.mark.parametrize(("query", "sql"), STATED_QUERIES)
 def test_query_matches_its_sql(spark, request, query, sql, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+    result = query(spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_matches_sql(result, sql, data_dir)

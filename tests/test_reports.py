@@ -48,12 +48,14 @@ def test_listing_pads_every_row_and_starts_with_its_heading(spark, awkward_dir,
     for _ in range(2):
         export.write_prediction_listing(log.repartition(3), str(tmp_path))
     names, dashes, *lines = text_in(tmp_path)
-    assert (names, dashes) == (padded("prediction_id", "model_tag", "label", "prediction"), "-" * 60)
+    assert names == padded("prediction_id", "model_tag", "label", "prediction")
+    assert dashes == "-" * 60
     assert sorted(lines) == sorted(line for _, line in expected)
 
 
 def test_metrics_text_is_written_beside_each_model_and_replaced(spark, awkward_dir, tmp_path):
-    catalog, validation = ForestCatalog.read(spark, awkward_dir), usable_validation(spark, awkward_dir)
+    catalog = ForestCatalog.read(spark, awkward_dir)
+    validation = usable_validation(spark, awkward_dir)
     holdout.write_metrics_texts(validation.limit(0), catalog, str(tmp_path))
     assert text_in(tmp_path / "7_metrics") == [
         "F1 Score: null",
@@ -66,7 +68,8 @@ def test_metrics_text_is_written_beside_each_model_and_replaced(spark, awkward_d
 
 
 def test_holdout_report_sorts_matrices_and_names_broken_saves(spark, awkward_dir, tmp_path):
-    catalog, validation = ForestCatalog.read(spark, awkward_dir), usable_validation(spark, awkward_dir)
+    catalog = ForestCatalog.read(spark, awkward_dir)
+    validation = usable_validation(spark, awkward_dir)
     holdout.rank_forests(validation, catalog, str(tmp_path))
     report = text_in(tmp_path)
     assert report[-1] == "Model 9 has no nodes and cannot score."

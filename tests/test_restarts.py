@@ -89,7 +89,8 @@ def test_file_scoring_resumes_with_the_files_that_lack_a_result(
     results = scores.update(files, lines.where(~F.col("file_id").isin(done)), forest)
     assert_matches_sql(results, scoring_sql.SCORE_EACH_FILE, awkward_dir)
     usable, rejected = results.agg(F.sum("row_count"), F.sum("rejected_rows")).first()
-    assert (scores.quarantine().count(), scores.lines.read().count()) == (rejected, usable + rejected)
+    assert scores.quarantine().count() == rejected
+    assert scores.lines.read().count() == usable + rejected
     assert scores.update(files, lines, catalog.get(5)).count() == files.count()
     assert_rows(scores.update(files, lines.limit(0), forest), results)
 
@@ -142,7 +143,8 @@ def test_search_needs_rows_in_every_fold(spark, small_dir, tmp_path):
 
 
 def test_only_a_recorded_better_model_goes_into_service(spark, awkward_dir, catalog, tmp_path):
-    training, validation = usable_training(spark, awkward_dir), usable_validation(spark, awkward_dir)
+    training = usable_training(spark, awkward_dir)
+    validation = usable_validation(spark, awkward_dir)
     registry = ModelRegistry(spark, str(tmp_path), catalog)
     with stopped_after(writes=0):
         registry.challenge(training, validation)

@@ -5,8 +5,9 @@ import math
 import numpy as np
 import pytest
 
+from gradewood import forest
 from gradewood.jobs.score import score_samples
-from gradewood.operators import explain, forest
+from gradewood.operators import importance
 from gradewood.operators.features import usable
 from gradewood.plans import scoring, scoring_sql, updates, updates_sql
 from gradewood.schema import FEATURES
@@ -29,7 +30,9 @@ from tests.compare import assert_matches_sql, assert_rows
         pytest.param(updates.stream_score, updates_sql.STREAM_SCORE, id="incomplete rows"),
     ],
 )
-def test_a_forest_too_large_to_broadcast_gives_the_same(spark, awkward_dir, monkeypatch, query, sql):
+def test_a_forest_too_large_to_broadcast_gives_the_same(
+    spark, awkward_dir, monkeypatch, query, sql
+):
     monkeypatch.setattr(forest, "MAX_BROADCAST_BYTES", 500)
     assert not ForestCatalog.read(spark, awkward_dir).newest().is_broadcastable
     assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
@@ -67,29 +70,35 @@ def test_every_sample_is_either_scored_or_set_aside(spark, awkward_dir, tmp_path
 def test_a_split_that_changes_no_shares_has_no_importance(spark):
     nodes = local_rows(
         spark,
-        [(0, 0, 4, 1, 2, [0.4, 1.2]), (0, 1, -1, -1, -1, [0.1, 0.3]), (0, 2, -1, -1, -1, [0.3, 0.9])],
+        [
+            (0, 0, 4, 1, 2, [0.4, 1.2]),
+            (0, 1, -1, -1, -1, [0.1, 0.3]),
+            (0, 2, -1, -1, -1, [0.3, 0.9]),
+        ],
         "tree_no int, node_no int, feature_no int, left_no int, right_no int, "
         "class_counts array<double>",
     )
     expected = [(name, 0.0, rank) for rank, name in enumerate(FEATURES, start=1)]
-    assert_rows(explain.gini_importance(nodes, []), expected)
+    assert_rows(importance.gini_importance(nodes, []), expected)
 
 
 def test_shuffled_accuracy_is_near_that_over_all_pairings(spark, tmp_path):
     data_dir = made_up.write_tables(tmp_path, made_up.model_tables())
     predict = by_hand.predictor(ForestCatalog.read(spark, data_dir).newest())
     rows = [row | {"quality": predict(row)} for row in made_up.clean_samples(1200, seed=8)]
-    spoilt = [rows[0] | {"sample_id": -1, "ph": math.nan}, rows[0] | {"sample_id": -2, "quality": None}]
-    made_up.write_table(tmp_path / "validation_samples.parquet", "validation_samples", rows + spoilt)
+    faults = [{"sample_id": -1, "ph": math.nan}, {"sample_id": -2, "quality": None}]
+    table = rows + [rows[0] | fault for fault in faults]
+    made_up.write_table(tmp_path / "validation_samples.parquet", "validation_samples", table)
 
     found = {row.feature: row for row in scoring.permutation_importance(spark, data_dir).collect()}
     assert {(row.row_count, row.base_accuracy) for row in found.values()} == {(len(rows), 1)}
     for name in ("alcohol", "volatile_acidity"):
         values, donors = np.unique([row[name] for row in rows], return_counts=True)
-        hits = [np.mean([predict(r | {name: value}) == r["quality"] for r in rows]) for value in values]
+        hits = [np.mean([predict(r | {name: v}) == r["quality"] for r in rows]) for v in values]
         expected = pytest.approx(np.average(hits, weights=donors), abs=2 / math.sqrt(len(rows)))
         assert found[name].shuffled_accuracy == expected and found[name].accuracy_drop > 0.1
-    assert {name for name in FEATURES if found[name].accuracy_drop} == {"alcohol", "volatile_acidity"}
+    telling = {name for name in FEATURES if found[name].accuracy_drop}
+    assert telling == {"alcohol", "volatile_acidity"}
     assert_rows(scoring.permutation_importance(spark, data_dir), found.values())
 
 

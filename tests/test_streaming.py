@@ -56,7 +56,8 @@ def test_ingest_neither_loses_nor_doubles_lines(spark, awkward_dir, feed):
     job = feed(lambda path: LineIngest(spark, path, files), ["csv_lines"], 2)
     counts = job.distribution.read()
     assert_matches_sql(counts, updates_sql.STREAM_CSV_INGEST, awkward_dir)
-    for lines, labels in [(job.analyses(), "label IS NOT NULL"), (job.quarantine(), "label IS NULL")]:
+    stored = {"label IS NOT NULL": job.analyses(), "label IS NULL": job.quarantine()}
+    for labels, lines in stored.items():
         assert lines.count() == sum(row.row_count for row in counts.where(labels).collect())
 
 
@@ -83,3 +84,10 @@ def test_pairs_are_found_once_whichever_side_comes_first(spark, awkward_dir, fee
     job = feed(lambda path: GradeMatcher(spark, path), ["prediction_log", "late_grades"], 2)
     assert job.matches.read().count() > 100
     assert_matches_sql(job.matches.read(), updates_sql.STREAM_GRADE_JOIN, awkward_dir)
+
+
+def test_a_stream_leaves_the_session_settings_as_they_were(spark, awkward_dir, tmp_path):
+    before = spark.conf.getAll
+    DailyMetrics(spark, str(tmp_path)).catch_up(stream_table(spark, awkward_dir, "prediction_log"))
+    assert spark.conf.getAll == before
+    assert list(tmp_path.glob("checkpoint/state/**/*.changelog"))

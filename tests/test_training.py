@@ -7,9 +7,9 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from gradewood.forest import ForestSize
 from gradewood.operators import training
-from gradewood.operators.explain import gini_importance
-from gradewood.operators.forest import ForestSize
+from gradewood.operators.importance import gini_importance
 from gradewood.operators.scoring import predict_with_cuts, score
 from gradewood.plans.inputs import usable_training, usable_validation
 from gradewood.schema import FEATURES
