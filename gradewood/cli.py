@@ -11,15 +11,16 @@ from gradewood.forest import IncompleteModelError
 from gradewood.jobs.score import score_and_report
 from gradewood.jobs.train import train
 from gradewood.operators.features import NUM_FOLDS
-from gradewood.operators.training import NoTrainingRowsError
+from gradewood.operators.training_set import NoTrainingRowsError
 from gradewood.operators.tuning import STANDARD_GRID, parameter_grid
 from gradewood.plans import deliveries, evaluation, samples, scoring, training, updates
-from gradewood.sources.catalog import NoUsableModelError
+from gradewood.sources.catalog import ForestCatalog, NoUsableModelError
 from gradewood.sources.folders import beside
 from gradewood.sources.model_folder import load_forest
 from gradewood.sources.text import read_lines, read_page
 
 _TEXT = "a file, folder or glob of semicolon-delimited text with a header line"
+_MODEL = "a model folder, a pipeline that MLlib saved, or a folder with the tables of saved models"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -63,7 +64,11 @@ def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
     report = arguments.report or beside(arguments.model, "_results")
-    forest, lines = load_forest(spark, arguments.model), read_lines(spark, arguments.test)
+    if ForestCatalog.is_in(spark, arguments.model):
+        forest = ForestCatalog.read(spark, arguments.model).newest()
+    else:
+        forest = load_forest(spark, arguments.model)
+    lines = read_lines(spark, arguments.test)
     score_and_report(lines, forest, report, model_name=arguments.model, input_name=arguments.test)
     _print_page(spark, report)
 
@@ -102,7 +107,7 @@ def _define_train(parser: argparse.ArgumentParser) -> None:
 
 
 def _define_score(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("model", help="a model folder, or a pipeline that MLlib saved")
+    parser.add_argument("model", help=_MODEL)
     parser.add_argument("test", help=_TEXT)
     parser.add_argument(
         "--report", help="the report's folder, replaced if it exists; by default <model>_results"

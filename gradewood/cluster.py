@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_MAX_CONCURRENT_JOBS = 8
-
 
 def has_at_most(rows: DataFrame, limit: int) -> bool:
     """Whether there are no more than ``limit`` rows. Stops reading as soon as there are."""
@@ -28,9 +26,9 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]
+    spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item], at_once: int = 8
 ) -> list[Result]:
     """Run independent Spark jobs side by side, so that one's pauses are filled by the others."""
-    with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]

@@ -1,19 +1,22 @@
 """Sends samples down a forest that is too large to broadcast, with one join per tree level.
 
-Neither the forest nor the samples ever gather in one place. A node's key holds at most one tree's
-share of the walkers, and adaptive execution splits the partitions of the busiest nodes.
+Neither the forest nor the samples ever gather in one place. The upper levels, where a few nodes see
+all samples, are small and are broadcast. Below them the nodes are many, so they spread the samples
+well, and adaptive execution splits the partitions of those that are still busy.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradewood.forest import Forest, ForestSize, class_shares, likeliest_class
+from gradewood.forest import Forest, ForestSize, class_shares, fits_in_task, likeliest_class
 from gradewood.functions.samples import is_complete
 from gradewood.sources.folders import materialise
 
+_NODE_KEY = ["tree_no", "node_no"]
+
 
 class JoinWalk:
     """Every node that each complete row visits, and what can be derived from that."""
@@ -59,7 +62,6 @@ class JoinWalk:
 
     def _visit_levels(self) -> DataFrame:
         forest = self.forest
-        nodes = forest.nodes.withColumn("shares", class_shares("class_counts")).drop("class_counts")
         walkers = self.rows.where(is_complete(forest.features)).select(
             "_row",
             forest.scaler.column(forest.features).alias("z"),
@@ -69,9 +71,11 @@ class JoinWalk:
             F.expr("CAST(NULL AS array<double>) AS parent_shares"),
         )
         levels = []
-        while not levels or not walkers.isEmpty():
-            level = materialise(walkers.join(nodes.hint("merge"), ["tree_no", "node_no"]))
-            levels.append(level.withColumn("depth", F.lit(len(levels))))
+        for depth, nodes in enumerate(self._node_levels()):
+            is_small = fits_in_task(nodes.count(), forest.num_classes)
+            sized = nodes.hint("broadcast" if is_small else "merge")
+            level = materialise(walkers.join(sized, _NODE_KEY))
+            levels.append(level.withColumn("depth", F.lit(depth)))
             walkers = level.where("feature_no >= 0").selectExpr(
                 "_row",
                 "z",
@@ -82,6 +86,16 @@ class JoinWalk:
             )
         return reduce(DataFrame.union, levels).withColumn("is_leaf", F.col("feature_no") < 0)
 
+    def _node_levels(self) -> Iterator[DataFrame]:
+        """The roots with their class ``shares``, then their children, and so on."""
+        nodes = self.forest.nodes.withColumn("shares", class_shares("class_counts"))
+        nodes = nodes.drop("class_counts")
+        level = materialise(nodes.where("node_no = 0"))
+        while not level.isEmpty():
+            yield level
+            children = level.selectExpr("tree_no", "explode(array(left_no, right_no)) AS node_no")
+            level = materialise(nodes.join(children.where("node_no >= 0"), _NODE_KEY))
+
     def _scores(self) -> DataFrame:
         votes = self._per_class("sum(shares[{}])").alias("raw_prediction")
         probability = F.expr(f"transform(raw_prediction, v -> v / {self.forest.size.num_trees})")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gradewood.forest import Forest, ForestSize
 from gradewood.functions.scaler import Scaler
 from gradewood.schema import STORED_CLASSES
+from gradewood.sources.folders import matching_paths
 from gradewood.sources.tables import read_table
 
 
@@ -27,6 +28,11 @@ class ForestCatalog:
         """The catalog whose two tables lie in a folder."""
         return cls(*(read_table(spark, data_dir, name) for name in ("saved_models", "model_nodes")))
 
+    @staticmethod
+    def is_in(spark: SparkSession, folder: str) -> bool:
+        """Whether a folder holds a catalog."""
+        return bool(matching_paths(spark, folder, "saved_models.parquet"))
+
     def saves(self) -> DataFrame:
         """Every save, and whether it ``has_nodes``."""
         with_nodes = self.nodes.select("model_id").distinct().withColumn("has_nodes", F.lit(True))

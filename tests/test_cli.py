@@ -87,3 +87,10 @@ def test_a_job_continues_in_its_work_folder(spark, tmp_path):
         folders = ["--work", f"{tmp_path}/work", "--output", f"{tables}/result"]
         assert main(["run", "grade_upsert", tables, *folders]) == 0
         assert spark.read.parquet(f"{tables}/result").count() == 10 * (day + 1)
+
+
+def test_files_can_be_scored_with_the_newest_of_the_saved_models(spark, awkward_dir, tmp_path):
+    test, report = write_delivery(tmp_path / "test.csv", 20, seed=1), f"{tmp_path}/report"
+    assert main(["score", awkward_dir, test, "--report", report]) == 0
+    assert "Number of test samples: 20" in text_in(report)
+    assert main(["score", made_up.write_tables(tmp_path / "empty", {}), test]) == 1

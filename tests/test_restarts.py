@@ -9,7 +9,8 @@ from gradewood.jobs.promote import ModelRegistry
 from gradewood.jobs.score_files import FileScores
 from gradewood.jobs.upserts import CurrentPredictions, GradedSamples
 from gradewood.operators import tuning
-from gradewood.operators.training import NoTrainingRowsError, fit_forest
+from gradewood.operators.training import fit_forest
+from gradewood.operators.training_set import NoTrainingRowsError
 from gradewood.operators.tuning import parameter_grid
 from gradewood.plans import deliveries_sql, scoring_sql, updates_sql
 from gradewood.plans.inputs import usable_training, usable_validation

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from gradewood.forest import ForestSize
 from gradewood.operators import training
+from gradewood.operators.baseline import fit_linear
 from gradewood.operators.importance import gini_importance
 from gradewood.operators.scoring import predict_with_cuts, score
+from gradewood.operators.training_set import NoTrainingRowsError, training_set
 from gradewood.plans.inputs import usable_training, usable_validation
 from gradewood.schema import FEATURES
 from tests.compare import assert_rows
@@ -30,9 +32,9 @@ def unseen(spark, medium_dir):
 
 
 def test_batches_of_trees_vote_together_as_they_do_in_mllib(spark, labelled, unseen):
-    size, features = ForestSize(num_trees=7, max_depth=10), ["density", "ph", "alcohol"]
-    with training.training_set(labelled, size, share_of_cores=3) as rows:
-        trees = rows.grow_trees(size, features)
+    size, features = ForestSize(num_trees=7, max_depth=11), ["density", "ph", "alcohol"]
+    with training_set(labelled, tasks=1, rows_per_task=1) as rows:
+        trees = training.ForestGrower(rows, size, cores=3).grow(features)
     assert [batch.getNumTrees for batch in trees.batches] == [3, 2, 2]
 
     vectors = unseen.withColumn("features", array_to_vector(trees.scaler.column(features)))
@@ -65,10 +67,10 @@ def test_ids_order_and_layout_do_not_change_the_forest(labelled):
 def test_many_copies_of_a_row_are_kept_and_spread(labelled):
     copies = labelled.limit(1).withColumn("copy", F.explode(F.expr("sequence(1, 20001)")))
     rows = labelled.union(copies.drop("copy"))
-    with training.training_set(rows, SIZE) as laid_out:
+    with training_set(rows, tasks=8, rows_per_task=1000) as laid_out:
         assert_rows(laid_out.rows, rows.select(laid_out.rows.columns))
         sizes = [row[1] for row in laid_out.rows.groupBy(F.spark_partition_id()).count().collect()]
-    assert len(sizes) > 1 and max(sizes) < 2 * min(sizes)
+    assert len(sizes) == 8 and max(sizes) < 2 * min(sizes)
     assert not laid_out.rows.is_cached
 
 
@@ -79,22 +81,21 @@ def test_a_cut_forest_predicts_as_one_grown_to_that_depth(labelled, unseen):
 
 
 @pytest.mark.parametrize("label", [0, 99])
-def test_a_single_grade_is_predicted_with_certainty(spark, labelled, unseen, label):
-    with training.training_set(labelled.withColumn("label", F.lit(label))) as rows:
-        forest, linear = rows.grow_trees(SIZE).to_forest(spark), rows.fit_linear()
+def test_a_single_grade_is_predicted_with_certainty(labelled, unseen, label):
+    rows = labelled.withColumn("label", F.lit(label))
+    forest, linear = training.fit_forest(rows, SIZE), fit_linear(rows)
     for predictions in (score(unseen, forest, OUTPUTS), linear.score(unseen)):
         assert_rows(predictions.select(OUTPUTS).distinct(), [([0.0] * label + [1.0], float(label))])
 
 
 def test_no_usable_rows_is_a_clear_error(labelled):
-    with pytest.raises(training.NoTrainingRowsError):
+    with pytest.raises(NoTrainingRowsError):
         training.fit_forest(labelled.limit(0))
 
 
 def test_log_odds_of_the_baseline_are_linear_in_the_readings(spark, awkward_dir):
     rows = usable_training(spark, awkward_dir)
-    with training.training_set(rows) as laid_out:
-        scored = laid_out.fit_linear().score(rows.where("density < 10")).collect()
+    scored = fit_linear(rows).score(rows.where("density < 10")).collect()
     assert all(len(row.probability) == 100 and row.probability[50] == 0 for row in scored)
     odds = [math.log(row.probability[5] / row.probability[6]) for row in scored]
     readings = np.array([[1, *(row[name] for name in FEATURES)] for row in scored])
