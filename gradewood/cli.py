@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
@@ -26,6 +27,8 @@ _MODEL = "a model folder, a pipeline that MLlib saved, or a folder with the tabl
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and print what it found. Returns the exit status."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("gradewood").setLevel(logging.INFO)
     borrowed = SparkSession.getActiveSession()
     spark = borrowed or SparkSession.builder.appName(f"gradewood {arguments.command}").getOrCreate()
     try:

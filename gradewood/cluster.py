@@ -10,12 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# A table of a few short columns may be broadcast if it is known to have no more rows than this.
+MAX_BROADCAST_ROWS = 500_000
+
 
 def has_at_most(rows: DataFrame, limit: int) -> bool:
     """Whether there are no more than ``limit`` rows. Stops reading as soon as there are."""
     return not rows.select().offset(limit).take(1)
 
 
+def can_broadcast(rows: DataFrame) -> bool:
+    """Whether a narrow table is short enough to be sent to every executor."""
+    return has_at_most(rows, MAX_BROADCAST_ROWS)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small input before costly work on each row.
 

@@ -20,15 +20,13 @@ def rank_forests(validation: DataFrame, catalog: ForestCatalog, report_path: str
 
     The report shows each one's confusion matrix and names the saves that cannot score.
     """
-    by, pair = ["model_id"], ["label", "prediction"]
+    by = ["model_id"]
     cells = materialise(confusion_cells(predict_with_each(validation, catalog.forests()), by))
 
     title = F.when(F.col("has_nodes"), _MATRIX_TITLE).otherwise(_CANNOT_SCORE)
     titles = reports.text_sections(catalog.saves(), by, {"title": [F.printf(title, "model_id")]})
-    counted = cells.withColumnRenamed("row_count", "count")
-    matrices = reports.table_section(counted, by, "matrix", [*pair, "count"], pair)
-    order = [*by, *reports.reading_order(["title", "matrix"])]
-    write_page(titles.union(matrices), order, report_path)
+    order = [*by, *reports.reading_order(["title", "confusion"])]
+    write_page(titles.union(reports.confusion_section(cells, by)), order, report_path)
 
     scores = weighted_scores(cells, by).join(catalog.models, by)
     # Every forest judged the same rows, so this is one partition with a row for each of them.

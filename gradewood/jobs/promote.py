@@ -1,5 +1,6 @@
 """Retraining, and replacing the serving model only with one that is better on the hold-out."""
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from gradewood.sources.model_folder import load_forest, save_forest
 from gradewood.sources.tables import local_rows
 from gradewood.sources.versioned import VersionedTable
 
+_log = logging.getLogger(__name__)
+
 _DECISION_SCHEMA = (
     "version int, decided_at timestamp, incumbent string, incumbent_f1 double, "
     "challenger_f1 double, promoted boolean"
@@ -69,6 +72,7 @@ class ModelRegistry:
         now = datetime.now(timezone.utc)
         decision = (version, now, name, incumbent_f1, challenger_f1, promoted)
         self.decisions.append(local_rows(self.spark, [decision], _DECISION_SCHEMA))
+        _log.info("Version %d %s %s.", version, "replaces" if promoted else "does not beat", name)
         return predicted.withColumn("promoted", F.lit(promoted))
 
     def _next_version(self) -> int:

@@ -1,8 +1,9 @@
 """Evaluating a forest on every delivered file separately, picking up where a run stopped."""
 
+import logging
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewood.forest import Forest
@@ -11,6 +12,8 @@ from gradewood.operators import parsing
 from gradewood.operators.metrics import evaluate
 from gradewood.sources.versioned import VersionedTable
 
+_log = logging.getLogger(__name__)
+
 _KEY = ("file_id", "model_id")
 _LINE_SCHEMA = (
     "file_id bigint, model_id bigint, line_no bigint, label int, prediction double, "
@@ -46,7 +49,9 @@ class FileScores:
         if forest.model_id is None:
             raise ValueError("Results are kept by model id, so the forest needs one.")
         pending = files.select("file_id").join(self.of_model(forest.model_id), "file_id", "anti")
-        for in_range in _instalments(pending, files_per_instalment):
+        for first, last in _instalments(pending, files_per_instalment):
+            _log.info("Scoring the files from id %d to %d that have no result.", first, last)
+            in_range = F.col("file_id").between(first, last)
             self._score(pending.where(in_range), lines.where(in_range), forest)
         return self.of_model(forest.model_id)
 
@@ -70,11 +75,13 @@ class FileScores:
         self.results.append(results.select("*", forest.id_column()))
 
 
-def _instalments(pending: DataFrame, files_per_instalment: int) -> list[Column]:
-    """Conditions on ``file_id`` that divide the pending files into near-equal ranges."""
-    count = min(math.ceil(pending.count() / files_per_instalment), _MAX_INSTALMENTS)
-    if count <= 1:
-        return [F.lit(True)] * count
-    ends = pending.agg(F.percentile_approx("file_id", [n / count for n in range(1, count)]))
-    below = [F.col("file_id") <= end for end in sorted(set(ends.first()[0]))]
-    return [~low & high for low, high in zip([F.lit(False), *below], [*below, F.lit(True)])]
+def _instalments(pending: DataFrame, files_per_instalment: int) -> list[tuple[int, int]]:
+    """The first and last ``file_id`` of near-equal ranges that cover the pending files."""
+    total, first, last = pending.agg(F.count("*"), F.min("file_id"), F.max("file_id")).first()
+    if not total:
+        return []
+    count, ends = min(math.ceil(total / files_per_instalment), _MAX_INSTALMENTS), [last]
+    if count > 1:
+        cuts = F.percentile_approx("file_id", [n / count for n in range(1, count)])
+        ends = sorted({*pending.agg(cuts).first()[0], last})
+    return list(zip([first, *(end + 1 for end in ends)], ends))

@@ -11,9 +11,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradewood.cluster import can_broadcast
 from gradewood.functions.draws import SEED
 from gradewood.functions.samples import is_hit, row_count
 from gradewood.schema import MAX_CLASSES
+from gradewood.sources.folders import materialise
 
 SCORES = ("f1", "accuracy", "weighted_precision", "weighted_recall")
 
@@ -26,7 +28,7 @@ def judged(predictions: DataFrame) -> DataFrame:
     return predictions.where("label IS NOT NULL AND prediction IS NOT NULL")
 
 
-def comparable(score: str) -> Column:
+def comparable(score: Column | str) -> Column:
     """A score without the noise of its summation order, so that equal scores tie."""
     return F.round(score, 12)
 
@@ -67,12 +69,16 @@ def evaluate(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def segment_scores(predictions: DataFrame, by: str, segment: str) -> DataFrame:
-    """Weighted scores of every segment of a group, beside the group's ``overall_accuracy``."""
-    cells = confusion_cells(predictions, [by, segment])
-    accuracy = F.expr("sum(if(prediction = label, row_count, 0)) / sum(row_count)")
-    # A join, because a window would gather all the segments of a group in one task.
-    overall = cells.groupBy(by).agg(accuracy.alias("overall_accuracy"))
-    return weighted_scores(cells, [by, segment]).join(overall, by)
+    """Weighted scores of every segment of a group, beside the group's ``overall_accuracy``.
+
+    A window would gather all segments of a group in one task, and so would a join straight onto
+    the aggregate. Once stored, that can be broadcast, or else joined with skew handling.
+    """
+    accuracy = F.avg(is_hit().cast("int")).alias("overall_accuracy")
+    overall = materialise(predictions.groupBy(by).agg(accuracy))
+    if can_broadcast(overall):
+        overall = F.broadcast(overall)
+    return evaluate(predictions, [by, segment]).join(overall, by)
 
 
 def trailing_scores(cells: DataFrame, by: Sequence[str], day: str, days: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +31,11 @@ def job_folder(spark: SparkSession, work_dir: str | None, purpose: str) -> str:
     return f"{work_dir.rstrip('/')}/{purpose}" if work_dir else new_folder(spark, purpose)
 
 
+def run_folder(path: str) -> str:
+    """A new folder under a path for the output of one run. The names sort by time."""
+    return f"{path}/run={datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+
+
 def beside(path: str, suffix: str) -> str:
     """The sibling of a folder whose name ends in ``suffix``."""
     return path.rstrip("/") + suffix

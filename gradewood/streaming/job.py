@@ -8,6 +8,7 @@ Each write carries the micro-batch's token. When a batch is replayed after a sto
 had finished are skipped and the others are made.
 """
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -22,6 +23,8 @@ from gradewood.sources.catalog import ForestCatalog
 from gradewood.sources.folders import create_marker, matching_paths
 from gradewood.sources.versioned import VersionedTable
 
+_log = logging.getLogger(__name__)
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -65,6 +68,7 @@ class StreamJob(ABC):
             # The write that reads this batch will be skipped, but its state must still advance.
             batch.write.format("noop").mode("append").save()
         self.store(batch, token)
+        _log.info("%s has stored batch %d.", type(self).__name__, batch_id)
 
     def _table(
         self, name: str, schema: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()

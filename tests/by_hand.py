@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 
@@ -27,7 +28,8 @@ def guessing_f1(labels: Sequence[int]) -> float:
 
 def predictor(forest: Forest) -> Callable[[Mapping[str, float]], float]:
     """Predicts one sample at a time by following the rows of the node table."""
-    nodes = {(node.tree_no, node.node_no): node for node in forest.nodes.collect()}
+    rows = [SimpleNamespace(**node.asDict()) for node in forest.nodes.collect()]
+    nodes = {(node.tree_no, node.node_no): node for node in rows}
 
     def predict(sample: Mapping[str, float]) -> float:
         scaling = zip(forest.features, forest.scaler.mean, forest.scaler.std)

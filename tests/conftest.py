@@ -16,6 +16,10 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         # Far from UTC and with daylight saving, so that a result that depends on it shows.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
+        # The tests run many small plans, and most of them on several sets of tables.
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -43,7 +43,9 @@ def test_train_then_score_and_both_again(spark, tmp_path, capsys):
         "Validation Data Class Distribution:",
         "Confusion Matrix:",
     ]
-    quarantine = spark.read.parquet(f"{model}_lines/status=rejected/dataset=training")
+    assert text_in(f"{model}_report")[0] == "Rejected training lines: 2"
+    _, second_run = sorted(tmp_path.glob("model_lines/run=*"))
+    quarantine = spark.read.parquet(f"{second_run}/status=rejected/dataset=training")
     assert sorted(row.line_no for row in quarantine.collect()) == [302, 303]
 
     assert main(["score", model, validation]) == 0

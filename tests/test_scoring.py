@@ -62,7 +62,7 @@ def test_without_nodes_scoring_fails_and_comparisons_are_empty(spark, tmp_path):
 def test_every_sample_is_either_scored_or_set_aside(spark, awkward_dir, tmp_path):
     samples = read_table(spark, awkward_dir, "test_samples")
     scored = score_samples(samples, ForestCatalog.read(spark, awkward_dir).newest(), str(tmp_path))
-    set_aside = spark.read.parquet(str(tmp_path))
+    set_aside = spark.read.parquet(f"{tmp_path}/run=*")
     assert set_aside.count() > 0
     assert_rows(scored.select(samples.columns).union(set_aside), samples)
 
