@@ -59,6 +59,7 @@ def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
         arguments.model,
         parameter_grid(arguments.trees, arguments.depths),
         arguments.folds,
+        arguments.as_pipeline,
     )
     _print_page(spark, beside(arguments.model, "_report"))
     _print_page(spark, beside(arguments.model, "_metrics"))
@@ -106,6 +107,7 @@ def _define_train(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--trees", type=int, nargs="+", default=trees, help="tree counts to try")
     parser.add_argument("--depths", type=int, nargs="+", default=depths, help="depths to try")
     parser.add_argument("--folds", type=int, default=NUM_FOLDS, help="cross-validation folds")
+    parser.add_argument("--as-pipeline", action="store_true", help="save in MLlib's own format")
     parser.set_defaults(run=_train)
 
 

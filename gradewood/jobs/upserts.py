@@ -29,12 +29,12 @@ class GradedSamples:
 
     def add_samples(self, samples: DataFrame) -> None:
         """Store the samples that are new. One whose grade came first keeps that grade."""
-        stored = self.table.read().selectExpr(
+        distinct = samples.dropDuplicates([_KEY])
+        stored = self.table.matching(distinct, _KEY).selectExpr(
             _KEY, "quality AS late_quality", "grade_id", "graded_at", "outcome"
         )
         arrivals = (
-            samples.dropDuplicates([_KEY])
-            .join(stored, _KEY, "left")
+            distinct.join(stored, _KEY, "left")
             .where("outcome IS NULL OR outcome = 'inserted'")
             .withColumn("quality", F.expr("if(grade_id IS NULL, quality, late_quality)"))
             .withColumn("outcome", F.expr("if(grade_id IS NULL, 'kept', 'updated')"))
@@ -79,11 +79,9 @@ def _newer_than_stored(
     """The changes, one per sample, that are later than the stored row, laid over that row."""
     columns = changes.drop(_KEY).columns
     latest = changes.select(_KEY, F.struct(*columns).alias("new"))
-    # The semi join lets a small batch be broadcast, so that the table itself is not shuffled.
-    affected = table.read().join(latest, _KEY, "semi")
     is_later = F.struct(*[f"new.{name}" for name in order]) > F.struct(*order)
     return (
-        latest.join(affected, _KEY, "left")
+        latest.join(table.matching(latest, _KEY), _KEY, "left")
         .where(F.col(order[-1]).isNull() | is_later)
         .withColumns({name: F.col(f"new.{name}") for name in columns})
     )

@@ -11,26 +11,42 @@ from gradewood.sources.tables import read_table
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every data line as twelve doubles, bound by position, with null for a bad or missing cell."""
+    """Every data line as twelve doubles, bound by position, with null for a bad or missing cell.
+
+    The first line of a file and blank lines are passed over. A bad cell spoils only itself, and
+    cells after the twelfth are ignored.
+    """
     parsed = parsing.parse_lines(delivered_lines(spark, data_dir))
     return parsed.select(*parsing.LINE_KEY, *ANALYSIS_COLUMNS)
 
 
 def csv_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The lines that would stop training, each with its first fault, from the quarantine."""
+    """The lines that would stop training, each with its first fault, from the quarantine.
+
+    Faults are looked for in this order: too few cells, an empty cell, a cell that is no number, one
+    that is not finite, a grade outside [0, 100). The same pass stores the good lines as typed rows.
+    """
     validated = parsing.validate_lines(delivered_lines(spark, data_dir))
     quarantine = parsing.rejected(store_lines(validated, job_folder(spark, work_dir, "lines")))
     return quarantine.select(*parsing.LINE_KEY, *parsing.FAULT_COLUMNS)
 
 
 def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each file's header shows that binding by position would misread the file."""
+    """Whether each file's header shows that binding by position would misread the file.
+
+    The status is ``ok``, ``empty``, ``no_quality`` (the grade column is missing), ``reordered``,
+    ``no_header`` (the first line holds numbers) or ``unknown``.
+    """
     files = read_table(spark, data_dir, "csv_files").select("file_id", "dataset", "file_path")
     return parsing.audit_headers(read_table(spark, data_dir, "csv_lines"), files)
 
 
 def csv_load_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Load all listed files into one typed table, and sum it up by data set and delivery day."""
+    """Load all listed files into one typed table, and sum it up by data set and delivery day.
+
+    Later jobs can read that table instead of parsing the text again. Unusable lines go to its
+    quarantine. A file that is loaded again replaces its own rows and no others.
+    """
     table = DeliveryTable(spark, job_folder(spark, work_dir, "deliveries"))
     table.load(read_table(spark, data_dir, "csv_files"), delivered_lines(spark, data_dir))
     return table.daily_summary()

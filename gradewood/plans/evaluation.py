@@ -1,4 +1,8 @@
-"""Queries that judge the models of the prediction log. Tags compare exactly."""
+"""Queries that judge the models of the prediction log.
+
+Tags that differ only in case or spacing are different models. A row that was logged twice counts
+twice, unless a query says otherwise.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,12 +20,18 @@ _TAG = "model_tag"
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each pair of true and predicted grade occurs for every model."""
+    """How often each pair of true and predicted grade occurs for every model.
+
+    Only judged rows count, and only pairs that occur are listed.
+    """
     return metrics.confusion_cells(metrics.judged(prediction_log(spark, data_dir)), [_TAG])
 
 
 def class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision, recall and F1 of each grade, which show how the rare ones fare."""
+    """Precision, recall and F1 of each grade, which show how the rare ones fare.
+
+    A grade is listed if it occurs as a label or as a prediction.
+    """
     return metrics.class_scores(confusion_matrix(spark, data_dir), [_TAG]).drop("unjudged_rows")
 
 
@@ -44,7 +54,10 @@ def correct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def winery_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's scores per producer beside its overall accuracy, to find where it is weak."""
+    """Each model's scores per producer beside its overall accuracy, to find where it is weak.
+
+    Rows without a producer form one group of their own.
+    """
     rows = metrics.judged(prediction_log(spark, data_dir))
     return metrics.segment_scores(rows, _TAG, "winery_id").selectExpr(
         _TAG, "winery_id", "row_count", "accuracy", "f1", "overall_accuracy AS model_accuracy"
@@ -52,7 +65,10 @@ def winery_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's scores over the four weeks that end on each day it scored."""
+    """Each model's scores over the four weeks that end on each day it scored.
+
+    The rows of those 28 days are pooled, so a busy day weighs more than a quiet one.
+    """
     rows = metrics.judged(prediction_log(spark, data_dir))
     days = rows.withColumn("scored_day", utc_day("scored_at"))
     cells = metrics.confusion_cells(days, [_TAG, "scored_day"])
@@ -61,12 +77,20 @@ def rolling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grade_distance_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far predictions miss. Grades are ordered, so a near miss is better than a far one."""
+    """How far predictions miss. Grades are ordered, so a near miss is better than a far one.
+
+    An error is prediction minus label. ``quadratic_kappa`` is 1 for a perfect model and 0 for one
+    that does no better than chance.
+    """
     return metrics.distance_scores(metrics.judged(prediction_log(spark, data_dir)), [_TAG])
 
 
 def f1_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 95% interval around each model's weighted F1, to tell real differences from chance."""
+    """A 95% interval around each model's weighted F1, to tell real differences from chance.
+
+    Its ends are percentiles over resamples of the model's rows. The draws are seeded, so reruns
+    agree.
+    """
     scores = metrics.f1_interval(confusion_matrix(spark, data_dir), [_TAG])
     return scores.select(_TAG, "row_count", "f1", "f1_low", "f1_high")
 
@@ -83,7 +107,10 @@ def regraded_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confident_misses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's twenty most confident mistakes per grade, for the tasters to look at."""
+    """Each model's twenty most confident mistakes per grade, for the tasters to look at.
+
+    A row that was logged twice appears once. The lower ``prediction_id`` wins a tie.
+    """
     misses = probabilities.most_confident_misses(prediction_log(spark, data_dir), _TAG, count=20)
     return misses.select(
         _TAG, "label", "miss_rank", "prediction_id", "sample_id", "prediction", "confidence"
@@ -91,7 +118,10 @@ def confident_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each model is right as often as its confidence says, in ten bins."""
+    """Whether each model is right as often as its confidence says, in ten bins.
+
+    ``calibration_error`` is the gap between the two, averaged over a model's bins by their rows.
+    """
     return probabilities.calibration_bins(prediction_log(spark, data_dir), _TAG)
 
 
@@ -101,22 +131,36 @@ def confidence_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def probability_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log loss and Brier score, which judge all probabilities and not only the top class."""
+    """Log loss and Brier score, which judge all probabilities and not only the top class.
+
+    ``zero_rows`` counts the rows whose true grade was given no chance at all.
+    """
     return probabilities.losses(prediction_log(spark, data_dir), _TAG)
 
 
 def class_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each model ranks samples for every grade, even one that it never predicts."""
+    """How well each model ranks samples for every grade, even one that it never predicts.
+
+    ROC area and average precision set one grade against all others. Both are exact, not binned.
+    """
     return probabilities.ranking_scores(prediction_log(spark, data_dir), _TAG)
 
 
 def temperature_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The temperature that best corrects each model's over- or underconfidence."""
+    """The temperature that best corrects each model's over- or underconfidence.
+
+    Probabilities are raised to the power 1 / temperature and rescaled, which changes no prediction.
+    A temperature above 1 means that the model was too sure of itself.
+    """
     return fit_temperature(prediction_log(spark, data_dir), _TAG)
 
 
 def score_report_text(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Write each model's scoring report, and return its lines by section."""
+    """Write each model's scoring report, and return its lines by section.
+
+    The sections are the row count, label distribution, four scores, first predictions, confusion
+    matrix and hit line. Earlier reports are replaced.
+    """
     log, path = prediction_log(spark, data_dir), job_folder(spark, work_dir, "reports")
     return export.write_score_reports(log, path)
 
@@ -124,6 +168,9 @@ def score_report_text(spark: SparkSession, data_dir: str, work_dir: str | None =
 def predictions_fixed_width(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Export all logged predictions as fixed-width text, and return the lines."""
+    """Export all logged predictions as fixed-width text, and return the lines.
+
+    The export starts with a heading, which is not returned, and replaces an earlier one.
+    """
     log, path = prediction_log(spark, data_dir), job_folder(spark, work_dir, "listing")
     return export.write_prediction_listing(log, path).select("prediction_id", "line_text")

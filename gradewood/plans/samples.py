@@ -13,23 +13,35 @@ from gradewood.sources.tables import DATASETS, read_all_samples, read_table
 
 
 def label_cast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each test row's grade as an integer label; null instead of a failure for a bad grade."""
+    """Each test row's grade as an integer label; null instead of a failure for a bad grade.
+
+    The grade is cut toward zero, not rounded. Stand-ins such as -1 and 999 keep their value.
+    """
     labelled = features.with_label(read_table(spark, data_dir, "test_samples"))
     return labelled.select("sample_id", "quality", "label")
 
 
 def dataset_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of each data set, and how much of it can be scored or trained on."""
+    """The size of each data set, and how much of it can be scored or trained on.
+
+    A repeated row counts each time, except in ``sample_count``.
+    """
     return profiling.count_rows(read_all_samples(spark, data_dir), DATASETS)
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The count and share of every label in each data set, to show how imbalanced they are."""
+    """The count and share of every label in each data set, to show how imbalanced they are.
+
+    Every row counts, whatever its readings. Grades that make no label form one null group.
+    """
     return profiling.class_shares(read_all_samples(spark, data_dir), "dataset")
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings of each complete training sample as one ordered vector."""
+    """The readings of each complete training sample as one ordered vector.
+
+    Incomplete samples are skipped here; :func:`features.assemble` can also fail on them.
+    """
     assembled = features.assemble(read_table(spark, data_dir, "training_samples"), "skip")
     return assembled.select("sample_id", "assembled_features")
 
@@ -40,14 +52,20 @@ def scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete test rows, standardised with the statistics of the training set alone."""
+    """The complete test rows, standardised with the statistics of the training set alone.
+
+    A feature that never varied in training becomes 0. Outliers are not clipped.
+    """
     scaler = features.fit_scaler(usable_training(spark, data_dir))
     scaled = features.standardise(read_table(spark, data_dir, "test_samples"), scaler)
     return scaled.select("sample_id", "features")
 
 
 def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each usable training sample's cross-validation fold, drawn from its id."""
+    """Each usable training sample's cross-validation fold, drawn from its id.
+
+    So a sample keeps its fold when other samples come or go, or the files are laid out anew.
+    """
     folded = features.with_fold(usable_training(spark, data_dir), ["sample_id"])
     return folded.select("sample_id", "label", "fold")
 
@@ -62,7 +80,10 @@ def fold_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing, invalid, distinct and extreme values of every column in each data set."""
+    """Missing, invalid, distinct and extreme values of every column in each data set.
+
+    Each column is taken alone. Distinct count, range and mean are those of its finite values.
+    """
     return profiling.profile_columns(read_all_samples(spark, data_dir), DATASETS)
 
 
@@ -72,17 +93,27 @@ def class_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which readings move together, and which move with the grade."""
+    """Which readings move together, and which move with the grade.
+
+    One Pearson correlation for each pair, over the usable training samples.
+    """
     return profiling.correlations(usable_training(spark, data_dir), [*FEATURES, "label"])
 
 
 def feature_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated cuts that divide each reading into as many equal bins as a forest tells apart."""
+    """Estimated cuts that divide each reading into as many equal bins as a forest tells apart.
+
+    Each cut is a value that occurs, with a rank within a thousandth of the rows of its quantile.
+    """
     return profiling.bin_edges(usable_training(spark, data_dir), MAX_BINS)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each month's test readings lie from the training data, to decide when to retrain."""
+    """How far each month's test readings lie from the training data, to decide when to retrain.
+
+    The measure is the population stability index over the ten bins between the training deciles.
+    Values above about 0.25 are commonly taken for a real shift.
+    """
     bins = drift.training_bins(read_table(spark, data_dir, "training_samples"))
     samples = read_table(spark, data_dir, "test_samples")
     return drift.stability_index(samples, bins, utc_month("measured_at")).select(
@@ -105,10 +136,17 @@ def suspect_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_gini_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each reading, the single cut that best separates the grades."""
+    """For each reading, the single cut that best separates the grades.
+
+    Every midpoint between neighbouring values is tried; of equally good cuts the lowest wins.
+    """
     return splits.best_cut_per_feature(usable_training(spark, data_dir))
 
 
 def gini_tree_grow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One readable decision tree of depth five, the same on every run."""
+    """One readable decision tree of depth five, the same on every run.
+
+    Node n sends the rows at or below its threshold to node 2n, and the others to node 2n + 1.
+    Thresholds are in the units of the readings.
+    """
     return splits.grow_tree(usable_training(spark, data_dir), max_depth=5)

@@ -23,7 +23,11 @@ ACCURACY_SAMPLE_ROWS = 10_000
 
 
 def score_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Score all test files as one input, write the report, and return matrix and totals."""
+    """Score all test files as one input, write the report, and return matrix and totals.
+
+    One row per pair of label and prediction that occurs, with the totals and scores of the whole
+    run on each. Unusable lines are quarantined and counted. Fails if no saved model has nodes.
+    """
     forest = ForestCatalog.read(spark, data_dir).newest()
     run = score_and_report(
         delivered_lines(spark, data_dir, "test"),
@@ -36,7 +40,10 @@ def score_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -
 
 
 def score_each_file(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The forest's counts and scores on every test file, empty ones included."""
+    """The forest's counts and scores on every test file, empty ones included.
+
+    Results are stored by file and model, and a later run scores only the files that lack one.
+    """
     return FileScores(spark, job_folder(spark, work_dir, "file-scores")).update(
         read_table(spark, data_dir, "csv_files").where("dataset = 'test'"),
         delivered_lines(spark, data_dir),
@@ -45,7 +52,10 @@ def score_each_file(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 
 def forest_score(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Votes, probabilities and predicted grade for every complete row of the test table."""
+    """Votes, probabilities and predicted grade for every complete row of the test table.
+
+    Rows with a missing or non-finite reading are set aside in the job's folder.
+    """
     forest = ForestCatalog.read(spark, data_dir).newest()
     samples = read_table(spark, data_dir, "test_samples")
     return score_samples(samples, forest, job_folder(spark, work_dir, "unscorable")).select(
@@ -62,7 +72,10 @@ def sample_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every forest's accuracy, estimated from one uniform sample of the usable test rows."""
+    """Every forest's accuracy, estimated from one uniform sample of the usable test rows.
+
+    All forests score the same 10,000 rows, which puts the standard error at half a point or less.
+    """
     # Copies of a row share their id but must be drawn independently, so a row's place is its key.
     place = {"file": F.col("_metadata.file_name"), "position": F.col("_metadata.row_index")}
     rows = usable(read_table(spark, data_dir, "test_samples").withColumns(place))
@@ -86,7 +99,10 @@ def monthly_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_eval(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Every forest's scores on the validation samples, ranked by F1."""
+    """Every forest's scores on the validation samples, ranked by F1.
+
+    It also writes a report with their confusion matrices that names the saves without nodes.
+    """
     ranked = holdout.rank_forests(
         usable_validation(spark, data_dir),
         ForestCatalog.read(spark, data_dir),
@@ -97,7 +113,10 @@ def holdout_eval(spark: SparkSession, data_dir: str, work_dir: str | None = None
 
 
 def metrics_text(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Write the three-line metrics text of every forest, and return the lines."""
+    """Write the three-line metrics text of every forest, and return the lines.
+
+    They give the validation F1, the accuracy and the size, and go to ``<model_id>_metrics``.
+    """
     return holdout.write_metrics_texts(
         usable_validation(spark, data_dir),
         ForestCatalog.read(spark, data_dir),
@@ -106,7 +125,11 @@ def metrics_text(spark: SparkSession, data_dir: str, work_dir: str | None = None
 
 
 def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the two newest forests disagree on the test rows, and which of them is right."""
+    """Where the two newest forests disagree on the test rows, and which of them is right.
+
+    One row per pair of old and new prediction, agreements included. There are none unless two
+    forests have nodes.
+    """
     forests = ForestCatalog.read(spark, data_dir).forests(newest=2)
     if len(forests) < 2:
         return local_rows(spark, [], scoring.DISAGREEMENT_SCHEMA)
@@ -115,7 +138,10 @@ def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the forest loses on the validation samples with fewer or shallower trees."""
+    """What the forest loses on the validation samples with fewer or shallower trees.
+
+    Nothing is refitted: the first trees are kept, and a sample stops early on its way down.
+    """
     predictions = scoring.predict_with_cuts(
         usable_validation(spark, data_dir),
         ForestCatalog.read(spark, data_dir).newest(),
@@ -133,20 +159,30 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each reading raised or lowered the probability of each validation prediction."""
+    """How much each reading raised or lowered the probability of each validation prediction.
+
+    ``baseline`` is the predicted grade's probability before any split. Adding the eleven
+    ``contributions`` to it gives the ``confidence``.
+    """
     forest = ForestCatalog.read(spark, data_dir).newest()
     explained = explain.contributions(complete_validation(spark, data_dir), forest)
     return explained.select("sample_id", "prediction", "confidence", "baseline", "contributions")
 
 
 def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forest's expected grade as each reading goes from two deviations below to two above."""
+    """The forest's expected grade as each reading goes from two deviations below to two above.
+
+    The reading is set to that value in every complete validation sample, while the other ten stay.
+    """
     forest = ForestCatalog.read(spark, data_dir).newest()
     return explain.partial_dependence(complete_validation(spark, data_dir), forest, range(-2, 3))
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much validation accuracy the forest loses when one reading is shuffled."""
+    """How much validation accuracy the forest loses when one reading is shuffled.
+
+    Unlike gini importance, this is measured on rows that the forest was not fitted on.
+    """
     forest = ForestCatalog.read(spark, data_dir).newest()
     rows = usable(read_table(spark, data_dir, "validation_samples"))
     return importance.permutation_importance(rows, forest, ["sample_id"])

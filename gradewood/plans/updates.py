@@ -14,7 +14,11 @@ from gradewood.streaming.scoring import SampleScorer
 
 
 def grade_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Each test sample's grade once late grades, corrections and withdrawals are merged in."""
+    """Each test sample's grade once late grades, corrections and withdrawals are merged in.
+
+    The grade that was given last wins, whichever arrived last. ``outcome`` says whether the sample
+    ``kept`` its own grade, was ``updated``, or was ``inserted`` because only its grade is known.
+    """
     samples = GradedSamples(spark, job_folder(spark, work_dir, "graded-samples"))
     samples.add_samples(read_table(spark, data_dir, "test_samples"))
     samples.apply_grades(read_table(spark, data_dir, "late_grades"))
@@ -22,7 +26,11 @@ def grade_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None
 
 
 def prediction_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """One prediction per sample: the latest in the log, or else a new one by the newest forest."""
+    """One prediction per sample: the latest in the log, or else a new one by the newest forest.
+
+    A logged prediction has a ``prediction_id`` and a new one a ``model_id``. No stored sample is
+    scored again, and a failed scoring replaces nothing.
+    """
     forest = ForestCatalog.read(spark, data_dir).newest()
     current = CurrentPredictions(spark, job_folder(spark, work_dir, "current-predictions"))
     current.merge_log(prediction_log(spark, data_dir))
@@ -31,7 +39,11 @@ def prediction_upsert(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The running class distribution after all lines have been streamed in and validated."""
+    """The running class distribution after all lines have been streamed in and validated.
+
+    Usable lines are appended to a typed table. The others are quarantined and count under a null
+    label.
+    """
     files = read_table(spark, data_dir, "csv_files")
     job = LineIngest(spark, job_folder(spark, work_dir, "ingest"), files)
     job.catch_up(stream_table(spark, data_dir, "csv_lines"))
@@ -39,7 +51,10 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def stream_score(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """One prediction for each test sample, made as its first row arrived."""
+    """One prediction for each test sample, made as its first row arrived.
+
+    An incomplete sample gets nulls. The stream keeps the forest that was newest at its first start.
+    """
     catalog = ForestCatalog.read(spark, data_dir)
     job = SampleScorer(spark, job_folder(spark, work_dir, "scorer"), catalog)
     job.catch_up(stream_table(spark, data_dir, "test_samples"))
@@ -49,7 +64,10 @@ def stream_score(spark: SparkSession, data_dir: str, work_dir: str | None = None
 def stream_daily_metrics(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Each model's daily accuracy and weighted F1, kept current as predictions are logged."""
+    """Each model's daily accuracy and weighted F1, kept current as predictions are logged.
+
+    A prediction counts once, toward the day it was made, however late or often it is logged.
+    """
     job = DailyMetrics(spark, job_folder(spark, work_dir, "daily-metrics"))
     job.catch_up(stream_table(spark, data_dir, "prediction_log"))
     return job.metrics.read()
@@ -58,7 +76,11 @@ def stream_daily_metrics(
 def stream_feature_monitor(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Each week's readings beside what the newest forest's scaler was fitted on."""
+    """Each week's readings beside what the newest forest's scaler was fitted on.
+
+    ``mean_shift`` is the week's mean in deviations of that scaler, so it stays near 0 while nothing
+    drifts.
+    """
     catalog = ForestCatalog.read(spark, data_dir)
     job = FeatureMonitor(spark, job_folder(spark, work_dir, "monitor"), catalog)
     job.catch_up(stream_table(spark, data_dir, "test_samples"))
@@ -66,7 +88,11 @@ def stream_feature_monitor(
 
 
 def stream_grade_join(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Predictions paired with the grades that followed within two weeks."""
+    """Predictions paired with the grades that followed within two weeks.
+
+    Every such pair is listed once, whichever side came first. Later corrections add pairs but
+    remove none.
+    """
     job = GradeMatcher(spark, job_folder(spark, work_dir, "grade-matches"))
     job.catch_up(
         stream_table(spark, data_dir, "prediction_log"),

@@ -49,7 +49,7 @@ class DailyMetrics(StreamJob):
 
     def store(self, batch: DataFrame, token: str) -> None:
         changed = self.cells.upsert(batch, token)
-        whole_days = self.cells.read().join(changed, _DAY, "semi")
+        whole_days = self.cells.matching(changed, _DAY)
         self.metrics.upsert(weighted_scores(whole_days, _DAY), token)
 
 

@@ -1,6 +1,7 @@
 """The command line: both jobs with only the model folder between them, and ready-made queries."""
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from gradewood.cli import main, ready_made_queries
 from tests import made_up
@@ -31,7 +32,9 @@ def test_train_then_score_and_both_again(spark, tmp_path, capsys):
     validation = write_delivery(tmp_path / "validation.csv", 80, seed=2)
     model = str(tmp_path / "model")
 
-    assert main(["train", validation, training, model, "--trees", "2", "--depths", "1"]) == 0
+    stumps = ["--trees", "2", "--depths", "1", "--as-pipeline"]
+    assert main(["train", validation, training, model, *stumps]) == 0
+    assert PipelineModel.load(model).stages[-1].getNumTrees == 2
     assert main(["score", model, write_delivery(tmp_path / "none.csv", 0, seed=3)]) == 0
     assert "Number of test samples: 0" in text_in(f"{model}_results")
 

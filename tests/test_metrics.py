@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 
 from gradewood.operators import metrics
+from gradewood.operators.reports import SCORE_SECTIONS, reading_order, score_report
 from gradewood.operators.temperature import fit_temperature
 from gradewood.plans import evaluation
 from gradewood.plans.inputs import prediction_log
@@ -39,6 +40,20 @@ def test_known_matrix_has_its_known_scores(spark):
     assert tuple(scores.first()) == pytest.approx(expected, abs=1e-15)
 
 
+def test_known_matrix_has_its_known_report(spark):
+    cells = local_rows(spark, KNOWN_MATRIX, "label int, prediction double, row_count bigint")
+    report = score_report(cells, cells, [], ["label"], ["label"])
+    lines = [row.line_text for row in report.orderBy(reading_order(SCORE_SECTIONS)).collect()]
+    assert lines[:4] == [
+        "Number of test samples: 160",
+        "label          count          ",
+        "------------------------------",
+        "3              1              ",
+    ]
+    assert lines[9:11] == ["F1 score on test data: 0.5549", "Accuracy on test data: 0.5688"]
+    assert lines[-1] == "Correct predictions: 91 out of 160 (56.88%)"
+
+
 def test_scores_equal_those_of_mllib(spark, small_dir):
     rows = metrics.judged(prediction_log(spark, small_dir)).select("label", "prediction")
     names = ["f1", "accuracy", "weightedPrecision", "weightedRecall"]

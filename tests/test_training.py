@@ -4,15 +4,21 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
 from gradewood.forest import ForestSize
+from gradewood.jobs.search import search_grid
 from gradewood.operators import training
 from gradewood.operators.baseline import fit_linear
+from gradewood.operators.features import with_fold
 from gradewood.operators.importance import gini_importance
 from gradewood.operators.scoring import predict_with_cuts, score
 from gradewood.operators.training_set import NoTrainingRowsError, training_set
+from gradewood.operators.tuning import parameter_grid
 from gradewood.plans.inputs import usable_training, usable_validation
 from gradewood.schema import FEATURES
 from tests.compare import assert_rows
@@ -80,6 +86,24 @@ def test_a_cut_forest_predicts_as_one_grown_to_that_depth(labelled, unseen):
     assert_rows(cut, score(unseen, training.fit_forest(labelled, SIZE)))
 
 
+def test_the_search_scores_sizes_much_as_the_cross_validator_does(spark, medium_dir, tmp_path):
+    rows, grid = usable_training(spark, medium_dir), parameter_grid([30], [1, 5])
+    result = search_grid(rows, ["sample_id"], str(tmp_path), grid)
+
+    forest = RandomForestClassifier(numTrees=30, seed=1)
+    validator = CrossValidator(
+        estimator=forest,
+        estimatorParamMaps=[{forest.maxDepth: size.max_depth} for size in grid],
+        evaluator=MulticlassClassificationEvaluator(metricName="f1"),
+        foldCol="fold",
+        parallelism=2,
+    )
+    vectors = rows.withColumn("features", array_to_vector(F.array(*FEATURES)))
+    expected = validator.fit(with_fold(vectors, ["sample_id"])).avgMetrics
+    assert result.best == grid[np.argmax(expected)]
+    assert result.scores.where("is_best").first().mean_f1 == pytest.approx(max(expected), abs=0.02)
+
+
 @pytest.mark.parametrize("label", [0, 99])
 def test_a_single_grade_is_predicted_with_certainty(labelled, unseen, label):
     rows = labelled.withColumn("label", F.lit(label))
