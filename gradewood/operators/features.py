@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradewood.functions.draws import SEED, random_fraction, random_group
-from gradewood.functions.samples import grade_label, is_complete, is_usable, row_count
+from gradewood.functions.draws import SEED, random_group
+from gradewood.functions.samples import grade_label, is_complete, is_usable
 from gradewood.functions.scaler import Scaler
 from gradewood.schema import FEATURES
 
@@ -32,31 +32,7 @@ def with_fold(
 
 def label_counts(labelled: DataFrame) -> dict[int, int]:
     """Rows per label of usable samples, in label order. There are at most ``MAX_CLASSES``."""
-    return dict(sorted(map(tuple, labelled.groupBy("label").count().collect())))
-
-
-def draw_sample(
-    rows: DataFrame, key: Sequence[str], size: int, total: int, seed: int = SEED
-) -> DataFrame:
-    """A uniform sample of ``size`` of the ``total`` rows: those whose keys draw the lowest numbers.
-
-    Only draws that could be among the lowest are ranked. The margin is over ten standard
-    deviations, so the ranking sees little more than the sample however large the input is.
-    """
-    draw = random_fraction(key, seed)
-    margin = 10 * size**0.5 + 100
-    return rows.where(draw < (size + margin) / max(total, 1)).orderBy(draw).limit(size)
-
-
-def lowest(rows: DataFrame, key: str, count: int) -> DataFrame:
-    """The ``count`` rows with the lowest values of a non-null key, numbered by ``row_no``.
-
-    None of them lies above the highest key of any ``count`` rows. That bound reaches the scan,
-    where Parquet statistics skip most of a table whose keys grow with time.
-    """
-    bound = max((row[key] for row in rows.select(key).take(count)), default=None)
-    first = rows.where(F.col(key) <= bound).orderBy(key).limit(count)
-    return first.withColumn("row_no", F.row_number().over(Window.orderBy(key)))
+    return dict(sorted(labelled.groupBy("label").count().collect()))
 
 
 def assemble(
@@ -88,24 +64,30 @@ def one_row_per_value(
     return rows.select(*keep, F.posexplode(F.array(*columns)).alias("feature_no", "value"))
 
 
-def scaler_statistics(complete: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """``row_count``, ``mean`` and sample ``std`` of each ``feature``, from one pass.
+def scaler_statistics(
+    complete: DataFrame, by: Sequence[str] = (), features: Sequence[str] = FEATURES
+) -> DataFrame:
+    """``row_count``, ``mean`` and sample ``std`` of each ``feature`` in a group, from one pass.
 
     A constant feature is recognised by its range and gets exactly 0. Merging partial variances
     could leave it a tiny deviation, and dividing by that would blow its values up.
     """
     entries = ", ".join(
-        f"""named_struct('feature', '{name}', 'feature_no', {feature_no}, 'row_count', count(*),
-                'mean', avg({name}), 'std', if(min({name}) = max({name}), 0, stddev({name})))"""
+        f"""struct('{name}' AS feature, {feature_no} AS feature_no, count({name}) AS row_count,
+                avg({name}) AS mean, if(min({name}) = max({name}), 0, stddev({name})) AS std)"""
         for feature_no, name in enumerate(features)
     )
-    return complete.selectExpr(f"array({entries}) AS statistics").select(F.inline("statistics"))
+    statistics = complete.groupBy(*by).agg(F.expr(f"array({entries}) AS statistics"))
+    return statistics.select(*by, F.inline("statistics"))
 
 
 def fit_scaler(complete: DataFrame, features: Sequence[str] = FEATURES) -> Scaler:
     """The standardisation of these rows. Without rows, it maps everything to 0."""
-    statistics = sorted(scaler_statistics(complete, features).collect(), key=lambda s: s.feature_no)
-    return Scaler(tuple(s.mean or 0.0 for s in statistics), tuple(s.std or 0.0 for s in statistics))
+    found = {row.feature: row for row in scaler_statistics(complete, features=features).collect()}
+    return Scaler(
+        mean=tuple(found[name].mean or 0.0 for name in features),
+        std=tuple(found[name].std or 0.0 for name in features),
+    )
 
 
 def standardise(rows: DataFrame, scaler: Scaler, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -113,41 +95,10 @@ def standardise(rows: DataFrame, scaler: Scaler, features: Sequence[str] = FEATU
     return rows.where(is_complete(features)).withColumn("features", scaler.column(features))
 
 
-def moments(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Count, mean, range and summed squared deviations of ``value`` in each group."""
-    return values.groupBy(*by).agg(
-        row_count(),
-        F.expr("avg(value) AS mean"),
-        F.expr("var_pop(value) * count(*) AS squares"),
-        F.expr("min(value) AS low"),
-        F.expr("max(value) AS high"),
-    )
-
-
-def pool_moments(parts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The :func:`moments` of each group from those of its few parts, without cancellation."""
-    pooled = parts.groupBy(*by).agg(
-        F.expr("sum(row_count) AS row_count"),
-        F.expr("try_divide(sum(row_count * mean), sum(row_count)) AS mean"),
-        F.expr("collect_list(if(row_count > 0, (row_count, mean, squares), NULL)) AS parts"),
-        F.expr("min(low) AS low"),
-        F.expr("max(high) AS high"),
-    )
-    add_part = "(total, p) -> total + p.squares + p.row_count * pow(p.mean - mean, 2)"
-    squares = f"aggregate(parts, 0D, {add_part}) AS squares"
-    return pooled.selectExpr(*by, "row_count", "mean", squares, "low", "high")
-
-
 def out_of_fold_statistics(folded: DataFrame, folds: int = NUM_FOLDS) -> DataFrame:
-    """:func:`scaler_statistics` of the rows outside each ``fold``, by ``feature_no``.
-
-    The rows are read once. Each fold's moments then go to all the other folds.
-    """
-    inside = moments(one_row_per_value(folded, ["fold"]), ["fold", "feature_no"])
-    others = F.expr(f"explode(array_remove(sequence(0, {folds - 1}), fold))")
-    nothing = folded.sparkSession.range(0, folds, 1, 1).selectExpr(
-        "int(id) AS fold", f"explode(sequence(0, {len(FEATURES) - 1})) feature_no", "0L row_count"
-    )
-    parts = inside.withColumn("fold", others).unionByName(nothing, allowMissingColumns=True)
-    std = "CASE WHEN low = high THEN 0 WHEN low < high THEN sqrt(squares / (row_count - 1)) END"
-    return pool_moments(parts, ["fold", "feature_no"]).withColumn("std", F.expr(std))
+    """:func:`scaler_statistics` of the rows outside each ``fold``, all from the same pass."""
+    other_folds = f"explode(array_remove(sequence(0, {folds - 1}), fold)) AS fold"
+    outside = folded.selectExpr(other_folds, *FEATURES)
+    # A row of nulls counts for nothing, but keeps a fold that has no rows outside it.
+    every_fold = folded.sparkSession.range(0, folds, 1, 1).selectExpr("int(id) AS fold")
+    return scaler_statistics(outside.unionByName(every_fold, allowMissingColumns=True), ["fold"])

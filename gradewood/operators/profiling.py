@@ -35,7 +35,7 @@ def count_rows(samples: DataFrame, datasets: Sequence[str]) -> DataFrame:
     )
 
 
-def class_shares(samples: DataFrame, by: str) -> DataFrame:
+def label_shares(samples: DataFrame, by: str) -> DataFrame:
     """The ``row_count`` of each label, null included, and its ``row_share`` of the group."""
     counts = with_label(samples).groupBy(by, "label").agg(row_count())
     totals = counts.groupBy(by).agg(F.sum("row_count").alias("total"))

@@ -34,7 +34,7 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every row counts, whatever its readings. Grades that make no label form one null group.
     """
-    return profiling.class_shares(read_all_samples(spark, data_dir), "dataset")
+    return profiling.label_shares(read_all_samples(spark, data_dir), "dataset")
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +74,7 @@ def fold_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardisation of each fold, fitted without that fold. Folds go by id remainder here."""
     fold = F.pmod("sample_id", F.lit(features.NUM_FOLDS)).cast("int")
     folded = usable_training(spark, data_dir).withColumn("fold", fold)
-    return features.out_of_fold_statistics(folded).select(
-        "fold", name_at("feature_no").alias("feature"), "row_count", "mean", "std"
-    )
+    return features.out_of_fold_statistics(folded).drop("feature_no")
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,10 @@ from gradewood.jobs import holdout
 from gradewood.jobs.score import score_and_report, score_samples
 from gradewood.jobs.score_files import FileScores
 from gradewood.operators import explain, importance, scoring
-from gradewood.operators.features import draw_sample, lowest, usable
+from gradewood.operators.features import usable
 from gradewood.operators.metrics import evaluate
 from gradewood.operators.reports import SAMPLE_ROWS
+from gradewood.operators.sampling import draw_sample, lowest
 from gradewood.operators.tuning import parameter_grid
 from gradewood.plans.inputs import complete_validation, delivered_lines, usable_validation
 from gradewood.sources.catalog import ForestCatalog

@@ -10,6 +10,7 @@ from pyspark.errors import SparkRuntimeException
 from gradewood.cluster import has_at_most
 from gradewood.functions.scaler import Scaler
 from gradewood.operators import features
+from gradewood.operators.sampling import draw_sample, lowest
 from gradewood.plans import samples
 from gradewood.plans.inputs import usable_training
 from gradewood.schema import FEATURES
@@ -57,7 +58,7 @@ def test_a_sample_keeps_its_fold_when_the_others_change(spark, awkward_dir):
 def test_a_drawn_sample_has_the_exact_size_and_favours_no_range(spark):
     def drawn(total, partitions):
         rows = spark.range(0, total, 1, partitions)
-        return sorted(row.id for row in features.draw_sample(rows, ["id"], 2000, total).collect())
+        return sorted(row.id for row in draw_sample(rows, ["id"], 2000, total).collect())
 
     ids = drawn(200_000, 4)
     assert len(set(ids)) == 2000 and ids == drawn(200_000, 7)
@@ -65,6 +66,11 @@ def test_a_drawn_sample_has_the_exact_size_and_favours_no_range(spark):
     assert drawn(50, 2) == list(range(50))
 
 
+@pytest.mark.parametrize("ids", [(0, 1000, 1), (999, -1, -1)])
+def test_the_lowest_keys_are_found_wherever_they_lie(spark, ids):
+    assert_rows(lowest(spark.range(*ids), "id", 3), [(0, 1), (1, 2), (2, 3)])
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_bin_edges_lie_at_their_quantiles(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

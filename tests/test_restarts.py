@@ -48,6 +48,14 @@ def test_loading_a_file_again_replaces_it_and_keeps_the_others(spark, awkward_di
     assert_matches_sql(deliveries.daily_summary(), deliveries_sql.CSV_LOAD_TABLE, awkward_dir)
 
 
+def test_a_data_set_of_any_name_is_read_back_under_it(spark, table, tmp_path):
+    names = ["", "a/b=c", "007"]
+    name = F.get(F.lit(names), F.expr("int(file_id % 3)"))
+    deliveries = DeliveryTable(spark, str(tmp_path))
+    deliveries.load(table("csv_files").withColumn("dataset", name), table("csv_lines"))
+    assert {row.dataset for row in deliveries.daily_summary().collect()} == set(names)
+
+
 def test_grades_and_samples_may_come_in_any_order(spark, awkward_dir, table, tmp_path):
     samples, grades = table("test_samples"), table("late_grades")
     store = GradedSamples(spark, str(tmp_path))
