@@ -79,13 +79,19 @@ def ranking_scores(log: DataFrame, by: str) -> DataFrame:
 def most_confident_misses(log: DataFrame, by: str, count: int) -> DataFrame:
     """The ``count`` wrong predictions with the highest confidence for each group and label.
 
-    Spark turns the rank filter into a top-k within each task, so a large group is never gathered.
+    Each split of the log first picks its own best, which Spark does before the shuffle. Only those
+    few are cleared of copies and ranked against each other.
     """
-    misses = _with_confidence(log).where(~is_hit())
-    once = misses.select(by, "label", "prediction_id", "sample_id", "prediction", "confidence")
-    ranking = Window.partitionBy(by, "label").orderBy(F.desc("confidence"), "prediction_id")
-    ranked = once.distinct().withColumn("miss_rank", F.row_number().over(ranking))
-    return ranked.where(F.col("miss_rank") <= count)
+
+    def best(rows: DataFrame, *within: str) -> DataFrame:
+        ranking = Window.partitionBy(*within).orderBy(F.desc("confidence"), "prediction_id")
+        ranked = rows.withColumn("miss_rank", F.dense_rank().over(ranking))
+        return ranked.where(F.col("miss_rank") <= count)
+
+    columns = [by, "label", "prediction_id", "sample_id", "prediction", "confidence"]
+    misses = _with_confidence(log).where(~is_hit()).select(columns)
+    finalists = best(misses.withColumn("split", F.spark_partition_id()), "split", by, "label")
+    return best(finalists.select(columns).distinct(), by, "label")
 
 
 def _confidence_bins(log: DataFrame, by: str, bins: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from itertools import combinations, combinations_with_replacement
+from statistics import median_low
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from gradewood.operators.features import one_row_per_value, with_label
 from gradewood.schema import ANALYSIS_COLUMNS, FEATURES
 from gradewood.sources.tables import local_rows
 
+_ROWS_FOR_A_TYPICAL_VALUE = 1_001
+
 
 def count_rows(samples: DataFrame, datasets: Sequence[str]) -> DataFrame:
     """Rows, distinct samples, complete rows and usable rows of each ``dataset``, even if empty.
@@ -99,28 +102,30 @@ def profile_by_label(labelled: DataFrame) -> DataFrame:
 def correlations(complete: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The Pearson ``correlation`` of every two columns; null if one of them is constant.
 
-    One pass finds the means and a second sums the centred products, which keeps the precision of
-    a reading such as density, whose spread is a thousandth of its size.
+    One pass over all rows sums values and products. The values are first shifted by a typical one,
+    which changes no correlation but keeps the precision of a reading such as density, whose spread
+    is a thousandth of its size.
     """
-    centres = complete.selectExpr(
-        *[f"if(min({name}) = max({name}), min({name}), avg({name}))" for name in columns]
+    glimpse = complete.select(*columns).take(_ROWS_FOR_A_TYPICAL_VALUE)
+    typical = {name: median_low([row[name] for row in glimpse] or [0]) for name in columns}
+    shifted = complete.selectExpr(*[f"{c} - double('{typical[c]}') AS {c}" for c in columns])
+    sums = shifted.selectExpr(
+        "count(*) AS row_count",
+        *[f"sum({name}) AS {name}" for name in columns],
+        *[f"sum({a} * {b}) AS {a}__{b}" for a, b in combinations_with_replacement(columns, 2)],
     ).first()
-    centred = complete.selectExpr(
-        *[f"{name} - double('{centre or 0.0}') AS {name}" for name, centre in zip(columns, centres)]
-    )
-    products = [f"sum({a} * {b}) AS {a}__{b}" for a, b in combinations_with_replacement(columns, 2)]
-    sums = centred.selectExpr("count(*) AS row_count", *products).first()
+
+    def comoment(a: str, b: str) -> float:
+        return sums[f"{a}__{b}"] - sums[a] * sums[b] / sums.row_count if sums.row_count else 0.0
 
     def correlation(a: str, b: str) -> float | None:
-        spread = sums[f"{a}__{a}"] ** 0.5 * sums[f"{b}__{b}"] ** 0.5
-        return max(-1.0, min(1.0, sums[f"{a}__{b}"] / spread)) if spread else None
+        if comoment(a, a) <= 0 or comoment(b, b) <= 0:
+            return None
+        return max(-1.0, min(1.0, comoment(a, b) / comoment(a, a) ** 0.5 / comoment(b, b) ** 0.5))
 
     return local_rows(
         complete.sparkSession,
-        [
-            (a, b, sums.row_count, correlation(a, b) if sums.row_count else None)
-            for a, b in combinations(columns, 2)
-        ],
+        [(a, b, sums.row_count, correlation(a, b)) for a, b in combinations(columns, 2)],
         "column_a string, column_b string, row_count bigint, correlation double",
     )
 

@@ -30,28 +30,37 @@ SAMPLE_SCHEMA = (
     + ANALYSIS_SCHEMA
 )
 
+# A sample goes left if its standardised feature is at most the threshold. A leaf has feature -1.
 NODE_SCHEMA = (
     "tree_no int, node_no int, feature_no int, threshold double, left_no int, right_no int, "
     "class_counts array<double>"
 )
 
+# Row order means nothing in any table, and an id may have no match in another one.
 TABLE_SCHEMAS = {
+    # A file is known by its id. Its path, and even its content, may be that of another file.
     "csv_files": (
         "file_id bigint, dataset string, winery_id bigint, file_path string, delivered_at timestamp"
     ),
+    # Lines count from 1 within their file, and keep a final carriage return.
     "csv_lines": "file_id bigint, line_no bigint, line_text string",
+    # Readings and grade may be null, NaN or infinite. Only test rows repeat, as whole copies.
     "training_samples": SAMPLE_SCHEMA,
     "validation_samples": SAMPLE_SCHEMA,
     "test_samples": SAMPLE_SCHEMA,
+    # A null quality withdraws the sample's grade. Rows with the same id are copies.
     "late_grades": (
         "grade_id bigint, sample_id bigint, quality double, graded_at timestamp, "
         "received_at timestamp"
     ),
+    # The label is null if it was unknown, and the prediction if scoring failed. Entry c of the
+    # probabilities belongs to class c. Rows with the same id are copies.
     "prediction_log": (
         "prediction_id bigint, model_tag string, sample_id bigint, winery_id bigint, "
         "scored_at timestamp, logged_at timestamp, label int, prediction double, "
         "probability array<double>"
     ),
+    # The scaler's lists are in feature order. A save that was never finished has no nodes.
     "saved_models": (
         "model_id bigint, saved_at timestamp, num_trees int, max_depth int, "
         "scaler_mean array<double>, scaler_std array<double>"

@@ -43,4 +43,5 @@ def test_the_first_rows_are_found_without_sorting_the_table(spark, small_dir):
 
 
 def test_each_task_keeps_only_its_own_most_confident_misses(spark, small_dir):
-    assert "row_number(), 20, Partial" in plan_of(evaluation.confident_misses(spark, small_dir))
+    plan = plan_of(evaluation.confident_misses(spark, small_dir))
+    assert plan.index("20, Partial") < plan.index("hashpartitioning")
