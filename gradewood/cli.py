@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from gradewood.forest import IncompleteModelError
@@ -23,6 +24,14 @@ from gradewood.sources.text import read_lines, read_page
 _TEXT = "a file, folder or glob of semicolon-delimited text with a header line"
 _MODEL = "a model folder, a pipeline that MLlib saved, or a folder with the tables of saved models"
 
+# Faults of the inputs, such as a missing path, which need a message and no stack trace.
+_EXPECTED_ERRORS = (
+    AnalysisException,
+    IncompleteModelError,
+    NoTrainingRowsError,
+    NoUsableModelError,
+)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and print what it found. Returns the exit status."""
@@ -33,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = borrowed or SparkSession.builder.appName(f"gradewood {arguments.command}").getOrCreate()
     try:
         arguments.run(spark, arguments)
-    except (IncompleteModelError, NoTrainingRowsError, NoUsableModelError) as problem:
+    except _EXPECTED_ERRORS as problem:
         print(f"gradewood: {problem}", file=sys.stderr)
         return 1
     finally:

@@ -180,3 +180,12 @@ UNION ALL {_table("distribution", _counted("label"), ["label", "count"], "label"
 UNION ALL {_table("samples", JUDGED_LOG, ["label", "prediction"], "prediction_id", 15)}
 UNION ALL {_table("confusion", _counted(_PAIR), ["label", "prediction", "count"], _PAIR, 50)}
 """
+
+PREDICTIONS_FIXED_WIDTH = """
+SELECT prediction_id,
+       array_to_string([cell || repeat(' ', 15 - length(cell)) FOR cell IN cells], '') AS line_text
+FROM (SELECT prediction_id,
+             [prediction_id::VARCHAR, model_tag, coalesce(label::VARCHAR, 'null'),
+              coalesce(prediction::VARCHAR, 'null')] AS cells
+      FROM prediction_log)
+"""

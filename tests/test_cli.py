@@ -27,6 +27,11 @@ def test_scoring_without_a_model_fails_clearly(spark, tmp_path, capsys):
     assert "lacks its metadata" in capsys.readouterr().err
 
 
+def test_a_missing_input_fails_clearly(spark, tmp_path, capsys):
+    assert main(["train", f"{tmp_path}/a.csv", f"{tmp_path}/b.csv", f"{tmp_path}/model"]) == 1
+    assert "Path does not exist" in capsys.readouterr().err
+
+
 def test_train_then_score_and_both_again(spark, tmp_path, capsys):
     training = write_delivery(tmp_path / "training.csv", 300, seed=1)
     validation = write_delivery(tmp_path / "validation.csv", 80, seed=2)
