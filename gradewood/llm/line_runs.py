@@ -96,7 +96,8 @@ class LineRuns:
             self.compact()
 
             # As a table of its own, the common keys let adaptive execution split a hot line.
-            common = scratch.table(self.read().where(F.col("n_docs") >= self.min_docs))
+            known = self.look_up(long.select("line_hash").distinct())
+            common = scratch.table(known.where(F.col("n_docs") >= self.min_docs))
             common = common.selectExpr("line_hash AS common_hash", "keep_id").hint("merge")
             kept_elsewhere = F.expr("line_hash = common_hash AND NOT key.doc_id <=> keep_id")
             staying = long.join(common, kept_elsewhere, "anti").union(short)
@@ -104,9 +105,14 @@ class LineRuns:
             staying = scratch.result(staying)
         return with_facts(docs, row_key(), staying, lambda row: _rebuilt(row["at"]))
 
-    def read(self) -> DataFrame:
-        """One row per key over all runs: ``line_hash``, ``n_docs`` and ``keep_id``."""
-        return self._merged(self.runs())
+    def look_up(self, hashes: DataFrame) -> DataFrame:
+        """``n_docs`` and ``keep_id`` over all runs for each ``line_hash`` that any of them has.
+
+        The hashes are merged against each run where it lies, and only the matches are shuffled.
+        """
+        hashes = hashes.repartition(self._buckets, "line_hash").hint("merge")
+        matches = [self._table(run).read().join(hashes, "line_hash", "semi") for run in self.runs()]
+        return self._merged(matches)
 
     def runs(self) -> list[Run]:
         """The finished runs that no higher one covers, oldest first."""
@@ -124,7 +130,8 @@ class LineRuns:
             peers = [run for run in self.runs() if run.level == level]
             if len(peers) >= self.fan_in:
                 first, last = peers[0].first_batch, peers[-1].last_batch
-                self._write(self._merged(peers), level + 1, first, last)
+                merged = self._merged([self._table(run).read() for run in peers])
+                self._write(merged, level + 1, first, last)
             level += 1
 
     def _hashed_lines(self, docs: DataFrame) -> DataFrame:
@@ -140,11 +147,13 @@ class LineRuns:
         line_hash = F.when(length >= self.min_length, digest(lowered))
         return lines.select("key", "line_no", line_hash.alias("line_hash"))
 
-    def _merged(self, runs: list[Run]) -> DataFrame:
-        tables = [self._table(run).read() for run in runs]
-        if len(tables) > 1:
-            return _summed(reduce(DataFrame.union, tables))
-        return tables[0] if tables else self.spark.createDataFrame([], _RUN_SCHEMA)
+    def _merged(self, parts: list[DataFrame]) -> DataFrame:
+        if len(parts) < 2:
+            return parts[0] if parts else self.spark.createDataFrame([], _RUN_SCHEMA)
+        # Spark 4.1 takes a union of bucketed scans to be bucketed itself, and would sum each run
+        # alone. A computed copy of the key makes it bring the runs together.
+        same_hash = F.substring("line_hash", 1, F.length("line_hash"))
+        return _summed(reduce(DataFrame.union, parts).withColumn("line_hash", same_hash))
 
     def _write(self, rows: DataFrame, level: int, first_batch: int, last_batch: int) -> None:
         run = Run(level, first_batch, last_batch, uuid.uuid4().hex[:8])

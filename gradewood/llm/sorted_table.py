@@ -41,6 +41,7 @@ class SortedTable:
     def append(self, rows: DataFrame) -> None:
         """Add one sorted file to each bucket that gets rows."""
         columns = StructType.fromDDL(self.schema).names
+        create_marker(self.spark, f"{self.path}/_buckets-{self.buckets}")
         with self._in_catalog() as name:
             rows.select(columns).repartition(self.buckets, columns[0]).write.insertInto(name)
 
