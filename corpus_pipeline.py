@@ -69,7 +69,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each one's result stays in the shared folder as Parquet."""
+    """Apply all stages to ``documents``. Each result stays in the shared folder as Parquet."""
     docs, folder = read_corpus(spark, sf_dir, "documents"), new_folder(spark, "corpus-pipeline")
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")

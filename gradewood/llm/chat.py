@@ -12,7 +12,7 @@ import base64
 import re
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from pathlib import Path
 
@@ -80,7 +80,7 @@ def rotate_perspectives(turns: DataFrame, ranks_path: str, segment_turns: int =
 
     Every ``role`` but ``system`` is a participant. In their example, their own turns are the
     assistant's and all other participants are named users. The mask is true for the tokens of their
-    own texts and for the marker that closes each. Markers inside a text are tokenised as plain text.
+    own texts and for the marker that closes each. Markers inside a text count as plain text.
 
     Turns are numbered from 0. A conversation that goes past ``segment_turns`` continues in further
     segments, which are rendered on their own for those who speak in them, so no task holds a whole
@@ -140,7 +140,7 @@ def _perspectives(dialogue: list[dict], encoding: tiktoken.Encoding) -> Iterator
     """The examples of one dialogue, whose texts are tokenised once for all of them."""
 
     def encode(text: str) -> list[int]:
-        return [token for piece in _PIECES.findall(text) for token in encoding.encode_ordinary(piece)]
+        return list(chain.from_iterable(map(encoding.encode_ordinary, _PIECES.findall(text))))
 
     start, end = map(encoding.encode_single_token, (START, END))
     line_feed = encode("\n")

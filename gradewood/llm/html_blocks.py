@@ -68,7 +68,9 @@ CUE_WORDS = {
     "menu cue": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination tabs toolbar",
     "header cue": "banner head header logo masthead top topbar",
     "footer cue": "bottom colophon contentinfo copyright foot footer legal",
-    "sidebar cue": "aside complementary popular rail recommended related side sidebar teaser widget",
+    "sidebar cue": (
+        "aside complementary popular rail recommended related side sidebar teaser widget"
+    ),
     "notice cue": "alert consent cookie cookies dialog gdpr modal notice overlay popup",
     "advert cue": "ad ads advert advertisement adverts promo promoted sponsor sponsored",
     "form cue": "form login newsletter search share sharing signup social subscribe",
@@ -226,7 +228,7 @@ def leaf_blocks(html: str) -> list[Block]:
 
 
 def block_vectors(blocks: list[Block]) -> np.ndarray:
-    """For each block its tag path, innermost landmark, shares of hashed words and a few measures."""
+    """For each block its tag path, innermost landmark, hashed words and a few measures."""
     facts = [(b.path, b.landmark, b.closed, b.opened, b.link_chars, len(b.text)) for b in blocks]
     path, landmark, closed, opened, link_chars, chars = np.array(facts, np.int64).reshape(-1, 6).T
     words = Words.of(pc.utf8_lower(pa.array([block.text for block in blocks], pa.string())))

@@ -102,7 +102,8 @@ class KatzModel:
 
         @F.arrow_udf("n_tokens bigint, n_known bigint, base_score double")
         def unigram_figures(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([_unigram_figures(texts[part], words) for part in slices(texts)])
+            parts = [_unigram_figures(texts[part], words) for part in slices(texts)]
+            return pa.concat_arrays(parts)
 
         with Scratch(docs.sparkSession, "katz-score") as scratch:
             texts = self.vocabulary.encode(docs.select("doc_id", "text"), scratch)
@@ -154,7 +155,8 @@ class KatzModel:
         )
         held = []
         if first_stop < order:
-            held = [scratch.table(_counts_channel(self.statistics, order, first_stop).relay(packets))]
+            packets = _counts_channel(self.statistics, order, first_stop).relay(packets)
+            held = [scratch.table(packets)]
             fetch = partial(_fetch_lower, shared=shared)
             packets = self._meet(*held, first_stop, lane, fetch, PACKET_SCHEMA)
         packets = _counts_channel(self.statistics, order, order).relay(packets)
@@ -300,13 +302,14 @@ def _count_shard(packets: pa.Table, statistics: Statistics) -> pa.Table:
     in_split = ngrams.index_in(contexts, statistics.hot) >= 0
     split, split_of = np.unique(contexts[in_split], return_inverse=True)
     sums = ngrams.context_sums(counts[in_split], split_of, np.bincount(split_of, lower[in_split]))
+    hot = ngrams.fingerprints(grams[counts > _hot_count(statistics.words)])
     return pa.table(
         {
             "shard": packets["shard"][:1],
             "grams": [ngrams.pack_counts(records, statistics)],
             "lower": [ngrams.pack_figures(np.add.reduceat(lower, run_starts(contexts)))],
             "spectrum": [[np.count_nonzero(counts == n) for n in range(1, MAX_DISCOUNTED + 2)]],
-            "hot": [ngrams.fingerprints(grams[counts > _hot_count(statistics.words)]).view(np.int64)],
+            "hot": [hot.view(np.int64)],
             "split": [split.view(np.int64)],
             "split_sums": pa.array([sums.tolist()], pa.list_(pa.list_(pa.float64()))),
         }
@@ -364,7 +367,8 @@ def _answer(packets: pa.Table, rows: list[dict], shared: Broadcast, order: int)
     scores = _sum_by_text(_records(_SCORE_TYPE, texts, np.log10(values)))
     answers[False] = _scores_channel(statistics).send(scores)
     return pa.Table.from_batches(
-        sent.append_column("unseen", pa.repeat(unseen, len(sent))) for unseen, sent in answers.items()
+        sent.append_column("unseen", pa.repeat(unseen, len(sent)))
+        for unseen, sent in answers.items()
     )
 
 

@@ -64,8 +64,8 @@ class LanguageIdentifier:
         counts = np.zeros((len(languages), BUCKETS + 1), np.float32)
         counts[language, totals["bucket"].to_numpy()] = totals["uses"].to_numpy()
         texts, ngrams = counts[:, BUCKETS], counts[:, :BUCKETS] + smoothing
-        log_likelihoods = np.log(ngrams / ngrams.sum(axis=1, keepdims=True))
-        return cls(languages, np.log(texts / texts.sum()), np.pad(log_likelihoods, [(0, 0), (0, 1)]))
+        matrix = np.log(ngrams / ngrams.sum(axis=1, keepdims=True))
+        return cls(languages, np.log(texts / texts.sum()), np.pad(matrix, [(0, 0), (0, 1)]))
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, the likeliest language of the whole ``text``, and its ``score``.

@@ -98,5 +98,7 @@ class BlockLabeller:
 
 
 def _marked_as_article(block: Block) -> bool:
-    allowed = PATH_BITS["header"] | PATH_BITS["header cue"] if block.path & PATH_BITS["headline"] else 0
+    """Inside an article and in none of its surroundings; only the headline may be in a header."""
+    headers = PATH_BITS["header"] | PATH_BITS["header cue"]
+    allowed = headers if block.path & PATH_BITS["headline"] else 0
     return bool(block.path & PATH_BITS["article"]) and not block.path & SURROUNDINGS & ~allowed

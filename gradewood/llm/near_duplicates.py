@@ -188,16 +188,16 @@ def _links_between_blocks(
     sets = scratch.table(_linkable(sets, likeness).select("node", "root", "home", "n_shingles"))
 
     # A component that fills blocks gets its own, since those need not meet each other.
-    own_blocks = _count_parts(sets.withColumn("mates", F.col("home")).withColumn("home", F.col("root")))
-    placed = own_blocks.selectExpr(
+    by_component = sets.selectExpr("node", "root", "n_shingles", "home AS mates", "root AS home")
+    placed = _count_parts(by_component).selectExpr(
         "node",
         "root",
         "n_shingles",
         "IF(parts > 1, root, NULL) AS sole_root",
         "IF(parts > 1, ~root, mates) AS home",
     )
-    placed = _count_parts(placed).select("node", "root", "sole_root", _block(F.lit(0)).alias("block"))
-    placed = scratch.table(placed)
+    placed = _count_parts(placed).withColumn("block", _block(F.lit(0)))
+    placed = scratch.table(placed.select("node", "root", "sole_root", "block"))
 
     meetings = _meetings(members.drop("root").join(placed, "node"), scratch).selectExpr(
         "xxhash64(blocks) AS meeting", "posexplode(blocks) AS (side, block)"

@@ -5,7 +5,6 @@ these pages the article is known by construction. Its surroundings get the same
 tags and class names are left out at random, so that a model has to weigh markup, shape and context.
 """
 
-import re
 from collections.abc import Sequence
 from html import escape
 from random import Random
@@ -37,7 +36,7 @@ _SEMANTIC_TAGS = {
 }
 
 # Opens every block of the article while a page is being put together.
-_ARTICLE_MARK = ""
+_ARTICLE_MARK = "\ue000"
 
 
 class PageComposer:
@@ -115,7 +114,8 @@ class PageComposer:
         return self._section("menu", self._links(3))
 
     def _header(self) -> str:
-        name = self._pick("<h1>{}</h1>", "<div><a>{}</a></div>", "<p>{}</p>").format(self._text(1, 5))
+        frame = self._pick("<h1>{}</h1>", "<div><a>{}</a></div>", "<p>{}</p>")
+        name = frame.format(self._text(1, 5))
         return self._section("header", name + self._some(self._menu, lambda: self._filler(15)))
 
     def _footer(self) -> str:
@@ -139,7 +139,8 @@ class PageComposer:
 
         heading = f"<h3>{self._text(1, 3)}</h3>" * self._chance(0.6)
         about = self._several(lambda: f"<p>{self._text(5, 90)}</p>", 2)
-        return self._section("sidebar", heading + self._pick(self._links(9), self._several(teaser, 3), about))
+        body = self._pick(self._links(9), self._several(teaser, 3), about)
+        return self._section("sidebar", heading + body)
 
     def _comments(self) -> str:
         frame = self._pick("article", "div", "div", "li")
@@ -156,7 +157,8 @@ class PageComposer:
 
     def _links(self, most_words: int) -> str:
         frame, item = self._pick(("ul", "<li><a>{}</a></li>"), ("div", "<a>{}</a> | "))
-        return f"<{frame}>{self._several(lambda: item.format(self._text(1, most_words)), 8)}</{frame}>"
+        items = self._several(lambda: item.format(self._text(1, most_words)), 8)
+        return f"<{frame}>{items}</{frame}>"
 
     def _filler(self, most: int) -> str:
         text = self._pick(*STOCK_PHRASES) if self._chance(0.25) else self._text(1, most)
@@ -178,7 +180,7 @@ class PageComposer:
         size = round(fewest * (most / fewest) ** self._random.random())
         start = self._random.randrange(len(self._words))
         run = (self._words[at % len(self._words)] for at in range(start, start + size))
-        return escape(re.sub(r"^\s+", "-", " ".join(run)))
+        return escape(" ".join(run))
 
     def _several(self, make, most: int = 5) -> str:
         return "".join(make() for _ in range(self._random.randint(1, most)))

@@ -112,7 +112,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents and epochs that make up the standard mix."""
     mixed = standard_mix(read_corpus(spark, data_dir, "documents"))
-    return mixed.select("doc_id", "domain", "lang", "source", "epoch", "draw", "n_tokens", "n_taken")
+    leaf = [level.column for level in STANDARD_RECIPE.levels]
+    return mixed.select("doc_id", *leaf, "epoch", "draw", "n_tokens", "n_taken")
 
 
 def line_dedup(
@@ -130,7 +131,8 @@ def line_dedup(
 def standard_mix(docs: DataFrame) -> DataFrame:
     """Put each document in the ``domain`` of its source, and mix them by the standard recipe."""
     curated = [F.when(F.col("source").isin(of), name) for name, of in DOMAIN_SOURCES.items()]
-    return mix_sources(docs.withColumn("domain", F.coalesce(*curated, F.lit("web"))), STANDARD_RECIPE)
+    domain = F.coalesce(*curated, F.lit("web"))
+    return mix_sources(docs.withColumn("domain", domain), STANDARD_RECIPE)
 
 
 def _held_out(folds: int) -> Column:

@@ -125,7 +125,8 @@ def _verified(paths: DataFrame) -> DataFrame:
 def _locate(paths: DataFrame, sites: DataFrame) -> DataFrame:
     """Turn places in passages into the spans of each distinct text."""
     by_passage = per_key(paths, "passage_key", F.collect_list(F.struct("start", "end")).alias("at"))
-    located = sites.select("key", "offset", "passage_key").distinct().join(by_passage, "passage_key")
+    sites = sites.select("key", "offset", "passage_key").distinct()
+    located = sites.join(by_passage, "passage_key")
     shifted = F.expr("transform(at, p -> struct(offset + p.start AS start, offset + p.end AS end))")
     return located.groupBy("key").agg(F.flatten(F.collect_list(shifted)).alias("spans"))
 
@@ -219,8 +220,8 @@ def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
         for number, row in enumerate(range(part.start, part.stop)):
             if merged[row]:
                 first, last = words.offsets[number : number + 2]
-                starts = np.append(words.starts[first:last] - words.text_starts[number], len(cut[row]))
-                bounds = [0, *starts[np.ravel(merged[row])], None]
+                starts = words.starts[first:last] - words.text_starts[number]
+                bounds = [0, *np.append(starts, len(cut[row]))[np.ravel(merged[row])], None]
                 cut[row] = b"".join(cut[row][a:b] for a, b in zip(bounds[::2], bounds[1::2]))
     removed = [sum(end - start for start, end in found) for found in merged]
     return pa.StructArray.from_arrays(

@@ -56,10 +56,8 @@ def sketch(texts: pa.Array, width: int, half_keys: int, hashes_each: int) -> pa.
         minima = np.array([np.minimum.reduceat(values * factor, starts) for factor in factors])
         scrambled = mix(minima | factors[:, None].astype(np.uint64) << 32)
         halves[part][filled] = scrambled.reshape(half_keys, hashes_each, len(filled)).sum(axis=1).T
-    return pa.StructArray.from_arrays(
-        [pa.array(np.concatenate(sizes)), pa.array(digests), lists_of_matrix(halves.view(np.int64))],
-        ["n_shingles", "set_key", "halves"],
-    )
+    columns = [np.concatenate(sizes), pa.array(digests), lists_of_matrix(halves.view(np.int64))]
+    return pa.StructArray.from_arrays(columns, ["n_shingles", "set_key", "halves"])
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[list[pa.RecordBatch]]:

@@ -73,9 +73,8 @@ class Vocabulary:
         words = words.groupBy("word").agg(F.sum("uses").alias("uses"))
         order = [F.desc("uses"), "word"]
         ranges = words.repartitionByRange(*order).sortWithinPartitions(*order)
-        ranges = scratch.table(
-            ranges.selectExpr("*", "spark_partition_id() AS range", "monotonically_increasing_id() AS at")
-        )
+        place = {"range": F.spark_partition_id(), "at": F.monotonically_increasing_id()}
+        ranges = scratch.table(ranges.withColumns(place))
         sizes = sorted(ranges.groupBy("range").agg(F.min("at"), F.count("*")).collect())
         before = offsets_of([size for _, _, size in sizes]).tolist()
         shifts = [(at, FIRST_WORD + skip - first) for (at, first, _), skip in zip(sizes, before)]
@@ -92,7 +91,7 @@ class Vocabulary:
         return cls(table, WordCounts(steps["uses"].to_numpy(), steps["count"].to_numpy()))
 
     def encode(self, docs: DataFrame, scratch: Scratch) -> DataFrame:
-        """A working table with a unique ``text_no`` and, in place of ``text``, its ``ids`` as bytes."""
+        """A working table with a unique ``text_no``, and ``ids`` as bytes in place of ``text``."""
         id_type, has_rare_words = self.counts.id_type, self.counts.distinct > MAX_BROADCAST_WORDS
         common = self.table.where(F.col("id") < FIRST_WORD + MAX_BROADCAST_WORDS)
         common = common.select("word", "id").toArrow().sort_by("word")
@@ -113,15 +112,17 @@ class Vocabulary:
     def _fill_in_rare_words(self, encoded: DataFrame, scratch: Scratch) -> DataFrame:
         id_type = self.counts.id_type
         asked = encoded.select("text_no", F.posexplode("rare").alias("at", "word"))
-        found = asked.join(self.table.where(F.col("id") >= FIRST_WORD + MAX_BROADCAST_WORDS), "word")
-        found = found.groupBy("text_no").agg(F.collect_list(F.array("at", "id")).alias("found"))
+        rare = self.table.where(F.col("id") >= FIRST_WORD + MAX_BROADCAST_WORDS)
+        found = asked.join(rare, "word").groupBy("text_no")
+        found = found.agg(F.collect_list(F.array("at", "id")).alias("found"))
 
         @F.arrow_udf("binary")
         def fill_in(texts: pa.Array, found: pa.Array) -> pa.Array:
             filled = texts.to_pylist()
             for row, pairs in enumerate(found.to_pylist()):
                 if pairs:
-                    ids, (at, rare_ids) = np.frombuffer(filled[row], id_type).copy(), np.array(pairs).T
+                    at, rare_ids = np.array(pairs).T
+                    ids = np.frombuffer(filled[row], id_type).copy()
                     ids[np.flatnonzero(ids == UNKNOWN)[at]] = rare_ids
                     filled[row] = ids.tobytes()
             return pa.array(filled, pa.binary())
