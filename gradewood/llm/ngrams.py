@@ -77,7 +77,7 @@ def summed(records: np.ndarray) -> np.ndarray:
     """One record for each ``gram`` with the sum of its ``count``, ordered by context."""
     grams, key, bound = records["gram"], np.zeros(len(records), np.int64), 1
     for column in [*grams.T[-2::-1], grams[:, -1]]:
-        width = int(column.max()) + 1
+        width = int(column.max(initial=0)) + 1
         if bound * width >= 2**63:
             distinct, key = np.unique(key, return_inverse=True)
             bound = len(distinct)

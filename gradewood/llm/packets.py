@@ -83,8 +83,9 @@ class Channel:
         )
 
     def receive(self, packets: pa.Table) -> np.ndarray:
-        """The records of one or more packets."""
-        return joined([unpack(packet, self.dtype) for packet in packets["packet"].to_pylist()])
+        """The records of any number of packets."""
+        arrays = [unpack(packet, self.dtype) for packet in packets["packet"].to_pylist()]
+        return joined(arrays or [np.empty(0, self.dtype)])
 
     def relay(self, packets: DataFrame) -> DataFrame:
         """Repack what was sent until every packet is for a single shard."""
