@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from gradewood.sources.tables import local_rows
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "ONE", "É é É", "a\x00 a\x00\x00", "\U0001f377 " * 9]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "ONE", "É é\xa0É", "a\x00 a\x00\x00"]
+ODD_TEXTS += ["\U0001f377 " * 9]
 
 # Names that the operators use for their own columns, in mixed case, and some awkward ones.
 CLASHING_NAMES = (

@@ -22,7 +22,7 @@ def test_the_longest_spelling_of_the_first_batch_stays(spark, tmp_path):
         return index.add(documents(spark, rows)).drop("text_sha256")
 
     first = [(3, "a b"), (2, "ab"), (4, "a\tb"), (None, "a\nb"), (5, None), (6, " "), (7, "A b")]
-    first += [(8, LONG), (8, LONG), (None, "no id"), (9, "a b")]
+    first += [(8, LONG), (8, LONG), (None, "no id"), (9, "a\xa0b")]
     expected = [(3, 3, 4, True), (2, 3, 4, False), (4, 3, 4, False), (None, 3, 4, False)]
     expected += [(5, 6, 2, False), (6, 6, 2, True), (7, 7, 1, True), (9, 9, 1, True)]
     expected += [(8, 8, 2, True), (8, 8, 2, False), (None, None, 1, True)]
@@ -63,7 +63,7 @@ def lines_by_brute_force(rows, seen):
 def batch_of(number):
     draw = random.Random(number)
     pool = [f"the common line number {n}" for n in range(25)] + ["", "é" * 19, "é" * 20, "É" * 20]
-    spellings = [str, str.upper, " {}\r".format, "\x0b{}\t".format, "{} ".format]
+    spellings = [str, str.upper, " {}\r".format, "\x0b{}\t".format, "{}\xa0".format]
     lines = [[draw.choice(spellings)(draw.choice(pool)) for _ in range(n % 9)] for n in range(12)]
     return [(draw.randrange(10**9), "\n".join(its_lines)) for its_lines in lines]
 
