@@ -2,32 +2,39 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradewood.cluster import can_broadcast
 from gradewood.functions.samples import grade_label, is_graded, is_hit
+from gradewood.sources.folders import materialise
 from gradewood.streaming.job import StreamJob, first_arrivals
 
 # Times are kept in microseconds, which know no daylight saving and have Parquet statistics.
-_PREDICTION = ("prediction_id", "model_tag", "sample_id", "prediction", "scored_us")
-_GRADE = ("grade_id", "sample_id", "label", "graded_us")
+_PREDICTION = ("prediction_id", "model_tag", "sample_id", "prediction", "scored_us", "period")
+_GRADE = ("grade_id", "sample_id", "label", "graded_us", "period")
 _ARRIVAL_SCHEMA = (
     "sample_id bigint, prediction_id bigint, model_tag string, prediction double, "
-    "scored_us bigint, grade_id bigint, label int, graded_us bigint, side string"
+    "scored_us bigint, grade_id bigint, label int, graded_us bigint, side string, period bigint"
 )
 _MATCH_SCHEMA = (
     "prediction_id bigint, grade_id bigint, model_tag string, sample_id bigint, "
     "prediction double, label int, is_correct boolean"
 )
+_PARTITIONS = ("side", "period")
+_JOIN_KEY = ["sample_id", "period"]
+
+# A sample with more predictions than this in one period is matched in several parts.
+MAX_PREDICTIONS_PER_PART = 1_000
 
 
 class GradeMatcher(StreamJob):
     """Pairs each prediction with its sample's grades that were given within ``patience`` after it.
 
     Started on two streams, the prediction log and the grades. Either side of a pair may arrive
-    first, late or repeatedly: a batch's new rows are matched with each other and with the stored
-    rows of the other side that lie close enough in time. These are batch joins, because a join of
-    two streams would keep all rows of a busy sample in one task for good.
+    first, late or repeatedly. Arrivals are stored by side and by period of that length, and a batch
+    reads only the periods that its own rows can match. These are batch joins, because a join of two
+    streams would keep all rows of a busy sample in one task for good.
 
     Attributes:
         matches: one row per pair, with the grade's ``label`` and ``is_correct``.
@@ -36,18 +43,20 @@ class GradeMatcher(StreamJob):
     def __init__(self, spark: SparkSession, path: str, patience: timedelta = timedelta(days=14)):
         super().__init__(spark, path)
         self.patience_us = patience // timedelta(microseconds=1)
-        self.arrivals = self._table("arrivals", _ARRIVAL_SCHEMA, partition_by=["side"])
+        self.arrivals = self._table("arrivals", _ARRIVAL_SCHEMA, partition_by=_PARTITIONS)
         self.matches = self._table("matches", _MATCH_SCHEMA)
 
     def transform(self, log: DataFrame, late_grades: DataFrame) -> DataFrame:
         predictions = (
             log.where("prediction IS NOT NULL")
             .withColumn("scored_us", F.unix_micros("scored_at"))
+            .withColumn("period", F.expr(f"scored_us DIV {self.patience_us}"))
             .select(*_PREDICTION, F.lit("prediction").alias("side"))
         )
         grades = (
             late_grades.where(is_graded())
             .withColumns({"label": grade_label(), "graded_us": F.unix_micros("graded_at")})
+            .withColumn("period", F.expr(f"graded_us DIV {self.patience_us}"))
             .select(*_GRADE, F.lit("grade").alias("side"))
         )
         return first_arrivals(predictions, "prediction_id").unionByName(
@@ -55,30 +64,38 @@ class GradeMatcher(StreamJob):
         )
 
     def store(self, batch: DataFrame, token: str) -> None:
-        predictions, grades = _sides(self.arrivals.append(batch, token))
-        pairs = self._pairs(predictions, grades)
+        new = self.arrivals.append(batch, token)
+        predictions, grades = _sides(new)
         if self.arrivals.exists(before=token):
-            old_predictions, old_grades = _sides(self.arrivals.read(before=token))
-            could_follow = _near(predictions, "scored_us", "graded_us", 0, self.patience_us)
-            could_precede = _near(grades, "graded_us", "scored_us", -self.patience_us, 0)
-            pairs = pairs.union(self._pairs(predictions, old_grades.where(could_follow)))
-            pairs = pairs.union(self._pairs(old_predictions.where(could_precede), grades))
+            old = _within_reach(self.arrivals.read(before=token), new)
+            old_predictions, old_grades = _sides(old)
+            pairs = self._pairs(predictions, grades.union(old_grades))
+            pairs = pairs.union(self._pairs(old_predictions, grades))
+        else:
+            pairs = self._pairs(predictions, grades)
         self.matches.append(pairs, token)
 
     def _pairs(self, predictions: DataFrame, grades: DataFrame) -> DataFrame:
-        """Joined by sample and period, so a busy sample is spread over its periods.
-
-        A grade can only match predictions of its own period or the one before. Adaptive execution
-        splits a partition that is still too large.
-        """
-        span = self.patience_us
-        left = predictions.withColumn("period", F.expr(f"scored_us DIV {span}"))
-        periods = f"explode(array(graded_us DIV {span}, graded_us DIV {span} - 1))"
-        return (
-            left.join(grades.withColumn("period", F.expr(periods)), ["sample_id", "period"])
-            .where(f"graded_us - scored_us BETWEEN 0 AND {span}")
-            .withColumn("is_correct", is_hit())
-        )
+        """A grade can only match predictions of its own period or the one before."""
+        grades = grades.withColumn("period", F.expr("explode(array(period, period - 1))"))
+        busy = predictions.join(grades, _JOIN_KEY, "semi").groupBy(_JOIN_KEY)
+        busy = busy.agg(F.ceil(F.count("*") / MAX_PREDICTIONS_PER_PART).alias("parts"))
+        busy = materialise(busy.where("parts > 1"))
+        if busy.isEmpty():
+            pairs = predictions.join(grades, _JOIN_KEY)
+        else:
+            pairs = _join_in_parts(predictions, grades, busy)
+        pairs = pairs.where(f"graded_us - scored_us BETWEEN 0 AND {self.patience_us}")
+        return pairs.withColumn("is_correct", is_hit())
+
+
+def _within_reach(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The partitions of stored arrivals in which new ones can find a partner."""
+    touched = new.select(*_PARTITIONS).distinct().collect()
+    grades = {p + step for side, p in touched if side == "prediction" for step in (0, 1)}
+    predictions = {p - step for side, p in touched if side == "grade" for step in (0, 1)}
+    is_grade, period = F.col("side") == "grade", F.col("period")
+    return stored.where(is_grade & period.isin(grades) | ~is_grade & period.isin(predictions))
 
 
 def _sides(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -89,7 +106,14 @@ def _sides(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _near(new: DataFrame, its_time: str, other_time: str, before: int, after: int) -> Column:
-    """The other side's time lies in the new rows' range of times, widened by the given margins."""
-    low, high = new.agg(F.min(its_time) + before, F.max(its_time) + after).first()
-    return F.col(other_time).between(low, high)
+def _join_in_parts(predictions: DataFrame, grades: DataFrame, busy: DataFrame) -> DataFrame:
+    """Deal a busy sample's predictions into its ``parts``, and give each part all its grades."""
+    busy, parts = F.broadcast(busy) if can_broadcast(busy) else busy, "coalesce(parts, 1)"
+    predictions, grades = (
+        side.join(busy, _JOIN_KEY, "left").withColumn("part", F.expr(part)).drop("parts")
+        for side, part in [
+            (predictions, f"pmod(xxhash64(prediction_id), {parts})"),
+            (grades, f"explode(sequence(0, {parts} - 1))"),
+        ]
+    )
+    return predictions.join(grades, [*_JOIN_KEY, "part"]).drop("part")

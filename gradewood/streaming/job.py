@@ -45,8 +45,16 @@ class StreamJob(ABC):
     def store(self, batch: DataFrame, token: str) -> None:
         """Bring the tables up to date with one transformed micro-batch, reading it only once."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run at an interval such as ``"5 minutes"``, or else until the backlog is worked off."""
+    def start(
+        self, *streams: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run at an interval such as ``"5 minutes"``, or else until the backlog is worked off.
+
+        Args:
+            state_partitions: fixed for good at the first start; by default the session's
+                ``spark.sql.shuffle.partitions``. Allow one for every hundred million rows that the
+                stream will ever see.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.transform(*streams)
@@ -55,12 +63,12 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .trigger(**trigger)
         )
-        with _state_defaults(self.spark):
+        with _state_settings(self.spark, state_partitions):
             return writer.start()
 
-    def catch_up(self, *streams: DataFrame) -> None:
+    def catch_up(self, *streams: DataFrame, state_partitions: int | None = None) -> None:
         """Process everything that has arrived since the last run, then return."""
-        self.start(*streams).awaitTermination()
+        self.start(*streams, state_partitions=state_partitions).awaitTermination()
 
     def _store_once(self, batch: DataFrame, batch_id: int) -> None:
         token = f"batch{batch_id}"
@@ -103,19 +111,24 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that a stream fixes at its first start, unless the session has them."""
-    defaults = {
-        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Set what a stream fixes at its first start. The session's choice of store is respected."""
+    store = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
     }
-    missing = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, defaults[name])
+    wanted = {name: value for name, value in store.items() if spark.conf.get(name, None) is None}
+    if partitions:
+        wanted["spark.sql.shuffle.partitions"] = partitions
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

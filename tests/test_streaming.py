@@ -5,15 +5,16 @@ from itertools import chain, repeat
 
 import pytest
 
-from gradewood.plans import updates_sql
+from gradewood.plans import updates, updates_sql
 from gradewood.sources.catalog import ForestCatalog
-from gradewood.sources.tables import read_table, stream_table
+from gradewood.sources.tables import local_rows, read_table, stream_table
+from gradewood.streaming import grades
 from gradewood.streaming.grades import GradeMatcher
 from gradewood.streaming.ingest import LineIngest
 from gradewood.streaming.monitoring import DailyMetrics, FeatureMonitor
 from gradewood.streaming.scoring import SampleScorer
 from tests import made_up
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows
 from tests.stops import stopped_after
 
 
@@ -86,8 +87,41 @@ def test_pairs_are_found_once_whichever_side_comes_first(spark, awkward_dir, fee
     assert_matches_sql(job.matches.read(), updates_sql.STREAM_GRADE_JOIN, awkward_dir)
 
 
+def test_a_busy_sample_is_matched_in_parts(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(grades, "MAX_PREDICTIONS_PER_PART", 5)
+    matches = updates.stream_grade_join(spark, awkward_dir)
+    assert_matches_sql(matches, updates_sql.STREAM_GRADE_JOIN, awkward_dir)
+
+
+def test_a_very_late_grade_reads_only_the_periods_that_it_can_match(spark, tmp_path):
+    job = GradeMatcher(spark, str(tmp_path))
+
+    def arrivals(side, *periods):
+        rows = local_rows(spark, [(period, side) for period in periods], "period long, side string")
+        return rows.selectExpr(
+            *["*", "1L sample_id", "'main' model_tag", "5D prediction", "5 label"],
+            *["period prediction_id", f"period * {job.patience_us} scored_us"],
+            *["period grade_id", f"period * {job.patience_us} graded_us"],
+        )
+
+    for period in range(30):
+        job.arrivals.append(arrivals("prediction", period), f"batch{period}")
+    files = job.arrivals.read().inputFiles()
+    assert len({file.split("/side=")[0] for file in files}) == 15
+
+    # Every file of any other period is deliberately corrupted, so reading one would fail.
+    for file in tmp_path.glob("arrivals/*/*/side=prediction/period=*/*.parquet"):
+        if int(file.parent.name.removeprefix("period=")) not in (1, 2, 28, 29):
+            file.write_bytes(b"not Parquet")
+    job.store(arrivals("grade", 2, 29), "batch30")
+    pairs = job.matches.read().select("prediction_id", "grade_id")
+    assert_rows(pairs, [(1, 2), (2, 2), (28, 29), (29, 29)])
+
+
 def test_a_stream_leaves_the_session_settings_as_they_were(spark, awkward_dir, tmp_path):
     before = spark.conf.getAll
-    DailyMetrics(spark, str(tmp_path)).catch_up(stream_table(spark, awkward_dir, "prediction_log"))
+    log = stream_table(spark, awkward_dir, "prediction_log")
+    DailyMetrics(spark, str(tmp_path)).catch_up(log, state_partitions=3)
     assert spark.conf.getAll == before
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 3
     assert list(tmp_path.glob("checkpoint/state/**/*.changelog"))
