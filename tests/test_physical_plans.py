@@ -9,6 +9,7 @@ from gradewood.operators.scoring import score
 from gradewood.plans import deliveries, evaluation, samples, scoring
 from gradewood.sources.catalog import ForestCatalog
 from gradewood.sources.tables import read_table
+from gradewood.sources.text import read_lines
 from tests.compare import plan_of
 
 
@@ -45,3 +46,11 @@ def test_the_first_rows_are_found_without_sorting_the_table(spark, small_dir):
 def test_each_task_keeps_only_its_own_most_confident_misses(spark, small_dir):
     plan = plan_of(evaluation.confident_misses(spark, small_dir))
     assert plan.index("20, Partial") < plan.index("hashpartitioning")
+
+
+def test_lines_of_text_are_numbered_without_shuffling_them(spark, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    (tmp_path / "samples.csv").write_text("header\n1;2\n")
+    steps = plan_of(read_lines(spark, str(tmp_path))).split("\n\n")
+    exchanges = [step for step in steps if re.match(r"\s*\(\d+\) \w*Exchange", step)]
+    assert exchanges and not any(re.search("line_text|value#", step) for step in exchanges)
