@@ -1,8 +1,8 @@
 """What to know about the samples before training on them."""
 
+import math
 from collections.abc import Sequence
 from itertools import combinations, combinations_with_replacement
-from statistics import median_low
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +13,6 @@ from gradewood.operators.features import one_row_per_value, with_label
 from gradewood.schema import ANALYSIS_COLUMNS, FEATURES
 from gradewood.sources.tables import local_rows
 
-_ROWS_FOR_A_TYPICAL_VALUE = 1_001
-
 
 def count_rows(samples: DataFrame, datasets: Sequence[str]) -> DataFrame:
     """Rows, distinct samples, complete rows and usable rows of each ``dataset``, even if empty.
@@ -102,13 +100,12 @@ def profile_by_label(labelled: DataFrame) -> DataFrame:
 def correlations(complete: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The Pearson ``correlation`` of every two columns; null if one of them is constant.
 
-    One pass over all rows sums values and products. The values are first shifted by a typical one,
-    which changes no correlation but keeps the precision of a reading such as density, whose spread
-    is a thousandth of its size.
+    A first pass finds each column's mean and range, and a second sums values and products. These
+    are shifted by the mean, which keeps the precision of a reading such as density, whose spread is
+    a thousandth of its size. They are also scaled by a power of two, so that no square overflows.
     """
-    glimpse = complete.select(*columns).take(_ROWS_FOR_A_TYPICAL_VALUE)
-    typical = {name: median_low([row[name] for row in glimpse] or [0]) for name in columns}
-    shifted = complete.selectExpr(*[f"{c} - double('{typical[c]}') AS {c}" for c in columns])
+    ranges = complete.selectExpr(*[f"struct(min({c}), avg({c}), max({c}))" for c in columns])
+    shifted = complete.selectExpr(*map(_shifted_and_scaled, columns, ranges.first()))
     sums = shifted.selectExpr(
         "count(*) AS row_count",
         *[f"sum({name}) AS {name}" for name in columns],
@@ -121,7 +118,8 @@ def correlations(complete: DataFrame, columns: Sequence[str]) -> DataFrame:
     def correlation(a: str, b: str) -> float | None:
         if comoment(a, a) <= 0 or comoment(b, b) <= 0:
             return None
-        return max(-1.0, min(1.0, comoment(a, b) / comoment(a, a) ** 0.5 / comoment(b, b) ** 0.5))
+        found = comoment(a, b) / comoment(a, a) ** 0.5 / comoment(b, b) ** 0.5
+        return math.copysign(1, found) if abs(found) > 1 else found
 
     return local_rows(
         complete.sparkSession,
@@ -146,6 +144,15 @@ def bin_edges(complete: DataFrame, bins: int, rank_error: float = 0.0005) -> Dat
     )
 
 
+def _shifted_and_scaled(name: str, figures: Sequence[float]) -> str:
+    low, mean, high = figures
+    if low == high:
+        return f"0D AS {name}"
+    scale = math.ldexp(0.5, math.frexp(max(-low, high))[1])
+    shift = mean / scale if math.isfinite(mean) else (low / scale + high / scale) / 2
+    return f"{name} / double('{scale}') - double('{shift}') AS {name}"
+
+
 def _one_row_each(samples: DataFrame, datasets: Sequence[str]) -> DataFrame:
     single = samples.sparkSession.range(0, 1, 1, 1)
     return single.select(F.explode(F.lit(list(datasets))).alias("dataset"))
