@@ -21,15 +21,16 @@ _log = logging.getLogger(__name__)
 
 _DECISION_SCHEMA = (
     "version int, decided_at timestamp, incumbent string, incumbent_f1 double, "
-    "challenger_f1 double, promoted boolean"
+    "challenger_f1 double, promoted boolean, newest_saved_us bigint, newest_model_id bigint"
 )
 
 
 class ModelRegistry:
     """Retrained versions of the catalog's newest forest, and the decision on each.
 
-    The serving model is the last version recorded as promoted. The record is written after the
-    version was saved and loaded again, so a stop at any point leaves a usable model serving.
+    The serving model is the last version recorded as promoted, until the catalog gets a newer save
+    than it had then. The record is written after the version was saved and loaded again, so a stop
+    at any point leaves a usable model serving.
     """
 
     def __init__(self, spark: SparkSession, path: str, catalog: ForestCatalog):
@@ -42,9 +43,9 @@ class ModelRegistry:
 
     def serving(self) -> tuple[str, Forest]:
         """The name and the forest of the model in service."""
-        version = self.decisions.read().where("promoted").agg(F.max("version")).first()[0]
-        if version is not None:
-            return f"version {version}", load_forest(self.spark, self.model_path(version))
+        last = self.decisions.read().where("promoted").orderBy(F.desc("version")).first()
+        if last and (last.newest_saved_us, last.newest_model_id) >= self._newest_save():
+            return f"version {last.version}", load_forest(self.spark, self.model_path(last.version))
         forest = self.catalog.newest()
         return f"saved model {forest.model_id}", forest
 
@@ -54,7 +55,7 @@ class ModelRegistry:
         Returns the validation rows without their readings, with ``incumbent_prediction``,
         ``challenger_prediction`` and the decision as ``promoted``.
         """
-        name, incumbent = self.serving()
+        newest_save, (name, incumbent) = self._newest_save(), self.serving()
         version = self._next_version()
         save_forest(fit_forest(training, incumbent.size), self.model_path(version))
         challenger = load_forest(self.spark, self.model_path(version))
@@ -70,11 +71,16 @@ class ModelRegistry:
         incumbent_f1, challenger_f1 = map(f1.get, rivals)
         promoted = bool(f1) and challenger_f1 > incumbent_f1
         now = datetime.now(timezone.utc)
-        decision = (version, now, name, incumbent_f1, challenger_f1, promoted)
+        decision = (version, now, name, incumbent_f1, challenger_f1, promoted, *newest_save)
         self.decisions.append(local_rows(self.spark, [decision], _DECISION_SCHEMA))
         _log.info("Version %d %s %s.", version, "replaces" if promoted else "does not beat", name)
         return predicted.withColumn("promoted", F.lit(promoted))
 
+    def _newest_save(self) -> tuple[int, ...]:
+        """The time and the id of the catalog's newest usable save, or nothing."""
+        order = F.struct(F.unix_micros("saved_at"), "model_id")
+        return tuple(self.catalog.usable_saves().agg(F.max(order)).first()[0] or ())
+
     def _next_version(self) -> int:
         taken = matching_paths(self.spark, self.path, "version=*")
         return 1 + max((int(folder.rsplit("=", 1)[1]) for folder in taken), default=0)
