@@ -33,9 +33,8 @@ class LinearModel:
         return scored.withColumn("prediction", likeliest_class("probability"))
 
 
-def fit_linear(labelled: DataFrame, penalty: float = 1e-4, tolerance: float = 1e-3) -> LinearModel:
+def fit_linear(labelled: DataFrame, penalty: float = 1e-4) -> LinearModel:
     """A multinomial logistic regression. The slight ridge penalty keeps rare classes finite."""
-    cores = labelled.sparkSession.sparkContext.defaultParallelism
-    classifier = LogisticRegression(family="multinomial", regParam=penalty, tol=tolerance)
-    with training_set(labelled, cores, _ROWS_PER_TASK) as training:
+    classifier = LogisticRegression(family="multinomial", regParam=penalty)
+    with training_set(labelled, _ROWS_PER_TASK) as training:
         return LinearModel(classifier.fit(training.instances()), training.scaler, training.labels)

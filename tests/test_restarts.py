@@ -8,10 +8,9 @@ from gradewood.jobs.load import DeliveryTable
 from gradewood.jobs.promote import ModelRegistry
 from gradewood.jobs.score_files import FileScores
 from gradewood.jobs.upserts import CurrentPredictions, GradedSamples
-from gradewood.operators import tuning
-from gradewood.operators.training import fit_forest
+from gradewood.operators.training import grow_trees
 from gradewood.operators.training_set import NoTrainingRowsError
-from gradewood.operators.tuning import parameter_grid
+from gradewood.operators.tuning import STANDARD_GRID, parameter_grid
 from gradewood.plans import deliveries_sql, scoring_sql, updates_sql
 from gradewood.plans.inputs import usable_training, usable_validation
 from gradewood.schema import FEATURES
@@ -109,41 +108,38 @@ def fits(monkeypatch):
     """The size of every forest that gets fitted."""
     sizes = []
 
-    def recording(rows, size, share_of_cores):
+    def recording(rows, size):
         sizes.append(size)
-        return fit_forest(rows, size, share_of_cores)
+        return grow_trees(rows, size)
 
-    monkeypatch.setattr(tuning, "fit_forest", recording)
+    for module in ("training", "tuning"):
+        monkeypatch.setattr(f"gradewood.operators.{module}.grow_trees", recording)
     return sizes
 
 
 def test_search_resumes_with_the_missing_scores(spark, small_dir, tmp_path, fits):
     def run(rows, folder):
         fits.clear()
-        grid = parameter_grid([2, 4], [2, 3])
+        grid = parameter_grid([2, 4], [2])
         return search.search_grid(rows, ["sample_id"], str(tmp_path / folder), grid).scores
 
     rows = usable_training(spark, small_dir)
     unbroken = run(rows, "unbroken")
-    assert fits == [(4, 3)] * 3
-    with stopped_after(writes=2):
+    assert sorted(fits) == [(2, 2)] * 3 + [(4, 2)] * 3
+    with stopped_after(writes=4):
         run(rows, "stopped")
     assert_rows(run(rows.repartition(3), "stopped"), unbroken)
-    assert len(fits) == 1
+    assert len(fits) == 2
     assert_rows(run(rows, "stopped"), unbroken)
     assert len(fits) == 0
     run(rows.withColumn("ph", F.col("ph") + 1), "stopped")
-    assert len(fits) == 3
+    assert len(fits) == 6
 
 
-def test_separate_fits_score_as_cuts_of_the_deepest(spark, small_dir, tmp_path, fits):
-    rows, grid = usable_training(spark, small_dir), parameter_grid([4], [2, 4])
-    shared, separate = (
-        search.search_grid(rows, ["sample_id"], f"{tmp_path}/{share}", grid, 2, share_trees=share)
-        for share in (True, False)
-    )
-    assert_rows(shared.scores, separate.scores)
-    assert len(fits) == 2 + 4
+def test_the_standard_search_makes_eighteen_fits_and_one_refit(spark, awkward_dir, tmp_path, fits):
+    rows = usable_training(spark, awkward_dir)
+    result = search.tune_and_save(rows, ["sample_id"], f"{tmp_path}/model")
+    assert sorted(fits[:-1]) == sorted(STANDARD_GRID * 3) and fits[18:] == [result.best]
 
 
 def test_search_needs_rows_in_every_fold(spark, small_dir, tmp_path):
@@ -164,3 +160,10 @@ def test_only_a_recorded_better_model_goes_into_service(spark, awkward_dir, cata
     assert registry.serving()[0] == "version 2"
     won, tied = sorted(registry.decisions.read().collect())
     assert won.incumbent_f1 < won.challenger_f1 == tied.incumbent_f1 == tied.challenger_f1
+
+    later = F.expr("saved_at + if(model_id = 5, INTERVAL 9 DAYS, INTERVAL 0 DAYS)")
+    resaved = ForestCatalog(catalog.models.withColumn("saved_at", later), catalog.nodes)
+    registry = ModelRegistry(spark, str(tmp_path), resaved)
+    assert registry.serving()[0] == "saved model 5"
+    assert registry.challenge(training, validation).first().promoted
+    assert registry.serving()[0] == "version 4"

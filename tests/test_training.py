@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
@@ -16,7 +17,7 @@ from gradewood.operators import training
 from gradewood.operators.baseline import fit_linear
 from gradewood.operators.features import with_fold
 from gradewood.operators.importance import gini_importance
-from gradewood.operators.scoring import predict_with_cuts, score
+from gradewood.operators.scoring import score
 from gradewood.operators.training_set import NoTrainingRowsError, training_set
 from gradewood.operators.tuning import parameter_grid
 from gradewood.plans.inputs import usable_training, usable_validation
@@ -37,22 +38,19 @@ def unseen(spark, medium_dir):
     return usable_validation(spark, medium_dir).select("sample_id", *FEATURES)
 
 
-def test_batches_of_trees_vote_together_as_they_do_in_mllib(spark, labelled, unseen):
+def test_the_trees_vote_as_they_do_in_mllib(spark, labelled, unseen):
     size, features = ForestSize(num_trees=7, max_depth=11), ["density", "ph", "alcohol"]
-    with training_set(labelled, tasks=1, rows_per_task=1) as rows:
-        trees = training.ForestGrower(rows, size, cores=3).grow(features)
-    assert [batch.getNumTrees for batch in trees.batches] == [3, 2, 2]
+    with training.forest_training_set(labelled) as rows:
+        trees = training.grow_trees(rows, size, features)
+    assert (trees.model.getNumTrees, trees.model.getSeed()) == (7, 42)
 
     vectors = unseen.withColumn("features", array_to_vector(trees.scaler.column(features)))
-    votes = [
-        np.array([row.rawPrediction for row in sorted(batch.transform(vectors).collect())])
-        for batch in trees.batches
-    ]
-    assert not np.allclose(votes[1], votes[2])
+    transformed = sorted(trees.model.transform(vectors).collect())
+    votes = np.array([row.rawPrediction for row in transformed])
     forest = trees.to_forest(spark)
     scored = sorted(score(unseen, forest, ["raw_prediction"]).collect())
     by_label = np.array([row.raw_prediction for row in scored])
-    assert by_label[:, trees.labels] == pytest.approx(sum(votes))
+    assert by_label[:, trees.labels] == pytest.approx(votes)
     assert by_label.sum(axis=1) == pytest.approx(size.num_trees)
     ranked = gini_importance(forest.nodes, [], features)
     assert_rows(ranked.drop("importance_rank"), trees.importances().items())
@@ -73,17 +71,22 @@ def test_ids_order_and_layout_do_not_change_the_forest(labelled):
 def test_many_copies_of_a_row_are_kept_and_spread(labelled):
     copies = labelled.limit(1).withColumn("copy", F.explode(F.expr("sequence(1, 20001)")))
     rows = labelled.union(copies.drop("copy"))
-    with training_set(rows, tasks=8, rows_per_task=1000) as laid_out:
+    with training_set(rows, rows_per_task=2700) as laid_out:
         assert_rows(laid_out.rows, rows.select(laid_out.rows.columns))
         sizes = [row[1] for row in laid_out.rows.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 8 and max(sizes) < 2 * min(sizes)
     assert not laid_out.rows.is_cached
 
 
-def test_a_cut_forest_predicts_as_one_grown_to_that_depth(labelled, unseen):
-    deep = training.fit_forest(labelled, SIZE._replace(max_depth=8))
-    cut = predict_with_cuts(unseen, deep, [SIZE], merge_leaves=True).drop(*ForestSize._fields)
-    assert_rows(cut, score(unseen, training.fit_forest(labelled, SIZE)))
+def test_the_number_of_cores_does_not_change_the_forest(spark, medium_dir, monkeypatch, settings):
+    monkeypatch.setattr(training, "_ROWS_PER_TASK", 700)
+    forests = []
+    for cores in (2, 4, 8):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        settings({"spark.sql.shuffle.partitions": cores, "spark.sql.files.minPartitionNum": cores})
+        forest = training.fit_forest(usable_training(spark, medium_dir), ForestSize(20, 10))
+        forests.append((forest.scaler, sorted(forest.nodes.collect())))
+    assert forests[0] == forests[1] == forests[2]
 
 
 def test_the_search_scores_sizes_much_as_the_cross_validator_does(spark, medium_dir, tmp_path):
