@@ -12,7 +12,7 @@ from gradewood.functions.scaler import Scaler
 from gradewood.functions.trees import TIE_TOLERANCE, Trees
 from gradewood.schema import FEATURES
 
-# What one task may have to hold of forests. Larger ones are walked by joins instead.
+# What one task may have to hold of forests. A larger one is applied group by group.
 MAX_BROADCAST_BYTES = 256 * 2**20
 
 
@@ -72,15 +72,34 @@ class Forest:
         trees = Trees.from_nodes(self.nodes.toArrow())
         return self.nodes.sparkSession.sparkContext.broadcast(tuple(trees))
 
+    @cached_property
+    def groups(self) -> dict[int, "Forest"]:
+        """Runs of whole trees that each fit in a task, by the number of their first tree.
+
+        A tree that does not fit alone is a group of its own.
+        """
+        firsts, held = [], 0
+        for tree_no, nodes in sorted(self.nodes.groupBy("tree_no").count().collect()):
+            if not firsts or not fits_in_task(held + nodes, self.num_classes):
+                firsts.append(tree_no)
+                held = 0
+            held += nodes
+        ends = [*firsts[1:], self.size.num_trees]
+        return {first: self._trees_from(first, end) for first, end in zip(firsts, ends)}
+
     def first_trees(self, count: int) -> "Forest":
         """The forest without the trees from number ``count`` on."""
-        size = self.size._replace(num_trees=min(count, self.size.num_trees))
-        return replace(self, nodes=self.nodes.where(F.col("tree_no") < count), size=size)
+        return self._trees_from(0, min(count, self.size.num_trees))
 
     def id_column(self) -> Column:
         """The forest's id as a ``model_id`` column."""
         return F.lit(self.model_id).cast("bigint").alias("model_id")
 
+    def _trees_from(self, first: int, end: int) -> "Forest":
+        nodes = self.nodes.where(F.col("tree_no").between(first, end - 1))
+        nodes = nodes.withColumn("tree_no", F.col("tree_no") - first)
+        return replace(self, nodes=nodes, size=self.size._replace(num_trees=end - first))
+
 
 def class_shares(counts: str) -> Column:
     """An array of class counts divided by its sum."""

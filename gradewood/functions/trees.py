@@ -86,21 +86,18 @@ class Trees(NamedTuple):
             votes += _pick(self.shares, leaves)
         return votes
 
-    def cut_probabilities(
-        self, z: np.ndarray, sizes: Sequence[tuple[int, int]], merge_leaves: bool
-    ) -> list[np.ndarray]:
-        """Probabilities of the forest cut to each (trees, depth), from a single descent."""
-        depths = {depth for _, depth in sizes}
-        shares = {d: self._merged_shares(d) if merge_leaves else self.shares for d in depths}
-        votes = dict.fromkeys(depths, 0.0)
-        found = {}
+    def cut_votes(self, z: np.ndarray, sizes: Sequence[tuple[int, int]]) -> list[np.ndarray]:
+        """The votes of the forest cut to each (trees, depth), from a single descent."""
+        nothing = np.zeros((len(z), self.shares.shape[1]))
+        votes = {depth: nothing.copy() for _, depth in sizes}
+        found = dict.fromkeys(sizes, nothing)
         for tree in range(self.num_trees):
             path = list(self.path(tree, z))
-            for depth in depths:
-                votes[depth] += _pick(shares[depth], path[min(depth, self.depth)])
+            for depth in votes:
+                votes[depth] += _pick(self.shares, path[min(depth, self.depth)])
             for num_trees, depth in sizes:
                 if tree + 1 == min(num_trees, self.num_trees):
-                    found[num_trees, depth] = votes[depth] / (tree + 1)
+                    found[num_trees, depth] = votes[depth].copy()
         return [found[size] for size in sizes]
 
     def credits(self, z: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -140,19 +137,6 @@ class Trees(NamedTuple):
         """The positions of the leaves."""
         return np.flatnonzero(self.left == np.arange(len(self.left)))
 
-    def _merged_shares(self, depth: int) -> np.ndarray:
-        """Shares after cutting at ``depth`` and merging sibling leaves that predict one class."""
-        winner = self.shares.argmax(axis=1)
-        unanimous = np.ones(len(winner), bool)
-        for splits in reversed(self.splits_by_level[:depth]):
-            left, right = self.left[splits], self.left[splits] + 1
-            unanimous[splits] = unanimous[left] & unanimous[right] & (winner[left] == winner[right])
-        shares = self.shares.copy()
-        for splits in self.splits_by_level[:depth]:
-            merged = splits[unanimous[splits]]
-            shares[self.left[merged]] = shares[self.left[merged] + 1] = shares[merged]
-        return shares
-
 
 def likeliest(probability: np.ndarray) -> np.ndarray:
     """The lowest class of each row that ties with its highest probability."""

@@ -12,8 +12,8 @@ from gradewood.functions.arrow import matrix_of_columns
 from gradewood.functions.samples import name_at
 from gradewood.functions.scaler import Scaler
 from gradewood.functions.trees import Trees
-from gradewood.operators.join_walk import JoinWalk
-from gradewood.operators.scoring import forest_column, score, score_batch
+from gradewood.operators.scoring import TreeSums, forest_column, score, score_batch, sum_over_groups
+from gradewood.sources.folders import materialise
 
 # Nodes times samples that one step of the partial dependence holds in memory.
 _CELLS_PER_STEP = 2**26
@@ -34,13 +34,11 @@ def contributions(rows: DataFrame, forest: Forest) -> DataFrame:
             "contributions": trees.credits(z, classes) / trees.num_trees,
         }
 
-    if forest.is_broadcastable:
-        fields = dict.fromkeys(["prediction", "confidence", "baseline"], "double")
-        explanation = forest_column(forest, explain, fields | {"contributions": "array<double>"})
-        explained = rows.withColumn("_explanation", explanation)
-    else:
-        explained = JoinWalk(rows, forest).explanations()
-    return explained.select(*rows.columns, "_explanation.*")
+    if not forest.is_broadcastable:
+        return _contributions_by_groups(rows, forest)
+    fields = dict.fromkeys(["prediction", "confidence", "baseline"], "double")
+    explanation = forest_column(forest, explain, fields | {"contributions": "array<double>"})
+    return rows.withColumn("_explanation", explanation).select(*rows.columns, "_explanation.*")
 
 
 def partial_dependence(complete: DataFrame, forest: Forest, z_values: Sequence[float]) -> DataFrame:
@@ -68,6 +66,27 @@ def partial_dependence(complete: DataFrame, forest: Forest, z_values: Sequence[f
     )
 
 
+def _contributions_by_groups(rows: DataFrame, forest: Forest) -> DataFrame:
+    """Predict with all groups of trees first, and then let each explain that prediction."""
+
+    def of_batch(trees: Trees, z: np.ndarray, prediction: np.ndarray) -> np.ndarray:
+        classes = np.nan_to_num(prediction).astype(np.int64)
+        at_roots = trees.shares[: trees.num_trees].sum(axis=0)[classes]
+        return np.column_stack([at_roots, trees.credits(z, classes)])
+
+    width, num_trees = len(forest.features), forest.size.num_trees
+    step = "shares[int(prediction)] - parent_shares[int(prediction)]"
+    of_visit = ["if(depth = 0, shares[int(prediction)], 0)"]
+    of_visit += [f"if(parent_feature_no = {number}, {step}, 0)" for number in range(width)]
+    scored = materialise(score(rows, forest, ["prediction", "confidence"]))
+    summed = sum_over_groups(scored, forest, lambda _: TreeSums(of_batch, of_visit), ["prediction"])
+    return summed.selectExpr(
+        *scored.columns,
+        f"_sums[0] / {num_trees} AS baseline",
+        f"transform(slice(_sums, 2, {width}), credit -> credit / {num_trees}) AS contributions",
+    )
+
+
 def _grade_sums_by_reach(rows: DataFrame, forest: Forest, z_values: Sequence[float]) -> DataFrame:
     """Sum expected grades without scoring any altered row.
 

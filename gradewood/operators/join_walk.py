@@ -1,6 +1,6 @@
-"""Sends samples down a forest that is too large to broadcast, with one join per tree level.
+"""Sends samples down a single tree that is too large to broadcast, with one join per level.
 
-Neither the forest nor the samples ever gather in one place. The upper levels, where a few nodes see
+Neither the tree nor the samples ever gather in one place. The upper levels, where a few nodes see
 all samples, are small and are broadcast. Below them the nodes are many, so they spread the samples
 well, and adaptive execution splits the partitions of those that are still busy.
 """
@@ -8,108 +8,61 @@ well, and adaptive execution splits the partitions of those that are still busy.
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradewood.forest import Forest, ForestSize, class_shares, fits_in_task, likeliest_class
+from gradewood.forest import Forest, class_shares, fits_in_task
 from gradewood.functions.samples import is_complete
 from gradewood.sources.folders import materialise
 
-_NODE_KEY = ["tree_no", "node_no"]
 
-
-class JoinWalk:
-    """Every node that each complete row visits, and what can be derived from that."""
-
-    def __init__(self, rows: DataFrame, forest: Forest):
-        self.forest = forest
-        self.rows = materialise(rows.withColumn("_row", F.monotonically_increasing_id()))
-        self.visits = self._visit_levels()
-
-    def scores(self) -> DataFrame:
-        """The rows with a struct ``_score`` of votes, probabilities, prediction and confidence."""
-        outputs = F.struct("raw_prediction", "probability", "prediction", "confidence")
-        return self._attach(self._scores().select("_row", outputs.alias("_score")))
-
-    def cut_predictions(self, sizes: Sequence[ForestSize]) -> DataFrame:
-        """The rows with ``_predictions`` by the forest cut to each of the sizes."""
-        means = []
-        for at, (num_trees, depth) in enumerate(sizes):
-            stops = f"tree_no < {num_trees} AND (depth = {depth} OR depth < {depth} AND is_leaf)"
-            means.append(self._per_class(f"avg(if({stops}, shares[{{}}], NULL))").alias(f"p{at}"))
-        predictions = F.array(*[likeliest_class(f"p{at}") for at in range(len(sizes))])
-        cuts = self.visits.groupBy("_row").agg(*means)
-        return self._attach(cuts.select("_row", predictions.alias("_predictions")))
-
-    def explanations(self) -> DataFrame:
-        """The rows with a struct ``_explanation`` of prediction, baseline and contributions."""
-        trees = self.forest.size.num_trees
-        step = "shares[int(prediction)] - parent_shares[int(prediction)]"
-        credits = ", ".join(
-            f"sum(if(parent_feature_no = {feature_no}, {step}, 0)) / {trees}"
-            for feature_no in range(len(self.forest.features))
-        )
-        explained = (
-            self.visits.join(self._scores(), "_row")
-            .groupBy("_row", "prediction", "confidence")
-            .agg(
-                F.expr("avg(if(depth = 0, shares[int(prediction)], NULL)) AS baseline"),
-                F.expr(f"array({credits}) AS contributions"),
-            )
-        )
-        outputs = F.struct("prediction", "confidence", "baseline", "contributions")
-        return self._attach(explained.select("_row", outputs.alias("_explanation")))
-
-    def _visit_levels(self) -> DataFrame:
-        forest = self.forest
-        walkers = self.rows.where(is_complete(forest.features)).select(
+def sum_along_paths(
+    rows: DataFrame, tree: Forest, terms: Sequence[str], carried: Sequence[str], name: str
+) -> DataFrame:
+    """Add an array with the sum of each term over the nodes that a complete row visits.
+
+    Args:
+        terms: SQL over a node's ``depth``, ``is_leaf`` and class ``shares``, the ``parent_shares``
+            and ``parent_feature_no`` of the node before it, and the row's ``carried`` columns.
+    """
+    rows = materialise(rows.withColumn("_row", F.monotonically_increasing_id()))
+    sums = F.array(*[F.sum(F.expr(term)) for term in terms])
+    sums = _visits(rows, tree, carried).groupBy("_row").agg(sums.alias(name))
+    return rows.join(sums, "_row", "left").drop("_row")
+
+
+def _visits(rows: DataFrame, tree: Forest, carried: Sequence[str]) -> DataFrame:
+    walkers = rows.where(is_complete(tree.features)).select(
+        "_row",
+        *carried,
+        tree.scaler.column(tree.features).alias("z"),
+        F.expr("0 AS node_no"),
+        F.expr("CAST(NULL AS int) AS parent_feature_no"),
+        F.expr("CAST(NULL AS array<double>) AS parent_shares"),
+    )
+    levels = []
+    for depth, nodes in enumerate(_node_levels(tree)):
+        is_small = fits_in_task(nodes.count(), tree.num_classes)
+        sized = nodes.hint("broadcast" if is_small else "merge")
+        level = materialise(walkers.join(sized, "node_no"))
+        levels.append(level.withColumn("depth", F.lit(depth)))
+        walkers = level.where("feature_no >= 0").selectExpr(
             "_row",
-            forest.scaler.column(forest.features).alias("z"),
-            F.expr(f"explode(sequence(0, {forest.size.num_trees - 1})) AS tree_no"),
-            F.expr("0 AS node_no"),
-            F.expr("CAST(NULL AS int) AS parent_feature_no"),
-            F.expr("CAST(NULL AS array<double>) AS parent_shares"),
-        )
-        levels = []
-        for depth, nodes in enumerate(self._node_levels()):
-            is_small = fits_in_task(nodes.count(), forest.num_classes)
-            sized = nodes.hint("broadcast" if is_small else "merge")
-            level = materialise(walkers.join(sized, _NODE_KEY))
-            levels.append(level.withColumn("depth", F.lit(depth)))
-            walkers = level.where("feature_no >= 0").selectExpr(
-                "_row",
-                "z",
-                "tree_no",
-                "if(get(z, feature_no) <= threshold, left_no, right_no) AS node_no",
-                "feature_no AS parent_feature_no",
-                "shares AS parent_shares",
-            )
-        return reduce(DataFrame.union, levels).withColumn("is_leaf", F.col("feature_no") < 0)
-
-    def _node_levels(self) -> Iterator[DataFrame]:
-        """The roots with their class ``shares``, then their children, and so on."""
-        nodes = self.forest.nodes.withColumn("shares", class_shares("class_counts"))
-        nodes = nodes.drop("class_counts")
-        level = materialise(nodes.where("node_no = 0"))
-        while not level.isEmpty():
-            yield level
-            children = level.selectExpr("tree_no", "explode(array(left_no, right_no)) AS node_no")
-            level = materialise(nodes.join(children.where("node_no >= 0"), _NODE_KEY))
-
-    def _scores(self) -> DataFrame:
-        votes = self._per_class("sum(shares[{}])").alias("raw_prediction")
-        probability = F.expr(f"transform(raw_prediction, v -> v / {self.forest.size.num_trees})")
-        return (
-            self.visits.where("is_leaf")
-            .groupBy("_row")
-            .agg(votes)
-            .withColumn("probability", probability)
-            .withColumn("prediction", likeliest_class("probability"))
-            .withColumn("confidence", F.expr("probability[int(prediction)]"))
+            *carried,
+            "z",
+            "if(get(z, feature_no) <= threshold, left_no, right_no) AS node_no",
+            "feature_no AS parent_feature_no",
+            "shares AS parent_shares",
         )
-
-    def _per_class(self, template: str) -> Column:
-        return F.expr(f"array({', '.join(map(template.format, range(self.forest.num_classes)))})")
-
-    def _attach(self, results: DataFrame) -> DataFrame:
-        return self.rows.join(results, "_row", "left").drop("_row")
+    return reduce(DataFrame.union, levels).withColumn("is_leaf", F.col("feature_no") < 0)
+
+
+def _node_levels(tree: Forest) -> Iterator[DataFrame]:
+    """The root with its class ``shares``, then its children, and so on."""
+    nodes = tree.nodes.withColumn("shares", class_shares("class_counts"))
+    nodes = nodes.drop("tree_no", "class_counts")
+    level = materialise(nodes.where("node_no = 0"))
+    while not level.isEmpty():
+        yield level
+        children = level.selectExpr("explode(array(left_no, right_no)) AS node_no")
+        level = materialise(nodes.join(children.where("node_no >= 0"), "node_no"))

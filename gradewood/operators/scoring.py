@@ -1,22 +1,25 @@
 """Applying forests to samples.
 
 A forest of checked size is broadcast and applied to Arrow batches where the rows lie, without a
-shuffle. A larger one is walked by joins. Rows with a missing or non-finite reading get nulls.
+shuffle. A larger one is applied in the same way, one group of trees after another. Rows with a
+missing or non-finite reading get nulls.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradewood.forest import Forest, ForestSize, fits_in_task
+from gradewood.forest import Forest, ForestSize, fits_in_task, likeliest_class
 from gradewood.functions.arrow import lists_of_matrix, matrix_of_columns, runs_of_equal_rows
 from gradewood.functions.samples import is_complete, is_hit, learnable_label, row_count
 from gradewood.functions.trees import Trees, likeliest
-from gradewood.operators.join_walk import JoinWalk
+from gradewood.operators.join_walk import sum_along_paths
+from gradewood.sources.folders import materialise
 
 OUTPUT_TYPES = {
     "raw_prediction": "array<double>",
@@ -30,13 +33,29 @@ DISAGREEMENT_SCHEMA = (
 )
 
 
+class TreeSums(NamedTuple):
+    """Figures of a row that add up over trees, stated for both ways of walking them.
+
+    Attributes:
+        of_batch: computes them for a group of trees, as in :func:`forest_column`.
+        of_visit: what each node on a path adds to them, as in :func:`sum_along_paths`.
+    """
+
+    of_batch: Callable[..., np.ndarray]
+    of_visit: Sequence[str]
+
+
 def forest_column(
     forest: Forest,
-    compute: Callable[[Trees, np.ndarray], Mapping[str, np.ndarray]],
+    compute: Callable[..., Mapping[str, np.ndarray]],
     fields: Mapping[str, str],
+    carried: Sequence[str] = (),
 ) -> Column:
-    """A struct of ``fields`` that ``compute`` derives from the trees and a standardised batch."""
-    shared, scaler = forest.broadcast, forest.scaler
+    """A struct of ``fields`` that ``compute`` derives from the trees and a standardised batch.
+
+    It also gets the batch's values of any ``carried`` columns of doubles.
+    """
+    shared, scaler, width = forest.broadcast, forest.scaler, len(forest.features)
 
     @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in fields.items()))
     def apply_forest(*columns: pa.Array) -> pa.Array:
@@ -44,12 +63,33 @@ def forest_column(
         incomplete = pa.array(~np.isfinite(readings).all(axis=1))
         # Adjacent copies compress so well that one split can hold a great many. One is scored.
         distinct, run_no = runs_of_equal_rows(readings)
-        results = compute(Trees(*shared.value), scaler.matrix(distinct))
+        z = scaler.matrix(distinct[:, :width])
+        results = compute(Trees(*shared.value), z, *distinct[:, width:].T)
         values = [results[name][run_no] for name in fields]
         arrays = [lists_of_matrix(v) if v.ndim == 2 else pa.array(v) for v in values]
         return pa.StructArray.from_arrays(arrays, list(fields), mask=incomplete)
 
-    return apply_forest(*forest.features)
+    return apply_forest(*forest.features, *carried)
+
+
+def sum_over_groups(
+    rows: DataFrame, forest: Forest, sums: Callable[[int], TreeSums], carried: Sequence[str] = ()
+) -> DataFrame:
+    """Add the array ``_sums`` for a forest of any size, with one pass for each group of trees.
+
+    The rows and their running sums are stored between passes, so a task holds one group at a time.
+
+    Args:
+        sums: what to add up, given the number of a group's first tree.
+    """
+    for first_tree, group in forest.groups.items():
+        if first_tree:
+            rows = _with_sums(materialise(rows), group, sums(first_tree), carried, "_more")
+            rows = rows.withColumn("_sums", F.zip_with("_sums", "_more", lambda a, b: a + b))
+            rows = rows.drop("_more")
+        else:
+            rows = _with_sums(rows, group, sums(first_tree), carried, "_sums")
+    return rows
 
 
 def score_batch(trees: Trees, z: np.ndarray) -> dict[str, np.ndarray]:
@@ -100,27 +140,28 @@ def predict_with_each(rows: DataFrame, forests: Sequence[Forest]) -> DataFrame:
     return reduce(DataFrame.union, passes)
 
 
-def predict_with_cuts(
-    rows: DataFrame, forest: Forest, sizes: Sequence[ForestSize], merge_leaves: bool = False
-) -> DataFrame:
+def predict_with_cuts(rows: DataFrame, forest: Forest, sizes: Sequence[ForestSize]) -> DataFrame:
     """The rows once for each ``num_trees`` and ``max_depth``, predicted by the forest so cut.
 
-    The cut forest has the first trees, and a row stops after ``max_depth`` splits. With
-    ``merge_leaves``, sibling leaves that predict one class are then merged, as MLlib does with the
-    trees it grows; that needs a forest that can be broadcast, unless nothing is cut off the trees.
+    The cut forest has the first trees, and a row stops after ``max_depth`` splits.
     """
-    cuts = [tuple(size) for size in sizes]
+    cuts, classes = [tuple(size) for size in sizes], forest.num_classes
+    voters = [min(num_trees, forest.size.num_trees) for num_trees, _ in cuts]
 
     def predict(trees: Trees, z: np.ndarray) -> dict[str, np.ndarray]:
-        classes = [likeliest(p) for p in trees.cut_probabilities(z, cuts, merge_leaves)]
-        return {"predictions": np.column_stack(classes).astype(float)}
+        found = [likeliest(votes / n) for votes, n in zip(trees.cut_votes(z, cuts), voters)]
+        return {"predictions": np.column_stack(found).astype(float)}
 
-    must_merge = merge_leaves and any(depth < forest.size.max_depth for _, depth in cuts)
-    if forest.is_broadcastable or must_merge:
+    if forest.is_broadcastable:
         result = forest_column(forest, predict, {"predictions": "array<double>"})
         predicted = rows.withColumn("_predictions", result["predictions"])
     else:
-        predicted = JoinWalk(rows, forest).cut_predictions(sizes)
+        voted = sum_over_groups(rows, forest, lambda first: _cut_votes(cuts, classes, first))
+        found = [
+            likeliest_class(f"transform(slice(_sums, {at * classes + 1}, {classes}), v -> v / {n})")
+            for at, n in enumerate(voters)
+        ]
+        predicted = voted.withColumn("_predictions", F.array(*found))
     triples = ", ".join(f"{t}, {d}, _predictions[{at}]" for at, (t, d) in enumerate(cuts))
     long = f"stack({len(cuts)}, {triples}) AS (num_trees, max_depth, prediction)"
     return predicted.selectExpr(*rows.columns, long)
@@ -139,10 +180,40 @@ def disagreement(samples: DataFrame, old: Forest, new: Forest) -> DataFrame:
 
 
 def _with_score(rows: DataFrame, forest: Forest, outputs: Sequence[str]) -> DataFrame:
-    if not forest.is_broadcastable:
-        return JoinWalk(rows, forest).scores()
-    fields = {name: OUTPUT_TYPES[name] for name in outputs}
-    return rows.withColumn("_score", forest_column(forest, score_batch, fields))
+    if forest.is_broadcastable:
+        fields = {name: OUTPUT_TYPES[name] for name in outputs}
+        return rows.withColumn("_score", forest_column(forest, score_batch, fields))
+    at_leaves = [f"if(is_leaf, shares[{label}], 0)" for label in range(forest.num_classes)]
+    voted = sum_over_groups(rows, forest, lambda _: TreeSums(Trees.votes, at_leaves))
+    probability = f"transform(_sums, v -> v / {forest.size.num_trees})"
+    prediction = likeliest_class(probability)
+    everything = F.struct(
+        F.col("_sums").alias("raw_prediction"),
+        F.expr(probability).alias("probability"),
+        prediction.alias("prediction"),
+        F.get(F.expr(probability), prediction.cast("int")).alias("confidence"),
+    )
+    return voted.withColumn("_score", everything).drop("_sums")
+
+
+def _with_sums(
+    rows: DataFrame, group: Forest, sums: TreeSums, carried: Sequence[str], name: str
+) -> DataFrame:
+    if not group.is_broadcastable:
+        return sum_along_paths(rows, group, sums.of_visit, carried, name)
+    fields = {"sums": "array<double>"}
+    result = forest_column(group, lambda *batch: {"sums": sums.of_batch(*batch)}, fields, carried)
+    return rows.withColumn(name, result["sums"])
+
+
+def _cut_votes(cuts: Sequence[tuple[int, int]], classes: int, first_tree: int) -> TreeSums:
+    """The votes of one group of trees under each cut, end to end."""
+    own = [(num_trees - first_tree, depth) for num_trees, depth in cuts]
+    stops = [f"{trees} > 0 AND (depth = {d} OR depth < {d} AND is_leaf)" for trees, d in own]
+    return TreeSums(
+        lambda trees, z: np.hstack(trees.cut_votes(z, own)),
+        [f"if({stop}, shares[{label}], 0)" for stop in stops for label in range(classes)],
+    )
 
 
 def _groups_that_fit(forests: Sequence[Forest]) -> list[list[Forest]]:

@@ -1,6 +1,7 @@
-"""Applying and explaining saved forests, by broadcast and by joins."""
+"""Applying and explaining saved forests, whole, in groups of trees and by joins."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -9,12 +10,14 @@ from gradewood import forest
 from gradewood.jobs.score import score_samples
 from gradewood.operators import importance
 from gradewood.operators.features import usable
+from gradewood.operators.scoring import score
 from gradewood.plans import scoring, scoring_sql, updates, updates_sql
-from gradewood.schema import FEATURES
+from gradewood.schema import FEATURES, STORED_CLASSES
 from gradewood.sources.catalog import ForestCatalog, NoUsableModelError
+from gradewood.sources.folders import materialise
 from gradewood.sources.tables import local_rows, read_table
 from tests import by_hand, made_up
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, plan_of
 
 
 @pytest.mark.parametrize(
@@ -33,11 +36,42 @@ from tests.compare import assert_matches_sql, assert_rows
 def test_a_forest_too_large_to_broadcast_gives_the_same(
     spark, awkward_dir, monkeypatch, query, sql
 ):
-    monkeypatch.setattr(forest, "MAX_BROADCAST_BYTES", 500)
-    assert not ForestCatalog.read(spark, awkward_dir).newest().is_broadcastable
+    """The largest tree does not fit even alone, and the others fit in groups."""
+    nodes = made_up.model_tables()["model_nodes"]
+    largest = max(Counter((node["model_id"], node["tree_no"]) for node in nodes).values())
+    monkeypatch.setattr(forest, "MAX_BROADCAST_BYTES", largest * (STORED_CLASSES + 4) * 8 - 1)
+    groups = ForestCatalog.read(spark, awkward_dir).newest().groups.values()
+    assert {group.is_broadcastable for group in groups} == {True, False}
     assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
 
 
+def test_a_tree_whose_levels_cannot_be_broadcast_gives_the_same(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(forest, "MAX_BROADCAST_BYTES", 500)
+    trees = ForestCatalog.read(spark, awkward_dir).newest().first_trees(2)
+    rows = score(usable(read_table(spark, awkward_dir, "test_samples")), trees).collect()
+    assert [row.prediction for row in rows] == list(map(by_hand.predictor(trees), rows))
+
+
+def test_groups_of_trees_neither_shuffle_nor_multiply_the_rows(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(forest, "MAX_BROADCAST_BYTES", 20_000)
+    stored = []
+
+    def recording(rows):
+        stored.append((plan_of(rows), rows.count()))
+        return materialise(rows)
+
+    monkeypatch.setattr("gradewood.operators.scoring.materialise", recording)
+    saved = ForestCatalog.read(spark, awkward_dir).newest()
+    samples = read_table(spark, awkward_dir, "test_samples")
+    scored = score(samples, saved)
+    assert 1 < len(saved.groups) == len(stored) + 1 < saved.size.num_trees / 2
+    for plan, count in [*stored, (plan_of(scored), scored.count())]:
+        assert "Exchange" not in plan and count == samples.count()
+    for name in ("forest_score", "forest_size_curve", "prediction_contributions"):
+        result = getattr(scoring, name)(spark, awkward_dir)
+        assert_matches_sql(result, getattr(scoring_sql, name.upper()), awkward_dir)
+
+
 def test_catalog_orders_by_time_then_id_and_passes_over_saves_without_nodes(spark, awkward_dir):
     catalog = ForestCatalog.read(spark, awkward_dir)
     assert [saved.model_id for saved in catalog.forests()] == [7, 5, 3]
