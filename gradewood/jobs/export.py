@@ -1,21 +1,32 @@
-"""The prediction log as text: a report for each model, or a listing of every row."""
+"""Handing things to others: the prediction log as text, and saved forests as MLlib pipelines."""
+
+import logging
 
 from pyspark.sql import DataFrame
 
 from gradewood.functions.text import fixed_width, heading
 from gradewood.operators import reports
 from gradewood.operators.metrics import confusion_cells, judged
+from gradewood.sources.catalog import ForestCatalog
 from gradewood.sources.folders import materialise
+from gradewood.sources.mllib_export import write_pipeline
 from gradewood.sources.text import write_listing, write_pages
 
+_log = logging.getLogger(__name__)
+
 LISTED_COLUMNS = ("prediction_id", "model_tag", "label", "prediction")
 
+# A logged label can be any integer, so the report of a tag shows only its first labels and cells.
+REPORT_LABELS, REPORT_CELLS = 10, 50
+
 
 def write_score_reports(log: DataFrame, path: str) -> DataFrame:
     """Write the scoring report of every tag in place of earlier ones, and return their lines."""
     by, rows = ["model_tag"], judged(log)
     cells = materialise(confusion_cells(rows, by))
-    lines = reports.score_report(cells, rows, by, ["label", "prediction"], ["prediction_id"])
+    lines = reports.score_report(
+        cells, rows, by, ["label", "prediction"], ["prediction_id"], REPORT_LABELS, REPORT_CELLS
+    )
     lines = materialise(lines)
     write_pages(lines, "model_tag", reports.reading_order(reports.SCORE_SECTIONS), path)
     return lines
@@ -26,3 +37,17 @@ def write_prediction_listing(log: DataFrame, path: str) -> DataFrame:
     lines = log.withColumn("line_text", fixed_width(LISTED_COLUMNS))
     write_listing(lines, heading(LISTED_COLUMNS), path)
     return lines
+
+
+def write_pipelines(catalog: ForestCatalog, path: str) -> dict[int, str]:
+    """Export every forest to ``<path>/model-<id>`` and return those folders by id.
+
+    The saves that have no nodes are named in a warning.
+    """
+    for save in catalog.saves().where("NOT has_nodes").select("model_id").collect():
+        _log.warning("Saved model %d has no nodes and cannot be exported.", save.model_id)
+    folders = {}
+    for forest in catalog.forests():
+        folders[forest.model_id] = f"{path}/model-{forest.model_id}"
+        write_pipeline(forest, folders[forest.model_id])
+    return folders
