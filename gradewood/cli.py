@@ -1,4 +1,4 @@
-"""Train a forest on semicolon-delimited files, score such files, or run a ready-made query."""
+"""Train a forest on delimited files, score or grade such files, or run a ready-made query."""
 
 import argparse
 import inspect
@@ -9,10 +9,12 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from gradewood.forest import IncompleteModelError
+from gradewood.forest import Forest, IncompleteModelError
+from gradewood.jobs.predict import predict
 from gradewood.jobs.score import score_and_report
 from gradewood.jobs.train import train
 from gradewood.operators.features import NUM_FOLDS
+from gradewood.operators.parsing import ACCEPTED, REJECTED
 from gradewood.operators.training_set import NoTrainingRowsError
 from gradewood.operators.tuning import STANDARD_GRID, parameter_grid
 from gradewood.plans import deliveries, evaluation, samples, scoring, training, updates
@@ -77,15 +79,26 @@ def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
     report = arguments.report or beside(arguments.model, "_results")
-    if ForestCatalog.is_in(spark, arguments.model):
-        forest = ForestCatalog.read(spark, arguments.model).newest()
-    else:
-        forest = load_forest(spark, arguments.model)
-    lines = read_lines(spark, arguments.test)
+    forest, lines = _forest_at(spark, arguments.model), read_lines(spark, arguments.test)
     score_and_report(lines, forest, report, model_name=arguments.model, input_name=arguments.test)
     _print_page(spark, report)
 
 
+def _predict(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    forest = _forest_at(spark, arguments.model)
+    stored = predict(read_lines(spark, arguments.samples), forest, arguments.output)
+    counts = dict(stored.groupBy("status").count().collect())
+    print(f"Predicted {counts.get(ACCEPTED, 0)} lines and rejected {counts.get(REJECTED, 0)}.")
+    for folder in sorted({file.rsplit("/", 1)[0] for file in stored.inputFiles()}):
+        print(f"Saved to: {folder}")
+
+
+def _forest_at(spark: SparkSession, path: str) -> Forest:
+    if ForestCatalog.is_in(spark, path):
+        return ForestCatalog.read(spark, path).newest()
+    return load_forest(spark, path)
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     options = {"work_dir": arguments.work} if "work" in arguments else {}
     result = ready_made_queries()[arguments.query](spark, arguments.tables, **options)
@@ -104,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     _define_train(commands.add_parser("train", help="tune, validate and save a forest"))
     _define_score(commands.add_parser("score", help="predict, evaluate and write a report"))
+    _define_predict(commands.add_parser("predict", help="grade new samples"))
     _define_run(commands.add_parser("run", help="run a ready-made query over the input tables"))
     return parser
 
@@ -129,6 +143,13 @@ def _define_score(parser: argparse.ArgumentParser) -> None:
     parser.set_defaults(run=_score)
 
 
+def _define_predict(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("model", help=_MODEL)
+    parser.add_argument("samples", help=f"{_TEXT}; it needs no column of grades")
+    parser.add_argument("output", help="the table of predictions, of which a run is a new version")
+    parser.set_defaults(run=_predict)
+
+
 def _define_run(parser: argparse.ArgumentParser) -> None:
     queries = parser.add_subparsers(dest="query", metavar="query", required=True)
     for name, function in ready_made_queries().items():

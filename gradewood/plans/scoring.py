@@ -1,27 +1,39 @@
 """Queries that apply and explain the saved forests. "The" forest is the newest one with nodes."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradewood.cluster import spread
+from gradewood.cluster import concurrently, spread
+from gradewood.forest import likeliest_class
 from gradewood.functions.dates import utc_month
-from gradewood.functions.samples import is_complete, is_hit
+from gradewood.functions.samples import is_complete, is_hit, learnable_label
 from gradewood.jobs import holdout
+from gradewood.jobs.export import write_pipelines
+from gradewood.jobs.predict import predict
 from gradewood.jobs.score import score_and_report, score_samples
 from gradewood.jobs.score_files import FileScores
-from gradewood.operators import explain, importance, scoring
+from gradewood.operators import conformal, explain, importance, imputing, scoring
 from gradewood.operators.features import usable
 from gradewood.operators.metrics import evaluate
 from gradewood.operators.reports import SAMPLE_ROWS
 from gradewood.operators.sampling import draw_sample, lowest
 from gradewood.operators.tuning import parameter_grid
 from gradewood.plans.inputs import complete_validation, delivered_lines, usable_validation
+from gradewood.schema import FEATURES
 from gradewood.sources.catalog import ForestCatalog
 from gradewood.sources.folders import job_folder
+from gradewood.sources.mllib import score_with_mllib
 from gradewood.sources.tables import local_rows, read_table
 
 ACCURACY_SAMPLE_ROWS = 10_000
 
+_EXPORT_SCHEMA = (
+    "model_id bigint, sample_id bigint, tree_count int, node_count bigint, prediction double, "
+    "probability array<double>"
+)
+
 
 def score_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Score all test files as one input, write the report, and return matrix and totals.
@@ -40,6 +52,19 @@ def score_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -
     return run.summary()
 
 
+def predict_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Predict a grade for every line of the test files, whether or not it has one already.
+
+    A line whose readings are not all finite has no prediction and names its first ``bad_feature``.
+    Predictions and quarantine are stored in place of those of an earlier run.
+    """
+    forest = ForestCatalog.read(spark, data_dir).newest()
+    lines = delivered_lines(spark, data_dir, "test")
+    return predict(lines, forest, job_folder(spark, work_dir, "predictions")).select(
+        "file_id", "line_no", forest.id_column(), "prediction", "confidence", "bad_feature"
+    )
+
+
 def score_each_file(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The forest's counts and scores on every test file, empty ones included.
 
@@ -64,6 +89,55 @@ def forest_score(spark: SparkSession, data_dir: str, work_dir: str | None = None
     )
 
 
+def impute_then_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A grade for every test sample, with training medians in place of readings that it lacks.
+
+    ``filled_count`` says how many of the ``features`` were null, NaN or infinite.
+    """
+    medians = imputing.lower_medians(read_table(spark, data_dir, "training_samples"))
+    filled = imputing.impute(_distinct_test_samples(spark, data_dir), medians)
+    outputs = ["prediction", "confidence"]
+    scored = scoring.score(filled, ForestCatalog.read(spark, data_dir).newest(), outputs)
+    features = F.array(*FEATURES).alias("features")
+    return scored.select("sample_id", features, "filled_count", *outputs)
+
+
+def conformal_grade_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each complete test sample, a set of grades that holds the true one nine times in ten.
+
+    The set has the grades whose probability reaches a ``cutoff``, which is found on the validation
+    samples. ``is_covered`` is null for a sample without a learnable grade.
+    """
+    forest = ForestCatalog.read(spark, data_dir).newest()
+    cutoff = conformal.calibrate_cutoff(usable_validation(spark, data_dir), forest)
+    complete = _distinct_test_samples(spark, data_dir).where(is_complete())
+    return conformal.grade_sets(complete, forest, cutoff).select(
+        "sample_id",
+        F.lit(cutoff).alias("cutoff"),
+        "grades",
+        F.array_contains("grades", learnable_label()).alias("is_covered"),
+    )
+
+
+def export_saved_models(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Write every forest as an MLlib pipeline, and score the validation samples with that alone.
+
+    Each folder is loaded and applied by MLlib, as another program would. ``tree_count`` and
+    ``node_count`` are those of the loaded model, and show that nothing was pruned.
+    """
+    catalog, samples = ForestCatalog.read(spark, data_dir), complete_validation(spark, data_dir)
+    folders = write_pipelines(catalog, job_folder(spark, work_dir, "pipelines"))
+    nothing = local_rows(spark, [], _EXPORT_SCHEMA)
+
+    def reload(model_id: int) -> DataFrame:
+        outputs = {"model_id": F.lit(model_id), "prediction": likeliest_class("probability")}
+        return score_with_mllib(samples, folders[model_id]).withColumns(outputs)[nothing.columns]
+
+    return reduce(DataFrame.union, concurrently(spark, reload, list(folders)), nothing)
+
+
 def sample_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete test rows with the lowest ids, predicted. Only those few rows are scored."""
     complete = read_table(spark, data_dir, "test_samples").where(is_complete())
@@ -187,3 +261,7 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     forest = ForestCatalog.read(spark, data_dir).newest()
     rows = usable(read_table(spark, data_dir, "validation_samples"))
     return importance.permutation_importance(rows, forest, ["sample_id"])
+
+
+def _distinct_test_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "test_samples").dropDuplicates(["sample_id"])

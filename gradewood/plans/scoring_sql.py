@@ -2,6 +2,7 @@
 
 from gradewood.plans.inputs_sql import (
     DATA_LINES,
+    FEATURE_LIST,
     FEATURE_NAMES,
     IS_GRADED,
     LABEL,
@@ -16,6 +17,7 @@ from gradewood.plans.inputs_sql import (
     utc_date,
     with_scored,
 )
+from gradewood.schema import FEATURES, STORED_CLASSES
 
 _TEST_FILES = "(SELECT file_id FROM csv_files WHERE dataset = 'test')"
 _TEST_LINES = f"(SELECT * FROM {DATA_LINES} JOIN {_TEST_FILES} USING (file_id))"
@@ -168,3 +170,52 @@ SELECT feature, z_value, scaler_mean[altered] + z_value * scaler_std[altered] AS
 FROM scored JOIN saved_models USING (model_id)
 GROUP BY ALL
 """
+
+_FIRST_BAD = " ".join(f"WHEN isfinite({name}) IS NOT TRUE THEN '{name}'" for name in FEATURES)
+PREDICT_JOB = f"""
+{with_scored(complete_rows(_TEST_LINES))}
+SELECT file_id, line_no, (SELECT model_id FROM {NEWEST_MODEL}) AS model_id, prediction, confidence,
+       CASE {_FIRST_BAD} END AS bad_feature
+FROM {_TEST_LINES}
+LEFT JOIN (SELECT file_id, line_no, prediction, confidence FROM scored) USING (file_id, line_no)
+"""
+
+_DISTINCT_TEST = "(SELECT DISTINCT ON (sample_id) * FROM test_samples)"
+_FILLED = ", ".join(
+    f"""if(isfinite({name}), {name},
+           (SELECT list_sort(list({name}))[(count(*) + 1) // 2]
+            FROM training_samples WHERE isfinite({name}))) AS {name}"""
+    for name in FEATURES
+)
+_IMPUTED = f"""(
+    SELECT sample_id, {_FILLED},
+           len([x FOR x IN [{FEATURE_LIST}] IF isfinite(x) IS NOT TRUE])::INTEGER AS filled_count
+    FROM {_DISTINCT_TEST}
+)"""
+IMPUTE_THEN_SCORE = f"""
+{with_scored(complete_rows(_IMPUTED))}
+SELECT sample_id, [{FEATURE_LIST}] AS features, filled_count, prediction, confidence
+FROM {_IMPUTED} LEFT JOIN (SELECT sample_id, prediction, confidence FROM scored) USING (sample_id)
+"""
+
+_CUTOFF = f"""(
+    {with_scored(_VALIDATION)}
+    SELECT coalesce(list_sort(list(coalesce(probability[label + 1], 0)))[(count(*) + 1) // 10], 0)
+    FROM scored
+)"""
+CONFORMAL_GRADE_SETS = f"""
+{with_scored(complete_rows(_DISTINCT_TEST))}
+SELECT sample_id, cutoff,
+       [c::INTEGER FOR c IN range({STORED_CLASSES}) IF probability[c + 1] >= cutoff - 1e-9]
+           AS grades,
+       if({IS_GRADED}, list_contains(grades, {LABEL}), NULL) AS is_covered
+FROM (SELECT *, {_CUTOFF} AS cutoff FROM scored)
+"""
+
+EXPORT_SAVED_MODELS = f"""
+{with_scored(complete_rows("validation_samples"), USABLE_MODELS)}
+SELECT model_id, sample_id, tree_count, node_count, prediction, probability
+FROM scored JOIN (
+    SELECT model_id, count(DISTINCT tree_no)::INTEGER AS tree_count, count(*) AS node_count
+    FROM model_nodes GROUP BY ALL) USING (model_id)
+"""

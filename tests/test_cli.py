@@ -1,11 +1,15 @@
 """The command line: both jobs with only the model folder between them, and ready-made queries."""
 
+from itertools import takewhile
+
 import pytest
 from pyspark.ml import PipelineModel
 
 from gradewood.cli import main, ready_made_queries
+from gradewood.sources.catalog import ForestCatalog
 from tests import made_up
-from tests.by_hand import text_in
+from tests.by_hand import predictor, text_in
+from tests.compare import assert_rows
 
 
 def write_delivery(path, count, seed):
@@ -15,7 +19,9 @@ def write_delivery(path, count, seed):
     return str(path)
 
 
-@pytest.mark.parametrize("arguments", [[], ["train", "a.csv", "b.csv"], ["score", "m"], ["run"]])
+@pytest.mark.parametrize(
+    "arguments", [[], ["train", "a", "b"], ["score", "m"], ["predict", "m", "a"], ["run"]]
+)
 def test_a_missing_argument_is_a_usage_error(arguments, capsys):
     with pytest.raises(SystemExit) as exit_status:
         main(arguments)
@@ -104,3 +110,31 @@ def test_files_can_be_scored_with_the_newest_of_the_saved_models(spark, awkward_
     assert main(["score", awkward_dir, test, "--report", report]) == 0
     assert "Number of test samples: 20" in text_in(report)
     assert main(["score", made_up.write_tables(tmp_path / "empty", {}), test]) == 1
+
+
+def test_a_file_without_grades_is_predicted(spark, awkward_dir, tmp_path, capsys):
+    predict = predictor(ForestCatalog.read(spark, awkward_dir).newest())
+    for count in (30, 10):
+        samples = made_up.clean_samples(count, seed=count)
+        graded = [made_up.HEADER, *map(made_up.line_of, samples)]
+        lines = [line.rsplit(";", 1)[0] for line in graded]
+        # The last line is deliberately corrupted for the test.
+        (tmp_path / "new.csv").write_text("\n".join([*lines, "7;0.5;x"]))
+        assert main(["predict", awkward_dir, f"{tmp_path}/new.csv", f"{tmp_path}/graded"]) == 0
+
+        summary, *folders = capsys.readouterr().out.splitlines()
+        accepted, rejected = (spark.read.parquet(line.split()[-1]) for line in folders)
+        assert summary == f"Predicted {count} lines and rejected 1."
+        assert_rows(accepted["line_no", "prediction"], enumerate(map(predict, samples), start=2))
+        assert accepted.where("confidence > 0").count() == count
+        assert_rows(rejected["bad_feature", "line_text"], [("citric_acid", "7;0.5;x")])
+
+
+def test_the_scoring_report_shows_every_label_and_cell(spark, awkward_dir, tmp_path):
+    samples = [s | {"quality": n % 25} for n, s in enumerate(made_up.clean_samples(1000, seed=1))]
+    (tmp_path / "test.csv").write_text("\n".join([made_up.HEADER, *map(made_up.line_of, samples)]))
+    assert main(["score", awkward_dir, f"{tmp_path}/test.csv", "--report", f"{tmp_path}/r"]) == 0
+    report = text_in(tmp_path / "r")
+    for title, least_rows in [("Test Data Class Distribution:", 25), ("Confusion Matrix:", 51)]:
+        rows = list(takewhile(lambda line: line[0].isdigit(), report[report.index(title) + 3 :]))
+        assert len(rows) >= least_rows and sum(int(row.split()[-1]) for row in rows) == 1000
