@@ -79,8 +79,9 @@ def train(
     seed: int,
     batch_size: int = 32,
     rate: float = 0.02,
+    decay: float = 0.05,
 ) -> Weights:
-    """Fit to pairs of vectors and labels with Adam, at a rate that falls to zero."""
+    """Fit to pairs of vectors and labels with AdamW, at a rate that falls to zero."""
     random = np.random.default_rng(seed)
     weights = initial_weights(examples[0][0].shape[1], hidden, random)
     means, squares = ({name: np.zeros_like(w) for name, w in weights.items()} for _ in range(2))
@@ -96,6 +97,7 @@ def train(
         for name, gradient in found.items():
             means[name] += 0.1 * (gradient - means[name])
             squares[name] += 0.01 * (gradient**2 - squares[name])
+            weights[name] *= 1 - size * decay
             weights[name] -= size * means[name] / (np.sqrt(squares[name]) + 1e-5)
     return weights
 

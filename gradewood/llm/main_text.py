@@ -41,7 +41,7 @@ class BlockLabeller:
         pages: DataFrame,
         sample_pages: int = 200,
         sample_page_bytes: int = 2**17,
-        composed_pages: int = 1600,
+        composed_pages: int = 3200,
         seed: int = 42,
     ) -> "BlockLabeller":
         """Learn from a crawl that has no labels, even an empty one.

@@ -46,6 +46,7 @@ class PageComposer:
         self._words = [word for word in words if _ARTICLE_MARK not in word] or ["text"]
         self._random = Random(seed)
         self._semantic = self._named = 0.0
+        self._plain_tag = "div"
 
     def labelled_blocks(self) -> tuple[list[Block], list[bool]]:
         """The blocks of a new page, and which of them are its article."""
@@ -58,6 +59,7 @@ class PageComposer:
     def _page(self) -> str:
         styles = [(1, 0), (1, 1), (0, 1), (0.5, 0.8), (0.8, 0.5), (0, 0.5), (0, 0)]
         self._semantic, self._named = self._random.choice(styles)
+        self._plain_tag = self._pick(*["div"] * 5, "td")
         before = self._some(self._notice, self._header, self._menu, self._menu, self._advert)
         middle = (
             self._some(self._sidebar, self._advert, self._menu, chance=0.2)
@@ -71,15 +73,16 @@ class PageComposer:
         return self._pick(*["{}"] * 12, *["<div>{}</div>"] * 7, "<form>{}</form>").format(page)
 
     def _article(self) -> str:
-        title = self._prose("h1", 1, 14)
-        if self._chance(0.15):
-            title = self._section("header", title)
+        title = self._prose(self._pick("h1", "h1", "h1", "h2"), 1, 14)
+        if self._chance(0.2):
+            title = self._pick(self._section("header", title), f"<div>{title}</div>")
         paragraph, longest = self._pick("p", "p", "p", "p", "div"), self._pick(25, 120, 250)
         parts = [self._prose(paragraph, 8, longest)]
         for _ in range(int(self._random.lognormvariate(1.6, 0.8))):
             parts.append(self._prose(paragraph, 1, longest) if self._chance(0.7) else self._inset())
         self._random.shuffle(parts)
-        body = "".join(parts)
+        frames = ["<div>{}</div>", "<section><div>{}</div></section>", "<ul><li>{}</li></ul>"]
+        body = "".join(map(self._pick(*["{}"] * 12, *frames).format, parts))
         if self._chance(0.3):
             body = self._section("content", body, tag="section")
         if self._semantic + self._named >= 1:
@@ -107,7 +110,7 @@ class PageComposer:
     def _prose(self, tag: str, fewest: int, most: int) -> str:
         text = self._text(fewest, most)
         if self._chance(0.15):
-            text += f" <a>{self._text(1, 4)}</a> {self._text(3, 20)}"
+            text += self._several(lambda: f" <a>{self._text(1, 6)}</a> {self._text(2, 20)}", 3)
         return f"<{tag}>{_ARTICLE_MARK}{text}</{tag}>"
 
     def _menu(self) -> str:
@@ -162,15 +165,17 @@ class PageComposer:
 
     def _filler(self, most: int) -> str:
         text = self._pick(*STOCK_PHRASES) if self._chance(0.25) else self._text(1, most)
+        text += f" <a>{self._text(1, 3)}</a>" * self._chance(0.2)
         return self._pick("{}", "{}", "<p>{}</p>", "<p>{}</p>", "<p><a>{}</a></p>").format(text)
 
     def _section(self, kind: str, inner: str, tag: str | None = None) -> str:
         """Wrap a section in as much telling markup as the page's style has."""
         tag = tag or _SEMANTIC_TAGS.get(kind)
         named = self._chance(self._named if tag else max(self._named, 0.8 * self._semantic))
-        tag = tag if tag and self._chance(self._semantic) else "div"
+        tag = tag if tag and self._chance(self._semantic) else self._plain_tag
         attribute = f' class="{self._name(f"{kind} cue")}"' if named else ""
-        return f"<{tag}{attribute}>{inner}</{tag}>"
+        frames = ["<table>{}</table>"] if tag == "td" else [*["{}"] * 4, "<div>{}</div>"]
+        return self._pick(*frames).format(f"<{tag}{attribute}>{inner}</{tag}>")
 
     def _name(self, cue: str) -> str:
         name = self._pick(*CUE_WORDS[cue].split())
