@@ -50,7 +50,7 @@ def test_the_trees_vote_as_they_do_in_mllib(spark, labelled, unseen):
     forest = trees.to_forest(spark)
     scored = sorted(score(unseen, forest, ["raw_prediction"]).collect())
     by_label = np.array([row.raw_prediction for row in scored])
-    assert by_label[:, trees.labels] == pytest.approx(votes)
+    assert by_label[:, rows.labels] == pytest.approx(votes)
     assert by_label.sum(axis=1) == pytest.approx(size.num_trees)
     ranked = gini_importance(forest.nodes, [], features)
     assert_rows(ranked.drop("importance_rank"), trees.importances().items())
