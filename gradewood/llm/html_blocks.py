@@ -162,6 +162,9 @@ class _BlockParser(HTMLParser):
             )
 
     def handle_endtag(self, tag):
+        # Browsers supply the start tag of these two, so they still separate words.
+        if tag in ("p", "br") and not self._open_tags[tag]:
+            self.handle_starttag(tag, [])
         while self._open_tags[tag]:
             # The end of an inline element does not reach out of the block that it stands in.
             if self._stack[-1].tag in BLOCKS and tag not in BLOCKS and tag not in ENCLOSING:

@@ -6,7 +6,7 @@ tokens; what it lacks goes to its siblings, and only what they all lack goes to
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
@@ -148,7 +148,7 @@ def _share_out(family: DataFrame) -> DataFrame:
     return nodes.select("path", F.least("capacity", share).alias("budget"))
 
 
-def _prefix_ends(sizes: DataFrame, seed: int, shared) -> DataFrame:
+def _prefix_ends(sizes: DataFrame, seed: int, shared: Callable) -> DataFrame:
     """For each leaf, the draw at which its last epoch ends and the tokens taken there.
 
     The n documents of a leaf are summed in about √n ranges of draws, and only the range in which

@@ -23,14 +23,14 @@ CHAT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 # The sources of each curated domain. Every other source counts as web text.
 DOMAIN_SOURCES = {
-    "reference": [f"src{number}" for number in range(10, 15)],
+    "wiki": [f"src{number}" for number in range(10, 15)],
     "books": [f"src{number}" for number in range(15, 20)],
 }
 
 # A mix as large as the corpus, in which the sources of a domain and language weigh the same.
 STANDARD_RECIPE = Recipe(
     [
-        Level("domain", {"web": 0.5, "reference": 0.3, "books": 0.2}),
+        Level("domain", {"web": 0.5, "wiki": 0.3, "books": 0.2}),
         Level("lang", {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}, default=0.05),
         Level("source"),
     ],

@@ -31,7 +31,7 @@ def labeller(spark, small_dir):
     [
         ("<p>a<b>b</b>\n\tc<br>d &amp;lt; &#233;&eacute;<p> </p>e", ["ab c d &lt; éé", "e"]),
         ("<title>t</title><script>'</p>x'</script><style>p{}</style><!-- c -->a", ["a"]),
-        ("<table><tr><td>a<td>b<tr><td>c</table></div></b>d", ["a", "b", "c", "d"]),
+        ("<table><tr><td>a<td>b<tr><td>c</table></div></b>d</p>e</br>f", [*"abcd", "e f"]),
         ("<b><p>a</b> b</p><![if x]>c<![bad[", ["a b", "c"]),
         ("<div>" * 30_000 + "</i>" * 30_000 + "deep", ["deep"]),
     ],
