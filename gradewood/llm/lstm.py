@@ -50,13 +50,12 @@ def gradients(
     found["bias"] += errors.sum()
     for direction, steps in runs.items():
         output, recurrent = weights[f"{direction} output"], weights[f"{direction} state"]
-        by_gate = np.empty((len(vectors), recurrent.shape[1]), vectors.dtype)
         later_state, later_cell = np.zeros((2, len(lengths), len(output)), vectors.dtype)
         for rows, state, (old_state, old_cell, let_in, keep, let_out, new, shown) in steps[::-1]:
             going = slice(len(rows))
             by_state = np.outer(errors[rows], output) + later_state[going]
             by_cell = by_state * let_out * (1 - shown**2) + later_cell[going]
-            by_gate[rows] = gates = np.hstack(
+            gates = np.hstack(
                 [
                     by_cell * new * let_in * (1 - let_in),
                     by_cell * old_cell * keep * (1 - keep),
@@ -67,8 +66,8 @@ def gradients(
             later_state[going], later_cell[going] = gates @ recurrent.T, by_cell * keep
             found[f"{direction} output"] += errors[rows] @ state
             found[f"{direction} state"] += old_state.T @ gates
-        found[f"{direction} input"] += vectors.T @ by_gate
-        found[f"{direction} bias"] += by_gate.sum(axis=0)
+            found[f"{direction} input"] += vectors[rows].T @ gates
+            found[f"{direction} bias"] += gates.sum(axis=0)
     return found
 
 
@@ -109,13 +108,12 @@ def _run(
     order = np.argsort(-lengths, kind="stable")
     offsets, falling = offsets_of(lengths), lengths[order]
     first, stride = (offsets[order], 1) if direction == "forward" else (offsets[order + 1] - 1, -1)
-    recurrent = weights[f"{direction} state"]
+    inward, recurrent, bias = (weights[f"{direction} {of}"] for of in ("input", "state", "bias"))
     size = len(recurrent)
-    from_input = vectors @ weights[f"{direction} input"] + weights[f"{direction} bias"]
     state, cell = np.zeros((2, len(lengths), size), vectors.dtype)
     for step, going in enumerate(np.searchsorted(-falling, -np.arange(falling[0]))):
         rows, old_state, old_cell = first[:going] + stride * step, state[:going], cell[:going]
-        gates = from_input[rows] + old_state @ recurrent
+        gates = vectors[rows] @ inward + old_state @ recurrent + bias
         let_in, keep, let_out = _sigmoid(gates[:, :-size]).reshape(going, 3, size).swapaxes(0, 1)
         new = np.tanh(gates[:, -size:])
         cell = keep * old_cell + let_in * new
