@@ -80,16 +80,15 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> D
         texts = docs.select(row_key().alias("key"), "text")
         rows = scratch.table(_sketched(texts, likeness))
         sets = rows.where("n_shingles > 0").groupBy("set_key")
-        sets = sets.agg(F.min(F.struct("key", "node", "halves")).alias("first"))
+        sets = sets.agg(F.min(F.struct("key", "node", "n_shingles", "halves")).alias("first"))
         sets = scratch.table(sets.select("set_key", "first.*"))
 
-        buckets = scratch.table(_shared_buckets(sets, likeness, scratch))
-        homes = buckets.groupBy("node").agg(F.min("first_node").alias("home"))
-        candidates = scratch.table(_with_shingles(sets.join(homes, "node"), texts, likeness))
-        blocks = scratch.table(_count_parts(candidates.select("node", "home", "n_shingles")))
+        homes = scratch.table(sets.join(_shared_buckets(sets, likeness, scratch), "node"))
+        candidates = scratch.table(_with_shingles(homes, texts, likeness))
+        blocks = scratch.table(_count_parts(homes.select("node", "home", "n_shingles", "buckets")))
         roots = stars(_links_within_homes(blocks, candidates, likeness), scratch)
 
-        unsettled = scratch.table(_open_buckets(buckets, blocks, roots))
+        unsettled = scratch.table(_in_open_buckets(blocks, roots))
         if not unsettled.isEmpty():
             links = _links_between_blocks(unsettled, candidates, likeness, scratch)
             roots = stars(roots.union(links), scratch)
@@ -117,7 +116,7 @@ def _sketched(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _shared_buckets(sets: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame:
-    """The members of all buckets that have more than one."""
+    """The ``buckets`` that each set shares with others, and as ``home`` their smallest node."""
     # A table key can be shared only if both its halves are, so the others are never formed.
     halves = sets.select("node", F.posexplode("halves").alias("place", "half"))
     shared = per_key(halves, "half", F.count("*").alias("uses")).where("uses > 1")
@@ -133,7 +132,8 @@ def _shared_buckets(sets: DataFrame, likeness: Likeness, scratch: Scratch) -> Da
     buckets = per_key(
         members, "bucket", F.min("node").alias("first_node"), F.count("*").alias("size")
     )
-    return members.join(buckets.where("size > 1").drop("size"), "bucket")
+    mates = members.join(buckets.where("size > 1"), "bucket").groupBy("node")
+    return mates.agg(F.min("first_node").alias("home"), F.collect_list("bucket").alias("buckets"))
 
 
 def _with_shingles(sets: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -141,9 +141,8 @@ def _with_shingles(sets: DataFrame, texts: DataFrame, likeness: Likeness) -> Dat
     def shingles_of(texts: pa.Array) -> pa.Array:
         return shingles.as_lists(texts, likeness.shingle_words)
 
-    found = texts.join(sets, "key").select("node", "home", "halves", "text")
-    found = found.dropDuplicates(["node"]).withColumn("shingles", shingles_of("text"))
-    return found.drop("text").withColumn("n_shingles", F.size("shingles"))
+    found = texts.join(sets, "key").select("node", "halves", "text").dropDuplicates(["node"])
+    return found.select("node", "halves", shingles_of("text").alias("shingles"))
 
 
 def _count_parts(sets: DataFrame) -> DataFrame:
@@ -170,59 +169,76 @@ def _links_within_homes(blocks: DataFrame, candidates: DataFrame, likeness: Like
     return _compare(seats, candidates, likeness)
 
 
-def _open_buckets(buckets: DataFrame, blocks: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of the buckets that may hold a link which is not yet known."""
-    places = blocks.join(roots, "node", "left").selectExpr(
-        "node", "coalesce(root, node) AS root", "home", "parts"
+def _presence(sets: DataFrame, *carried: str) -> DataFrame:
+    """One row per ``block`` and ``bucket`` of its sets, with its ``low`` and ``high`` root.
+
+    Similar sets are in much the same buckets, so this has far fewer rows than they have buckets.
+    """
+    blocks = sets.groupBy("block", *carried).agg(
+        F.min("root").alias("low"),
+        F.max("root").alias("high"),
+        F.array_distinct(F.flatten(F.collect_list("buckets"))).alias("bucket"),
     )
-    members = buckets.join(places, "node")
-    is_open = F.expr("min(root) < max(root) AND (min(home) < max(home) OR max(parts) > 1)")
-    open_buckets = per_key(members, "bucket", is_open.alias("open")).where("open")
-    return members.join(open_buckets, "bucket", "semi").select("bucket", "node", "root")
+    return blocks.withColumn("bucket", F.explode("bucket"))
+
+
+def _in_open_buckets(blocks: DataFrame, roots: DataFrame) -> DataFrame:
+    """The sets with those of their buckets that may hold a link which is not yet known.
+
+    Each moves to the smallest home in those of its block, which gathers scattered groups.
+    """
+    sets = blocks.join(roots, "node", "left").withColumns(
+        {"root": F.coalesce("root", "node"), "block": _block(F.lit(1).cast("bigint"))}
+    )
+    present = _presence(sets, "home")
+    is_open = F.expr("count(*) > 1 AND min(low) < max(high)").alias("open")
+    buckets = per_key(present, "bucket", is_open, F.min("home").alias("home")).where("open")
+    open_blocks = present.select("block", "bucket").join(buckets, "bucket").groupBy("block")
+    open_blocks = open_blocks.agg(
+        F.collect_list("bucket").alias("open"), F.min("home").alias("home")
+    )
+    sets = sets.drop("home").join(open_blocks, "block")
+    sets = sets.withColumn("buckets", F.array_intersect("open", "buckets"))
+    return sets.where("size(buckets) > 0").select("node", "root", "home", "n_shingles", "buckets")
 
 
 def _links_between_blocks(
-    members: DataFrame, candidates: DataFrame, likeness: Likeness, scratch: Scratch
+    sets: DataFrame, candidates: DataFrame, likeness: Likeness, scratch: Scratch
 ) -> DataFrame:
-    sets = candidates.join(members.select("node", "root").distinct(), "node")
-    sets = scratch.table(_linkable(sets, likeness).select("node", "root", "home", "n_shingles"))
+    sets = scratch.table(_linkable(sets, candidates, likeness))
 
     # A component that fills blocks gets its own, since those need not meet each other.
-    by_component = sets.selectExpr("node", "root", "n_shingles", "home AS mates", "root AS home")
+    by_component = sets.withColumnRenamed("home", "mates").withColumn("home", F.col("root"))
     placed = _count_parts(by_component).selectExpr(
         "node",
         "root",
         "n_shingles",
+        "buckets",
         "IF(parts > 1, root, NULL) AS sole_root",
         "IF(parts > 1, ~root, mates) AS home",
     )
-    placed = _count_parts(placed).withColumn("block", _block(F.lit(0)))
-    placed = scratch.table(placed.select("node", "root", "sole_root", "block"))
+    placed = scratch.table(_count_parts(placed).withColumn("block", _block(F.lit(0))))
 
-    meetings = _meetings(members.drop("root").join(placed, "node"), scratch).selectExpr(
+    meetings = _meetings(scratch.table(_presence(placed, "sole_root"))).selectExpr(
         "xxhash64(blocks) AS meeting", "posexplode(blocks) AS (side, block)"
     )
     seats = meetings.join(placed, "block").select("meeting", "side", "node", "root")
     return _compare(seats, candidates, likeness)
 
 
-def _linkable(sets: DataFrame, likeness: Likeness) -> DataFrame:
+def _linkable(sets: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
     """The sets that have enough shingles in common with all the others together."""
-    held = sets.select("node", F.explode("shingles").alias("shingle"))
+    held = candidates.join(sets, "node", "semi").selectExpr("node", "explode(shingles) AS shingle")
     holders = held.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("sets"))
     private = holders.where("sets = 1").groupBy("node").agg(F.count("*").alias("private"))
     common = F.col("n_shingles") - F.coalesce("private", F.lit(0))
     return sets.join(private, "node", "left").where(
-        100 * common >= likeness.percent * F.col("n_shingles").cast("bigint")
+        100 * common >= likeness.percent * F.col("n_shingles")
     )
 
 
-def _meetings(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """The single blocks and pairs of blocks in which two components share a bucket."""
-    present = members.groupBy("bucket", "block", "sole_root").agg(
-        F.min("root").alias("low"), F.max("root").alias("high")
-    )
-    present = scratch.table(present)
+def _meetings(present: DataFrame) -> DataFrame:
+    """The single blocks and pairs of blocks in which two components may share a bucket."""
     # The blocks of a bucket's largest component wait to be visited, so they are never paired up.
     sizes = present.where("sole_root IS NOT NULL").groupBy("bucket", "sole_root").count()
     hosts = per_key(sizes, "bucket", F.max(F.struct("count", "sole_root")).alias("largest"))
