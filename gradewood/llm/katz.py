@@ -17,14 +17,16 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewood.cluster import MAX_BROADCAST_ROWS
+from gradewood.functions.arrow import lists_of_matrix
 from gradewood.llm import ngrams
+from gradewood.llm.hash_index import HashIndex
 from gradewood.llm.ngrams import MAX_DISCOUNTED, Shard, Statistics
-from gradewood.llm.packets import CHUNK_RECORDS, PACKET_SCHEMA, Channel, in_chunks
+from gradewood.llm.packets import CHUNK_RECORDS, PACKET_SCHEMA, Channel, broadcast, in_chunks
 from gradewood.llm.scratch import Scratch, write_table
 from gradewood.llm.vocabulary import FIRST_WORD, START, Vocabulary, WordCounts, decode_ids
 from gradewood.llm.words import mix, run_starts, slices
@@ -71,7 +73,7 @@ class KatzModel:
             while model.order < order:
                 model = model._with_next_order(texts, scratch)
         known = model.statistics
-        summary = (known.lanes, known.shards, known.hot.view(np.int64), list(known.factors))
+        summary = (known.lanes, known.shards, known.hot.hashes.view(np.int64), list(known.factors))
         write_table(local_rows(spark, [summary], _SUMMARY_SCHEMA), f"{path}/summary")
         return model
 
@@ -80,7 +82,7 @@ class KatzModel:
         """Open a stored model."""
         summary = spark.read.schema(_SUMMARY_SCHEMA).parquet(f"{path}/summary").first()
         vocabulary = Vocabulary.load(spark, f"{path}/vocabulary")
-        hot = np.array(summary.hot, np.int64).view(np.uint64)
+        hot = HashIndex(np.array(summary.hot, np.int64).view(np.uint64))
         factors = tuple(map(np.array, summary.factors))
         statistics = Statistics(vocabulary.counts, summary.lanes, summary.shards, hot, factors)
         return cls(path, vocabulary, statistics)
@@ -98,7 +100,7 @@ class KatzModel:
         scored as the empty one, and all unknown words as one word. Other columns are not read.
         """
         words = self.vocabulary.counts
-        shared = _broadcast(docs.sparkSession, self.statistics)
+        shared = broadcast(docs.sparkSession, self.statistics)
 
         @F.arrow_udf("n_tokens bigint, n_known bigint, base_score double")
         def unigram_figures(texts: pa.Array) -> pa.Array:
@@ -115,26 +117,41 @@ class KatzModel:
             scored = scratch.result(scored.select("doc_id", "ids.*", "score"))
         return scored.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
-    def _table(self, order: int, lane: int) -> DataFrame:
+    def entries(self, order: int) -> DataFrame:
+        """One row for each n-gram of an order from 2 up, to inspect the model or to export it.
+
+        It has the vocabulary ``ids`` of its words, its ``count`` and ``probability``, and the
+        ``backoff`` weight of its context.
+        """
+        table = self._table(order)
+        shared = broadcast(table.sparkSession, self.statistics)
+        return table.mapInArrow(
+            partial(_unpack_shards, shared=shared, order=order),
+            "ids array<bigint>, count bigint, probability double, backoff double",
+        )
+
+    def _table(self, order: int) -> DataFrame:
         reader = self.vocabulary.table.sparkSession.read.schema(_TABLE_SCHEMA)
-        return reader.parquet(f"{self.path}/grams-{order}").where(F.col("lane") == lane)
+        return reader.parquet(f"{self.path}/grams-{order}")
 
     def _with_next_order(self, texts: DataFrame, scratch: Scratch) -> "KatzModel":
         """Count the n-grams that are one word longer, then store them with their weights."""
         spark, known = texts.sparkSession, self.statistics
-        shared = _broadcast(spark, known)
+        shared = broadcast(spark, known)
         lanes = [self._count_lane(texts, lane, shared, scratch) for lane in range(known.lanes)]
         counted = reduce(DataFrame.union, lanes)
 
         spectrum = counted.select(*[F.sum(F.get("spectrum", n)) for n in range(MAX_DISCOUNTED + 1)])
         factors = ngrams.good_turing([count or 0 for count in spectrum.first()])
         hot = counted.select(F.explode("hot")).toArrow()[0].to_numpy().view(np.uint64)
-        known = replace(known, hot=np.union1d(known.hot, hot), factors=(*known.factors, factors))
+        hot = HashIndex(np.union1d(known.hot.hashes, hot))
+        known = replace(known, hot=hot, factors=(*known.factors, factors))
 
         split = counted.select(F.inline(F.arrays_zip("split", "split_sums"))).groupBy("split")
         split = split.agg(*[F.sum(F.get("split_sums", n)) for n in range(MAX_DISCOUNTED + 2)])
         contexts, *sums = (column.to_numpy() for column in split.toArrow().columns)
-        shared = _broadcast(spark, (known, contexts.view(np.uint64), np.column_stack(sums)))
+        split_contexts = HashIndex(contexts.view(np.uint64))
+        shared = broadcast(spark, (known, split_contexts, np.column_stack(sums)))
         weighted = counted.select("shard", "grams", "lower", "lane").mapInArrow(
             partial(_weigh_shards, shared=shared), _TABLE_SCHEMA
         )
@@ -208,22 +225,12 @@ class KatzModel:
         asking = packets.join(tasks, "shard").selectExpr(
             "shard AS asked", "pmod(xxhash64(packet), tasks) AS task", "packet"
         )
-        copies = self._table(order, lane).join(tasks, "shard")
+        copies = self._table(order).where(F.col("lane") == lane).join(tasks, "shard")
         copies = copies.withColumn("task", F.expr("explode(sequence(0, tasks - 1))"))
         together = asking.groupBy("asked", "task").cogroup(copies.groupBy("shard", "task"))
         return together.applyInArrow(lambda packets, rows: work(packets, rows.to_pylist()), schema)
 
 
-def _broadcast(spark: SparkSession, value: object) -> Broadcast:
-    """Send a value together with its classes, since executors need not have this package."""
-
-    class Parcel:
-        def __reduce__(self):
-            return cloudpickle.loads, (cloudpickle.dumps(value),)
-
-    return spark.sparkContext.broadcast(Parcel())
-
-
 def _hot_count(words: WordCounts) -> float:
     return max(SHARD_TOKENS / 4, words.tokens / MAX_HOT_CONTEXTS)
 
@@ -235,7 +242,7 @@ def _unigram_statistics(words: WordCounts, order: int) -> Statistics:
     contexts = [hot_words[:, None], *(np.full((1, n), START) for n in range(1, order))]
     hot = np.concatenate([ngrams.fingerprints(ids.astype(words.id_type)) for ids in contexts])
     spectrum = [words.words[words.uses == n].sum() for n in range(1, MAX_DISCOUNTED + 2)]
-    return Statistics(words, lanes, shards, hot, (ngrams.good_turing(spectrum),))
+    return Statistics(words, lanes, shards, HashIndex(hot), (ngrams.good_turing(spectrum),))
 
 
 def _counts_channel(statistics: Statistics, order: int, table_order: int) -> Channel:
@@ -299,7 +306,7 @@ def _count_shard(packets: pa.Table, statistics: Statistics) -> pa.Table:
     contexts = ngrams.fingerprints(grams[:, :-1])
     lower = records["lower"] if order > 2 else statistics.unigram(grams[:, -1])
 
-    in_split = ngrams.index_in(contexts, statistics.hot) >= 0
+    in_split = statistics.hot.find(contexts) >= 0
     split, split_of = np.unique(contexts[in_split], return_inverse=True)
     sums = ngrams.context_sums(counts[in_split], split_of, np.bincount(split_of, lower[in_split]))
     hot = ngrams.fingerprints(grams[counts > _hot_count(statistics.words)])
@@ -318,24 +325,43 @@ def _count_shard(packets: pa.Table, statistics: Statistics) -> pa.Table:
 
 def _weigh_shards(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
     statistics, split_contexts, split_sums = shared.value
+    for row in _one_by_one(batches):
+        shard = Shard(row, statistics, len(statistics.factors))
+        sums = ngrams.context_sums(shard.counts, shard.context_of, shard.by_context("lower"))
+        split = split_contexts.find(shard.contexts)
+        sums[split >= 0] = split_sums[split[split >= 0]]
+        totals, freed = ngrams.totals_and_freed(sums[:, :-1], statistics.factors[-1])
+        lower_unseen = np.maximum(1 - sums[:, -1], np.finfo(float).eps)
+        yield pa.record_batch(
+            {
+                "shard": [row["shard"]],
+                "grams": [row["grams"]],
+                "totals": [ngrams.pack_figures(totals)],
+                "backoffs": [ngrams.pack_figures(freed / totals / lower_unseen)],
+                "lane": [row["lane"]],
+            }
+        )
+
+
+def _unpack_shards(
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, order: int
+) -> Iterator[pa.RecordBatch]:
+    for row in _one_by_one(batches):
+        shard = Shard(row, shared.value, order)
+        yield pa.record_batch(
+            {
+                "ids": lists_of_matrix(shard.grams.astype(np.int64)),
+                "count": shard.counts.copy(),
+                "probability": shard.probabilities(shared.value.factors[order - 1]),
+                "backoff": shard.by_context("backoffs")[shard.context_of],
+            }
+        )
+
+
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for at in range(len(batch)):
-            (row,) = batch[at : at + 1].to_pylist()
-            shard = Shard(row, statistics, len(statistics.factors))
-            sums = ngrams.context_sums(shard.counts, shard.context_of, shard.by_context("lower"))
-            split = ngrams.index_in(shard.contexts, split_contexts)
-            sums[split >= 0] = split_sums[split[split >= 0]]
-            totals, freed = ngrams.totals_and_freed(sums[:, :-1], statistics.factors[-1])
-            lower_unseen = np.maximum(1 - sums[:, -1], np.finfo(float).eps)
-            yield pa.record_batch(
-                {
-                    "shard": [row["shard"]],
-                    "grams": [row["grams"]],
-                    "totals": [ngrams.pack_figures(totals)],
-                    "backoffs": [ngrams.pack_figures(freed / totals / lower_unseen)],
-                    "lane": [row["lane"]],
-                }
-            )
+            yield from batch[at : at + 1].to_pylist()
 
 
 def _send_tokens(

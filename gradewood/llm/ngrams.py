@@ -1,15 +1,15 @@
 """The arithmetic of a Katz model inside a task: n-grams, their shards, discounts and weights."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 
+from gradewood.llm.hash_index import HashIndex
 from gradewood.llm.packets import Channel, pack, unpack
 from gradewood.llm.vocabulary import START, WordCounts
-from gradewood.llm.words import mix, run_starts
+from gradewood.llm.words import ODD_FACTOR, run_starts
 
 # Counts above this are taken as they are.
 MAX_DISCOUNTED = 5
@@ -49,15 +49,13 @@ def totals_and_freed(mass: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray,
 
 def fingerprints(grams: np.ndarray) -> np.ndarray:
     """A hash of each row of ids, built from the last word backwards."""
-    hashes = mix(grams[:, -1])
-    for column in grams.T[-2::-1]:
-        hashes = mix(hashes + column)
-    return hashes
+    return reduce(_extended, grams.T[::-1], ODD_FACTOR)
 
 
-def index_in(values: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """The position of each value among distinct others, or -1."""
-    return pc.index_in(values, pa.array(among)).fill_null(-1).to_numpy()
+def _extended(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    longer = ids + (hashes ^ hashes >> 31)
+    longer *= ODD_FACTOR
+    return longer
 
 
 def of_lane(
@@ -68,9 +66,11 @@ def of_lane(
     previous[offsets[:-1]] = START
     at = np.flatnonzero(previous - previous // lanes * lanes == lane)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(at, offsets)))
-    place = at - offsets[text]
-    words = [np.where(place >= n, ids.take(at - n, mode="clip"), START) for n in range(order)]
-    return np.column_stack(words[::-1]), text
+    grams, place = np.empty((len(at), order), ids.dtype), at - offsets[text]
+    for back in range(order):
+        grams[:, -1 - back] = ids.take(at - back, mode="clip")
+        grams[place < back, -1 - back] = START
+    return grams, text
 
 
 def summed(records: np.ndarray) -> np.ndarray:
@@ -103,7 +103,7 @@ class Statistics:
     words: WordCounts
     lanes: int
     shards: int
-    hot: np.ndarray
+    hot: HashIndex
     factors: tuple[np.ndarray, ...]
 
     def record_type(self, order: int, **fields: str) -> np.dtype:
@@ -128,10 +128,12 @@ class Statistics:
 
     def _placement(self, grams: np.ndarray) -> np.ndarray:
         """The hash of the shortest end of the context that is not hot, or of the whole n-gram."""
-        hashes, rows = mix(grams[:, -2]), np.arange(len(grams))
-        for column in [*grams.T[-3::-1], grams[:, -1]]:
-            rows = rows[index_in(hashes[rows], self.hot) >= 0]
-            hashes[rows] = mix(hashes[rows] + column[rows])
+        hashes = fingerprints(grams[:, -2:-1])
+        rows = np.flatnonzero(self.hot.find(hashes) >= 0)
+        for column in grams.T[-3::-1]:
+            hashes[rows] = longer = _extended(hashes[rows], column[rows])
+            rows = rows[self.hot.find(longer) >= 0]
+        hashes[rows] = _extended(hashes[rows], grams[:, -1][rows])
         return hashes
 
 
@@ -151,15 +153,18 @@ class Shard:
         """One of the stored figures of each context."""
         return np.frombuffer(zstandard.decompress(self._row[column]), "<f8")
 
+    def probabilities(self, factors: np.ndarray) -> np.ndarray:
+        """The probability of each n-gram's last word in its context."""
+        discounted = self.counts * factors[count_class(self.counts)]
+        return discounted / self.by_context("totals")[self.context_of]
+
     def look_up(self, grams: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Whether each n-gram was seen, and its probability or else the weight of backing off."""
-        at = index_in(fingerprints(grams), fingerprints(self.grams))
-        seen, values = at >= 0, np.empty(len(grams))
-        counts, totals = self.counts[at[seen]], self.by_context("totals")
-        values[seen] = counts * factors[count_class(counts)] / totals[self.context_of[at[seen]]]
+        at = HashIndex(fingerprints(self.grams)).find(fingerprints(grams))
+        seen, values = at >= 0, self.probabilities(factors)[at]
         if not seen.all():
             # A context that was never seen has position -1, and hands on all of its mass.
-            context = index_in(fingerprints(grams[~seen, :-1]), self.contexts)
+            context = HashIndex(self.contexts).find(fingerprints(grams[~seen, :-1]))
             values[~seen] = np.append(self.by_context("backoffs"), 1)[context]
         return seen, values
 
@@ -173,7 +178,7 @@ def pack_counts(records: np.ndarray, statistics: Statistics) -> bytes:
 
 def pack_figures(figures: np.ndarray) -> bytes:
     """A column with one figure for each context of a shard. Many of them repeat exactly."""
-    return zstandard.compress(figures.astype("<f8").tobytes(), 3)
+    return zstandard.compress(figures.astype("<f8").tobytes(), 1)
 
 
 def context_sums(counts: np.ndarray, context_of: np.ndarray, lower: np.ndarray) -> np.ndarray:

@@ -11,7 +11,8 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 
 from gradewood.llm.words import run_starts
 
@@ -26,15 +27,36 @@ FAN_OUT = 2**12
 
 
 def pack(records: np.ndarray) -> bytes:
-    """Compress an array byte position by byte position, so that high bytes cost next to nothing."""
-    planes = np.ascontiguousarray(records).view(np.uint8).reshape(-1, records.itemsize).T
-    return zstandard.compress(np.ascontiguousarray(planes), 1)
+    """Compress an array byte position by byte position, without those that never vary."""
+    rows = np.ascontiguousarray(records).view(np.uint8).reshape(len(records), records.itemsize)
+    first = rows[:1].max(axis=0, initial=0)
+    # Records are whole words of four bytes, which are quicker to compare than single bytes.
+    words = zip(rows.view("<u4").T, first.view("<u4"))
+    varies = np.array([np.bitwise_or.reduce(word ^ own) for word, own in words]).view(np.uint8)
+    planes = np.ascontiguousarray(rows.T[np.flatnonzero(varies)])
+    header = len(records).to_bytes(8, "little") + first.tobytes() + varies.tobytes()
+    return header + zstandard.compress(planes.ravel(), 1)
 
 
 def unpack(packet: bytes, dtype: np.dtype) -> np.ndarray:
     """The array that was packed."""
-    planes = np.frombuffer(zstandard.decompress(packet), np.uint8).reshape(dtype.itemsize, -1)
-    return planes.T.ravel().view(dtype)
+    count, width = int.from_bytes(packet[:8], "little"), dtype.itemsize
+    first, varies = np.frombuffer(packet, np.uint8, 2 * width, 8).reshape(2, width)
+    planes = np.frombuffer(zstandard.decompress(packet[8 + 2 * width :]), np.uint8)
+    rows = np.frombuffer(bytearray(first) * count, np.uint8)
+    for number, position in enumerate(np.flatnonzero(varies)):
+        rows[position::width] = planes[number * count : (number + 1) * count]
+    return rows.view(dtype)
+
+
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Send a value together with its classes, since executors need not have this package."""
+
+    class Parcel:
+        def __reduce__(self):
+            return cloudpickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Parcel())
 
 
 def in_chunks(arrays: Iterable[np.ndarray], size: int = CHUNK_RECORDS) -> Iterator[np.ndarray]:
@@ -71,7 +93,8 @@ class Channel:
         """The records as packets, in the columns of ``PACKET_SCHEMA``."""
         span = self._spans()[hop]
         groups = ((self.hash_of(records) >> 32) * self.shards >> 32) // span
-        order = np.argsort(groups.astype(np.min_scalar_type(self.shards // span)), kind="stable")
+        groups = groups.astype(np.min_scalar_type(self.shards // span))
+        order = np.argsort(groups, kind="stable")
         starts = run_starts(groups[order])
         pieces = np.split(records.take(order), starts)[1:]
         return pa.record_batch(

@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradewood.llm.packets import in_chunks
+from gradewood.llm.hash_index import HashIndex
+from gradewood.llm.packets import broadcast, in_chunks
 from gradewood.llm.scratch import Scratch, write_table
 from gradewood.llm.words import Words, lists_of, offsets_of, slices, small_batches
 from gradewood.sources.tables import local_rows
@@ -22,7 +23,7 @@ from gradewood.sources.tables import local_rows
 # The ids of every word that was not seen, of what comes before a text, and of the commonest word.
 UNKNOWN, START, FIRST_WORD = 0, 1, 2
 
-# This many of the commonest words are broadcast (at most 64 MiB). The others are found by a join.
+# This many of the commonest words are broadcast (at most 32 MiB). The others are found by a join.
 MAX_BROADCAST_WORDS = 2**22
 
 _END_HASH = 0
@@ -93,15 +94,12 @@ class Vocabulary:
     def encode(self, docs: DataFrame, scratch: Scratch) -> DataFrame:
         """A working table with a unique ``text_no``, and ``ids`` as bytes in place of ``text``."""
         id_type, has_rare_words = self.counts.id_type, self.counts.distinct > MAX_BROADCAST_WORDS
-        common = self.table.where(F.col("id") < FIRST_WORD + MAX_BROADCAST_WORDS)
-        common = common.select("word", "id").toArrow().sort_by("word")
-        common = docs.sparkSession.sparkContext.broadcast(
-            (common["word"].to_numpy(), common["id"].to_numpy().astype(id_type))
-        )
+        common = broadcast(docs.sparkSession, self._common_words())
 
         @F.arrow_udf("ids binary, rare array<bigint>")
         def encode_common(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([_encode(texts[part], *common.value) for part in slices(texts)])
+            parts = [_encode(texts[part], common.value, id_type) for part in slices(texts)]
+            return pa.concat_arrays(parts)
 
         encoded = docs.withColumn("text", encode_common("text")).select("*", "text.*").drop("text")
         encoded = encoded.withColumn("text_no", F.monotonically_increasing_id())
@@ -109,6 +107,14 @@ class Vocabulary:
         common.destroy()
         return self._fill_in_rare_words(encoded, scratch) if has_rare_words else encoded
 
+    def _common_words(self) -> HashIndex:
+        """The words to broadcast, in the order of their ids."""
+        common = self.table.where(F.col("id") < FIRST_WORD + MAX_BROADCAST_WORDS)
+        hashes = np.empty(min(self.counts.distinct, MAX_BROADCAST_WORDS), np.int64)
+        for batch in common.selectExpr(f"int(id - {FIRST_WORD})", "word").toArrow().to_batches():
+            hashes[batch[0].to_numpy()] = batch[1].to_numpy()
+        return HashIndex(hashes.view(np.uint64))
+
     def _fill_in_rare_words(self, encoded: DataFrame, scratch: Scratch) -> DataFrame:
         id_type = self.counts.id_type
         asked = encoded.select("text_no", F.posexplode("rare").alias("at", "word"))
@@ -135,8 +141,11 @@ class Vocabulary:
 
 def decode_ids(texts: pa.Array, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The ids of encoded texts end to end, and where each text begins and the last ends."""
-    lengths = pc.binary_length(texts).to_numpy() // id_type.itemsize
-    return np.frombuffer(b"".join(texts.to_pylist()), id_type), offsets_of(lengths)
+    texts = texts.cast(pa.binary())
+    _, bounds, data = texts.buffers()
+    bounds = np.frombuffer(bounds, np.int32, len(texts) + 1, 4 * texts.offset).astype(np.int64)
+    offsets = (bounds - bounds[0]) // id_type.itemsize
+    return np.frombuffer(data, id_type, offsets[-1], bounds[0]), offsets
 
 
 def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -151,15 +160,11 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(np.unique(chunk, return_counts=True)), ["word", "uses"])
 
 
-def _encode(texts: pa.Array, known_words: np.ndarray, known_ids: np.ndarray) -> pa.Array:
+def _encode(texts: pa.Array, common: HashIndex, id_type: np.dtype) -> pa.Array:
     """The ids of each text, and the hashes of those of its words that are still unknown."""
     hashes, offsets = _token_hashes(texts)
-    distinct, which = np.unique(hashes, return_inverse=True)
-    ids = np.full(len(distinct), UNKNOWN, known_ids.dtype)
-    if len(known_words):
-        at = np.minimum(np.searchsorted(known_words, distinct), len(known_words) - 1)
-        ids = np.where(known_words[at] == distinct, known_ids[at], ids)
-    ids = ids[which]
+    ranks = common.find(hashes.view(np.uint64))
+    ids = np.where(ranks >= 0, FIRST_WORD + ranks, UNKNOWN).astype(id_type)
     unknown = np.flatnonzero(ids == UNKNOWN)
     return pa.StructArray.from_arrays(
         [

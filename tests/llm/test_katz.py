@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import pytest
 
 from gradewood.llm import katz, packets, vocabulary
@@ -85,14 +86,26 @@ def test_scores_follow_the_recursion(spark, tmp_path, monkeypatch, order, as_if_
     training = with_odd_rows(zipf_texts(150, seed=1))
     KatzModel.fit(documents(spark, training), str(tmp_path), order)
     model, plain = KatzModel.load(spark, str(tmp_path)), PlainKatz([t for _, t in training], order)
-    assert (model.statistics.lanes == 2 and len(model.statistics.hot) > 10) == as_if_huge
+    assert (model.statistics.lanes == 2 and len(model.statistics.hot.hashes) > 10) == as_if_huge
 
     rows = [*training, *enumerate(zipf_texts(40, seed=2)), (-1, "never seen of the " * 40_000)]
     scored = model.score(documents(spark, rows)).drop("perplexity")
     assert_rows(scored, [(doc_id, *plain.figures(text)) for doc_id, text in rows])
-    words = [*plain.followers[()], "unknown"]
-    for context in list(plain.followers)[:200]:
-        assert sum(plain.probability(context, word) for word in words) == pytest.approx(1)
+    assert_normalised(model)
+
+
+def assert_normalised(model):
+    """In the stored tables, a context's seen words and its weight times the rest add up to one."""
+    top = model.entries(model.order).collect()
+    if model.order > 2:
+        shorter = {tuple(r.ids): r.probability for r in model.entries(model.order - 1).collect()}
+        lower = [shorter[tuple(row.ids[1:])] for row in top]
+    else:
+        lower = model.statistics.unigram(np.array([row.ids[-1] for row in top]))
+    sums = {tuple(row.ids[:-1]): row.backoff for row in top}
+    for row, backed_off in zip(top, lower):
+        sums[tuple(row.ids[:-1])] += row.probability - row.backoff * backed_off
+    assert np.abs(np.array(list(sums.values())) - 1).max() < 1e-12
 
 
 def test_discounting_frees_the_mass_of_the_singletons():

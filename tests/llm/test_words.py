@@ -5,8 +5,9 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gradewood.llm.hash_index import HashIndex
 from gradewood.llm.packets import pack, unpack
-from gradewood.llm.words import Words, window_hashes
+from gradewood.llm.words import Words, mix, window_hashes
 from tests.llm.corpora import words_of
 
 TEXTS = st.lists(st.none() | st.text("aaab\x00é\U0001f377 \n\x0b", max_size=40), min_size=2)
@@ -33,4 +34,12 @@ def test_a_window_hash_depends_on_its_words_and_not_on_its_place(letters, width)
 
 def test_packed_records_come_back_unchanged():
     records = np.array([([1, 2**32 - 1], -0.5), ([0, 7], 1e300)], [("a", "<u4", 2), ("b", "<f8")])
-    assert (unpack(pack(records), records.dtype) == records).all()
+    for part in (records, records[:1], records[:0]):
+        assert unpack(pack(part), part.dtype).tobytes() == part.tobytes()
+
+
+def test_an_index_finds_every_hash_that_it_has_and_no_other():
+    hashes = mix(np.arange(100_000))
+    for size in (0, 1, 65_535):
+        expected = np.where(np.arange(len(hashes)) < size, np.arange(len(hashes)), -1)
+        assert (HashIndex(hashes[:size]).find(hashes) == expected).all()
