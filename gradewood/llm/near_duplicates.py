@@ -244,11 +244,11 @@ def _meetings(present: DataFrame) -> DataFrame:
     hosts = per_key(sizes, "bucket", F.max(F.struct("count", "sole_root")).alias("largest"))
     hosts = hosts.select("bucket", "largest.sole_root")
     guests = present.join(hosts, ["bucket", "sole_root"], "anti")
-    others = present.selectExpr(
-        "bucket", "block AS other", "low AS other_low", "high AS other_high"
-    )
-    pairs = guests.join(others, "bucket").where("low < other_high OR other_low < high")
-    return pairs.selectExpr("sort_array(array_distinct(array(block, other))) AS blocks").distinct()
+    pairs = guests.alias("a").join(present.alias("b"), "bucket")
+    pairs = pairs.where("a.block <= b.block OR b.sole_root IS NOT NULL")
+    pairs = pairs.where("a.low < b.high OR b.low < a.high")
+    blocks = F.sort_array(F.array_distinct(F.array("a.block", "b.block")))
+    return pairs.select(blocks.alias("blocks")).distinct()
 
 
 def _compare(seats: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
