@@ -219,7 +219,8 @@ def _links_between_blocks(
     )
     placed = scratch.table(_count_parts(placed).withColumn("block", _block(F.lit(0))))
 
-    meetings = _meetings(scratch.table(_presence(placed, "sole_root"))).selectExpr(
+    present = scratch.table(_presence(placed, "sole_root"))
+    meetings = _meetings(scratch.table(_distinct_buckets(present))).selectExpr(
         "xxhash64(blocks) AS meeting", "posexplode(blocks) AS (side, block)"
     )
     seats = meetings.join(placed, "block").select("meeting", "side", "node", "root")
@@ -237,6 +238,16 @@ def _linkable(sets: DataFrame, candidates: DataFrame, likeness: Likeness) -> Dat
     )
 
 
+def _distinct_buckets(present: DataFrame) -> DataFrame:
+    """Keep one of the buckets that span the same blocks, since all would call the same meetings.
+
+    A large group has such a bucket in every table. Blocks are hashes, so their XOR names a span.
+    """
+    spans = present.groupBy("bucket").agg(F.bit_xor("block").alias("span"))
+    chosen = spans.groupBy("span").agg(F.min("bucket").alias("bucket"))
+    return present.join(chosen, "bucket", "semi")
+
+
 def _meetings(present: DataFrame) -> DataFrame:
     """The single blocks and pairs of blocks in which two components may share a bucket."""
     # The blocks of a bucket's largest component wait to be visited, so they are never paired up.

@@ -68,6 +68,17 @@ def test_groups_are_those_of_all_pairs(spark, monkeypatch, percent, block_shingl
     assert_extras_pass(found, replaced=["kept"])
 
 
+def test_buckets_over_the_same_blocks_call_their_meetings_once(spark):
+    blocks = [random.Random(n).getrandbits(63) for n in range(6)]
+    spans = [blocks[:4]] * 50 + [blocks[3:5], blocks[3:5], blocks[5:]]
+    rows = [(block, None, 0, 1, bucket) for bucket, span in enumerate(spans) for block in span]
+    schema = "block bigint, sole_root bigint, low bigint, high bigint, bucket bigint"
+    present = local_rows(spark, rows, schema)
+    fewer = near_duplicates._distinct_buckets(present)
+    assert {row.bucket for row in fewer.collect()} == {0, 50, 52}
+    assert_rows(near_duplicates._meetings(fewer), near_duplicates._meetings(present).collect())
+
+
 def test_half_keys_agree_as_often_as_theory_says():
     likeness, pairs = Likeness(80), 3000
     texts = [" ".join(random_words(104, n)[:size]) for n in range(pairs) for size in (104, 84)]
