@@ -1,6 +1,7 @@
 """Fitting forests and the linear baseline."""
 
 import math
+from threading import Barrier, BrokenBarrierError
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
+from gradewood import cluster
 from gradewood.forest import ForestSize
 from gradewood.jobs.search import search_grid
 from gradewood.operators import training
@@ -22,6 +24,7 @@ from gradewood.operators.training_set import NoTrainingRowsError, training_set
 from gradewood.operators.tuning import parameter_grid
 from gradewood.plans.inputs import usable_training, usable_validation
 from gradewood.schema import FEATURES
+from tests import made_up
 from tests.compare import assert_rows
 
 SIZE = ForestSize(num_trees=8, max_depth=4)
@@ -89,6 +92,54 @@ def test_the_number_of_cores_does_not_change_the_forest(spark, medium_dir, monke
     assert forests[0] == forests[1] == forests[2]
 
 
+@pytest.fixture(scope="module")
+def prepared(spark, tmp_path_factory):
+    samples = {"training_samples": made_up.clean_samples(400, seed=1)}
+    tables = made_up.write_tables(tmp_path_factory.mktemp("prepared"), samples)
+    with training.forest_training_set(usable_training(spark, tables)) as rows:
+        yield rows
+
+
+def limit_cache(monkeypatch, capacity):
+    for module in (cluster, training):
+        monkeypatch.setattr(module, "cache_capacity", lambda _: capacity)
+
+
+@pytest.mark.parametrize("balanced", [False, True])
+def test_node_ids_are_cached_if_they_fit_and_change_no_tree(spark, prepared, monkeypatch, balanced):
+    size = ForestSize(num_trees=8, max_depth=12)
+    roomy = training.grow_trees(prepared, size, balanced=balanced)
+    assert roomy.model.getCacheNodeIds()
+    limit_cache(monkeypatch, 1000)
+    cramped = training.grow_trees(prepared, size, balanced=balanced)
+    assert not cramped.model.getCacheNodeIds()
+    nodes = [sorted(trees.to_forest(spark).nodes.collect()) for trees in (roomy, cramped)]
+    assert nodes[0] == nodes[1]
+
+
+@pytest.mark.parametrize(("capacity", "together"), [(1000, False), (200_000, False), (10**6, True)])
+def test_fits_overlap_only_if_both_fit_in_memory(spark, prepared, monkeypatch, capacity, together):
+    meeting = Barrier(2, timeout=60 if together else 2)
+
+    def meets_the_other(*_):
+        try:
+            meeting.wait()
+        except BrokenBarrierError:
+            return False
+        return True
+
+    limit_cache(monkeypatch, capacity)
+    monkeypatch.setattr(RandomForestClassifier, "fit", meets_the_other)
+    fits = cluster.concurrently(spark, lambda size: training.grow_trees(prepared, size), [SIZE] * 2)
+    assert [fit.model for fit in fits] == [together] * 2
+
+
+def test_a_failed_fit_gives_its_memory_back(prepared):
+    with pytest.raises(Exception, match="maxDepth"):
+        training.grow_trees(prepared, ForestSize(num_trees=8, max_depth=99))
+    assert not cluster._reserved_bytes
+
+
 def test_the_search_scores_sizes_much_as_the_cross_validator_does(spark, medium_dir, tmp_path):
     rows, grid = usable_training(spark, medium_dir), parameter_grid([30], [1, 5])
     result = search_grid(rows, ["sample_id"], str(tmp_path), grid)
