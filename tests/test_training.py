@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gradewood import cluster
 from gradewood.forest import ForestSize
 from gradewood.jobs.search import search_grid
-from gradewood.operators import training
+from gradewood.operators import training, tuning
 from gradewood.operators.baseline import fit_linear
 from gradewood.operators.features import with_fold
 from gradewood.operators.importance import gini_importance
@@ -140,6 +140,24 @@ def test_a_failed_fit_gives_its_memory_back(prepared):
     assert not cluster._reserved_bytes
 
 
+def test_the_fits_of_a_fold_share_their_vectors_and_change_no_tree(spark, prepared, monkeypatch):
+    fits = []
+
+    def recording(rows, size):
+        trees = training.grow_trees(rows, size)
+        fits.append((rows, rows.instances().storageLevel, trees))
+        return trees
+
+    monkeypatch.setattr(tuning, "grow_trees", recording)
+    folded = with_fold(prepared.rows, FEATURES)
+    tuning.score_fold(folded, 0, [SIZE], lambda *_: None)
+    [(rows, level, trees)] = fits
+    assert level.useDisk and not level.useMemory
+    assert not rows.instances().storageLevel.useDisk
+    alone = training.fit_forest(folded.where("fold <> 0"), SIZE)
+    assert sorted(trees.to_forest(spark).nodes.collect()) == sorted(alone.nodes.collect())
+
+
 def test_the_search_scores_sizes_much_as_the_cross_validator_does(spark, medium_dir, tmp_path):
     rows, grid = usable_training(spark, medium_dir), parameter_grid([30], [1, 5])
     result = search_grid(rows, ["sample_id"], str(tmp_path), grid)
